@@ -58,16 +58,17 @@ BATCH_NULLED = Profile("bigint", "bigint", "double", False, True, True, True, Fa
 STREAM = Profile("int", "int", "float", True, True, True, False, True, False)
 
 
-def _time(profile: Profile, c):
+def parse_time(profile: Profile, c):
+    """Parse a time text by the profile's rule."""
     return fx.strict_time(c) if profile.strict_times else fx.lenient_time(c)
 
 
-def clean_pin(df: DataFrame, profile: Profile = BATCH) -> DataFrame:
-    """Raw post rows -> clean post rows (columns ``PIN_COLUMNS``).
+def pin_fields(df: DataFrame, profile: Profile = BATCH, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned post fields before deduplication: ``PIN_DEDUPE_COLUMNS``.
 
     Unify the key (``ind``, else ``index``), optionally null placeholders,
-    parse the abbreviated follower count, keep the bare save path, drop
-    whole-record duplicates (``downloaded`` included), project.
+    parse the abbreviated follower count and keep the bare save path.
+    ``keep`` names input columns carried along unchanged.
     """
     values = {
         "ind": fx.unified_key(df).cast(profile.key_type),
@@ -81,7 +82,16 @@ def clean_pin(df: DataFrame, profile: Profile = BATCH) -> DataFrame:
     count = fx.follower_count_number(values["follower_count"])
     values["follower_count"] = fx.saturate_int(count) if profile.follower_count_int else count
     values["save_location"] = fx.save_path(values["save_location"])
-    cleaned = df.select(*[values[n].alias(n) for n in PIN_DEDUPE_COLUMNS])
+    return df.select(*keep, *[values[n].alias(n) for n in PIN_DEDUPE_COLUMNS])
+
+
+def clean_pin(df: DataFrame, profile: Profile = BATCH) -> DataFrame:
+    """Raw post rows -> clean post rows (columns ``PIN_COLUMNS``).
+
+    The fields of ``pin_fields``, then whole-record duplicates dropped
+    (``downloaded`` included) and the output columns projected.
+    """
+    cleaned = pin_fields(df, profile)
     if profile.dedupe_pin_geo:
         cleaned = cleaned.distinct()
     return cleaned.select(*PIN_COLUMNS)
@@ -96,7 +106,7 @@ def clean_geo(df: DataFrame, profile: Profile = BATCH) -> DataFrame:
         F.col("ind").cast(profile.key_type).alias("ind"),
         F.col("country"),
         coords.alias("coordinates"),
-        _time(profile, F.col("timestamp")).alias("timestamp"),
+        parse_time(profile, F.col("timestamp")).alias("timestamp"),
     )
     if profile.dedupe_pin_geo:
         cleaned = cleaned.distinct()
@@ -122,7 +132,7 @@ def clean_user(df: DataFrame, profile: Profile = BATCH) -> DataFrame:
         "first_name",
         "last_name",
         F.col("age").cast(profile.whole_type).alias("age"),
-        _time(profile, F.col("date_joined")).alias("date_joined"),
+        parse_time(profile, F.col("date_joined")).alias("date_joined"),
     )
     if profile.require_complete_user:
         parsed = require_complete(parsed, ["ind", "first_name", "last_name", "age", "date_joined"])
