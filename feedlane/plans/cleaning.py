@@ -190,24 +190,33 @@ def clean_user_batch(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements computing the same clean tables from the feed tables;
 # the tests compare the jobs with them, and report statements build on them.
-CLEAN_PIN_SQL = r"""
+
+# The abbreviated-count parse of ``follower_count_number``, for column {c}.
+FOLLOWER_COUNT_SQL = r"""CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\.[0-9]+)?[kKmMbB]?')
+  THEN CAST(regexp_extract(trim({c}), '^[+-]?[0-9]+(\.[0-9]+)?') || 'e' ||
+            CASE lower(right(trim({c}), 1)) WHEN 'k' THEN '3' WHEN 'm' THEN '6' WHEN 'b' THEN '9' ELSE '0' END
+            AS DOUBLE) END"""
+
+# The strict time parse of ``strict_time``, for column {c}.
+STRICT_TIME_SQL = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"""
+
+CLEAN_PIN_SQL = f"""
 SELECT ind, unique_id, title, description, follower_count, poster_name, tag_list,
        is_image_or_video, image_src, save_location, category
 FROM (
   SELECT DISTINCT
     coalesce(ind, "index") AS ind, unique_id, title, description,
-    CASE WHEN regexp_full_match(trim(follower_count), '[+-]?[0-9]+(\.[0-9]+)?[kKmMbB]?')
-         THEN CAST(regexp_extract(trim(follower_count), '^[+-]?[0-9]+(\.[0-9]+)?') || 'e' ||
-                   CASE lower(right(trim(follower_count), 1))
-                     WHEN 'k' THEN '3' WHEN 'm' THEN '6' WHEN 'b' THEN '9' ELSE '0' END AS DOUBLE)
-    END AS follower_count,
+    {FOLLOWER_COUNT_SQL.format(c="follower_count")} AS follower_count,
     poster_name, tag_list, is_image_or_video, image_src, downloaded,
-    regexp_extract(save_location, '/[^\r\n]*') AS save_location, category
+    regexp_extract(save_location, '/[^\\r\\n]*') AS save_location, category
   FROM pin_feed
 )
 """
 
-CLEAN_PIN_NULLED_SQL = r"""
+_NULLED_COUNT = "CASE WHEN NOT contains(follower_count, 'User Info Error') THEN follower_count END"
+
+CLEAN_PIN_NULLED_SQL = f"""
 SELECT ind, unique_id, title, description, follower_count, poster_name, tag_list,
        is_image_or_video, image_src, save_location, category
 FROM (
@@ -216,32 +225,25 @@ FROM (
     CASE WHEN NOT contains(title, 'No Title Data Available') THEN title END AS title,
     CASE WHEN NOT (contains(description, 'No description available') OR contains(description, 'Untitled'))
          THEN description END AS description,
-    CASE WHEN NOT contains(follower_count, 'User Info Error')
-          AND regexp_full_match(trim(follower_count), '[+-]?[0-9]+(\.[0-9]+)?[kKmMbB]?')
-         THEN CAST(regexp_extract(trim(follower_count), '^[+-]?[0-9]+(\.[0-9]+)?') || 'e' ||
-                   CASE lower(right(trim(follower_count), 1))
-                     WHEN 'k' THEN '3' WHEN 'm' THEN '6' WHEN 'b' THEN '9' ELSE '0' END AS DOUBLE)
-    END AS follower_count,
+    {FOLLOWER_COUNT_SQL.format(c=f"({_NULLED_COUNT})")} AS follower_count,
     CASE WHEN NOT contains(poster_name, 'User Info Error') THEN poster_name END AS poster_name,
     CASE WHEN NOT contains(tag_list, 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e') THEN tag_list END AS tag_list,
     is_image_or_video,
     CASE WHEN NOT contains(image_src, 'Image src error.') THEN image_src END AS image_src,
     downloaded,
-    regexp_extract(save_location, '/[^\r\n]*') AS save_location, category
+    regexp_extract(save_location, '/[^\\r\\n]*') AS save_location, category
   FROM pin_feed
 )
 """
 
-CLEAN_GEO_SQL = r"""
+CLEAN_GEO_SQL = f"""
 SELECT DISTINCT ind, country, [latitude, longitude] AS coordinates,
-  CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-       THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS "timestamp"
+  {STRICT_TIME_SQL.format(c='"timestamp"')} AS "timestamp"
 FROM geo_feed
 """
 
-CLEAN_USER_SQL = r"""
+CLEAN_USER_SQL = f"""
 SELECT DISTINCT ind, concat_ws(' ', first_name, last_name) AS user_name, age,
-  CASE WHEN regexp_full_match(date_joined, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-       THEN try_strptime(date_joined, '%Y-%m-%d %H:%M:%S') END AS date_joined
+  {STRICT_TIME_SQL.format(c="date_joined")} AS date_joined
 FROM user_feed
 """
