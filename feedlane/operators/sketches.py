@@ -2,49 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, counters: int) -> Iterator[pd.DataFrame]:
-    """One Misra-Gries summary of a partition: at most ``counters`` values.
-
-    Each value's counter undercounts its rows in the partition by at most
-    rows / (counters + 1).  Batches are pre-counted with pandas, so memory is
-    one Arrow batch plus the summary.
-    """
-    summary: dict[str, int] = {}
-    rows = 0
-    for batch in batches:
-        values = batch[column].dropna()
-        rows += len(batch)
-        for value, n in values.value_counts().items():
-            summary[value] = summary.get(value, 0) + int(n)
-        if len(summary) > counters:
-            cut = sorted(summary.values(), reverse=True)[counters]
-            summary = {v: c - cut for v, c in summary.items() if c > cut}
-    yield pd.DataFrame(
-        {"value": list(summary) + [None], "count": list(summary.values()) + [rows]}
-    )
+_SUMMARY = StructType([StructField("value", StringType()), StructField("count", LongType())])
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 1000) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows, with estimates.
 
-    Per-partition Misra-Gries summaries are summed; the estimate of a value
-    is within rows / (counters + 1) below its true count.  Reported: every
-    value whose estimate is at least (share - 1/(counters+1)) x rows, which
-    includes every value with at least ``share`` of the rows.  The row total
-    travels as one extra summary row with a NULL value; the summed summaries
-    (at most ``counters`` rows per partition) are kept while that one number
-    is read.
+    Each partition is summarized by Misra-Gries with ``counters`` counters
+    (``mapInPandas``; memory is one Arrow batch plus the summary), and the
+    summaries are summed.  A value's estimate undercounts it by at most
+    rows / (counters + 1).  Reported: every value whose estimate is at least
+    (share - 1/(counters+1)) x rows, which includes every value holding
+    ``share`` of the rows.  Each summary also carries its partition's row
+    count as one row with a NULL value; the summed summaries (at most
+    ``counters`` rows per partition) are kept while that total is read.
     """
-    schema = StructType([StructField("value", StringType()), StructField("count", LongType())])
-    summaries = df.select(column).mapInPandas(lambda it: _misra_gries(it, column, counters), schema)
+
+    def summarize(batches):
+        summary: dict = {}
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            for value, n in batch[column].dropna().value_counts().items():
+                summary[value] = summary.get(value, 0) + int(n)
+            if len(summary) > counters:
+                cut = sorted(summary.values(), reverse=True)[counters]
+                summary = {v: c - cut for v, c in summary.items() if c > cut}
+        yield pd.DataFrame({"value": [*summary, None], "count": [*summary.values(), rows]})
+
+    summaries = df.select(column).mapInPandas(summarize, _SUMMARY)
     summed = summaries.groupBy("value").agg(F.sum("count").alias("estimate")).persist()
     total = summed.filter(F.col("value").isNull()).select("estimate").first()
     rows = total[0] if total else 0

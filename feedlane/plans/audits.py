@@ -179,10 +179,17 @@ def users_without_posts(spark: SparkSession, root: str) -> DataFrame:
     return flagged.filter(~(F.col("has_post") & F.col("has_location")))
 
 
-@pandas_udf(StringType())
-def country_normal_form(names: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space stripped, full Unicode lower case."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+def country_normal_form():
+    """A vectorized UDF: NFC form, surrounding white space stripped, lower case.
+
+    Spark has no Unicode normalization built in; the UDF runs once per
+    distinct spelling, not per row.
+    """
+
+    def normal(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+
+    return pandas_udf(normal, StringType())
 
 
 def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +200,7 @@ def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """
     geo = read_feed(spark, root, "geo").filter(F.col("country").isNotNull())
     spellings = geo.groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
-    normal = spellings.withColumn("normal_form", country_normal_form(F.col("country")))
+    normal = spellings.withColumn("normal_form", country_normal_form()(F.col("country")))
     grouped = normal.groupBy("normal_form").agg(
         F.count(F.lit(1)).alias("variants"),
         F.sort_array(F.collect_list("country")).alias("spellings"),
