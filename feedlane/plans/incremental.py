@@ -42,8 +42,10 @@ def _before(spark: SparkSession, path: str, inc: int) -> DataFrame | None:
 
 
 def _counts(pin: DataFrame, geo: DataFrame) -> DataFrame:
-    joined = posts_geo_weights(pin.filter(F.col("category").isNotNull()), geo, ["category"], ["country"])
-    return joined.groupBy("country", "category").agg(F.sum("weight").cast("bigint").alias("category_count"))
+    """Joined rows with a category per (country, category); NULL categories count 0."""
+    joined = posts_geo_weights(pin, geo, ["category"], ["country"])
+    counted = F.when(F.col("category").isNotNull(), F.col("weight")).otherwise(F.lit(0))
+    return joined.groupBy("country", "category").agg(F.sum(counted).cast("bigint").alias("category_count"))
 
 
 def apply_increment(spark: SparkSession, folder: str, inc: int, pin_rows: DataFrame, geo_rows: DataFrame) -> None:

@@ -25,5 +25,5 @@ def read_feed(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 
 def read_stream_records(spark: SparkSession, root: str) -> DataFrame:
-    """The raw records of the three message streams, as a batch table."""
-    return read_table(spark, root, "stream_records", schemas.STREAM_RECORDS)
+    """Every landed file of raw stream records (``stream_records*.parquet``), as a batch table."""
+    return spark.read.schema(schemas.STREAM_RECORDS).parquet(f"{root.rstrip('/')}/stream_records*.parquet")

@@ -169,26 +169,30 @@ def stream_late_geo_events(spark: SparkSession, root: str, block: int = LATENESS
     )
 
 
-def stream_poster_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per account: records separated by less than ``gap``.
-
-    Uses Spark's session windows: each record opens ``[t, t + gap)`` and
-    overlapping windows of one account merge.  Sessions are merged within
-    each input partition before the shuffle, so an account with a large
-    share of the records does not land whole in one task.
+def stream_poster_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per account: a silence of ``gap_minutes`` or more splits them.
+
+    Uses Spark's session windows, which also merge windows that only touch;
+    the window gap is therefore one microsecond (the timestamp resolution)
+    shorter than the silence, so a gap of exactly 30 minutes starts a new
+    session.  The session ends ``gap_minutes`` after its last record.
+    Sessions are merged within each input partition before the shuffle, so an
+    account with a large share of the records does not land whole in one task.
     """
+    window_gap = f"{gap_minutes - 1} minutes 59 seconds 999 milliseconds 999 microseconds"
     use_utc(spark)
     posts = pin_fields(
         decode(records_of(read_stream_records(spark, root), "pin"), "pin", keep=("arrival_time",)),
         STREAM_NO_DEDUPE,
         keep=("arrival_time",),
     ).filter(F.col("poster_name").isNotNull())
-    sessions = posts.groupBy("poster_name", F.session_window("arrival_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    return sessions.select(
-        "poster_name", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "records"
+    sessions = posts.groupBy("poster_name", F.session_window("arrival_time", window_gap).alias("s")).agg(
+        F.min("arrival_time").alias("session_start"),
+        F.max("arrival_time").alias("last_arrival"),
+        F.count(F.lit(1)).alias("records"),
     )
+    end = F.col("last_arrival") + F.make_interval(mins=F.lit(gap_minutes))
+    return sessions.select("poster_name", "session_start", end.alias("session_end"), "records")
 
 
 def stream_resend_counts(spark: SparkSession, root: str) -> DataFrame:

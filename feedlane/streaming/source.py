@@ -16,10 +16,14 @@ from feedlane import schemas
 def read_records(
     spark: SparkSession,
     folder: str,
-    file_pattern: str = "stream_records.parquet",
+    file_pattern: str = "stream_records*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame of stream records landed as Parquet in ``folder``."""
+    """A streaming DataFrame of stream records landed as Parquet in ``folder``.
+
+    Every file named like ``file_pattern`` is read once; files landed later
+    are picked up by the next micro-batch or run.
+    """
     reader = spark.readStream.schema(schemas.STREAM_RECORDS).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
