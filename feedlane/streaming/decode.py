@@ -47,3 +47,68 @@ def decode(df: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
 def records_of(df: DataFrame, topic: str) -> DataFrame:
     """Records of one entity's stream."""
     return df.filter(F.col("stream_name") == schemas.STREAM_NAMES[topic])
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements stating the decode rules over the stream_records table,
+# for the tests: a field is read only when its JSON type fits the declared
+# type (and an INT only within 32 bits); text fields take any JSON value's
+# text; a payload that is not a JSON object gives NULL fields.
+
+_RECORDS_SQL = """
+SELECT *, CASE WHEN json_valid(decode(data)) AND json_type(decode(data)) = 'OBJECT' THEN decode(data) END AS obj
+FROM stream_records WHERE stream_name = '{stream}'
+"""
+
+
+def _int_sql(field: str) -> str:
+    v = f"json_extract_string(obj, '$.{field}')"
+    return (
+        f"CASE WHEN json_type(obj, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST({v} AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST({v} AS INTEGER) END"
+    )
+
+
+def _float_sql(field: str) -> str:
+    return (
+        f"CASE WHEN json_type(obj, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN CAST(CAST(json_extract_string(obj, '$.{field}') AS DOUBLE) AS FLOAT) END"
+    )
+
+
+def _text_sql(field: str) -> str:
+    return f"json_extract_string(obj, '$.{field}')"
+
+
+# The lenient time rule of ``lenient_time`` for column {c}.
+LENIENT_TIME_SQL = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?')
+  THEN try_strptime(replace(substr({c}, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+       + to_microseconds(CAST(coalesce(nullif(rpad(substr(regexp_extract({c}, '\.([0-9]+)$', 1), 1, 6), 6, '0'), '000000'), '0') AS BIGINT))
+  END"""
+
+
+def _decoded_sql(topic: str, fields: list[tuple[str, str]]) -> str:
+    from feedlane.schemas import STREAM_NAMES
+
+    parts = {"int": _int_sql, "float": _float_sql, "text": _text_sql}
+    cols = ", ".join(f"{parts[kind](name)} AS \"{name}\"" for name, kind in fields)
+    return (
+        f"SELECT sequence_number, stream_name, shard_id, partition_key, CAST(arrival_time AS TIMESTAMP) AS arrival_time, "
+        f"obj IS NULL AS malformed, {cols} FROM ({_RECORDS_SQL.format(stream=STREAM_NAMES[topic])})"
+    )
+
+
+DECODED_PIN_SQL = _decoded_sql(
+    "pin",
+    [("index", "int")]
+    + [(f, "text") for f in ("unique_id", "title", "description", "poster_name", "follower_count", "tag_list",
+                             "is_image_or_video", "image_src", "downloaded", "save_location", "category")],
+)
+
+DECODED_GEO_SQL = _decoded_sql(
+    "geo", [("ind", "int"), ("timestamp", "text"), ("latitude", "float"), ("longitude", "float"), ("country", "text")]
+)
+
+DECODED_USER_SQL = _decoded_sql(
+    "user", [("ind", "int"), ("first_name", "text"), ("last_name", "text"), ("age", "int"), ("date_joined", "text")]
+)

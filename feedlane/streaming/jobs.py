@@ -32,7 +32,17 @@ from feedlane.plans.cleaning import (
     require_complete,
 )
 from feedlane.session import job_folder, use_utc
-from feedlane.streaming.decode import decode, is_json_object, payload_text, records_of
+from feedlane.plans.cleaning import FOLLOWER_COUNT_SQL
+from feedlane.streaming.decode import (
+    DECODED_GEO_SQL,
+    DECODED_PIN_SQL,
+    DECODED_USER_SQL,
+    LENIENT_TIME_SQL,
+    decode,
+    is_json_object,
+    payload_text,
+    records_of,
+)
 from feedlane.streaming.sinks import (
     append_to_table,
     maintain_latest,
@@ -298,3 +308,94 @@ def upsert_latest_user_by_ind(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{folder}/table", ["ind"], version="sequence_number").select(
         "ind", "user_name", "age", "date_joined", "sequence_number"
     )
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of the final tables over the stream_records table, for
+# the tests.  A stream's final table does not depend on micro-batch
+# boundaries, so each can be stated as one query.
+
+SATURATED_INT_SQL = """CASE WHEN {d} IS NULL THEN NULL WHEN {d} >= 2147483647 THEN 2147483647
+  WHEN {d} <= -2147483648 THEN -2147483648 ELSE CAST(trunc({d}) AS INTEGER) END"""
+
+_NULLED_PIN = f"""
+SELECT "index" AS ind, unique_id,
+  CASE WHEN NOT contains(title, 'No Title Data Available') THEN title END AS title,
+  CASE WHEN NOT (contains(description, 'No description available') OR contains(description, 'Untitled'))
+       THEN description END AS description,
+  CASE WHEN NOT contains(follower_count, 'User Info Error') THEN follower_count END AS follower_text,
+  CASE WHEN NOT contains(poster_name, 'User Info Error') THEN poster_name END AS poster_name,
+  CASE WHEN NOT contains(tag_list, 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e') THEN tag_list END AS tag_list,
+  is_image_or_video,
+  CASE WHEN NOT contains(image_src, 'Image src error.') THEN image_src END AS image_src,
+  downloaded, save_location, category, arrival_time, sequence_number
+FROM ({DECODED_PIN_SQL})
+"""
+
+# Cleaned post records of the stream, before deduplication.
+STREAM_PIN_FIELDS_SQL = f"""
+SELECT ind, unique_id, title, description,
+  {SATURATED_INT_SQL.format(d="(" + FOLLOWER_COUNT_SQL.format(c="follower_text") + ")")} AS follower_count,
+  poster_name, tag_list, is_image_or_video, image_src, downloaded,
+  regexp_extract(save_location, '/[^\\r\\n]*') AS save_location, category, arrival_time, sequence_number
+FROM ({_NULLED_PIN})
+"""
+
+CLEAN_PIN_STREAM_SQL = f"""
+SELECT ind, unique_id, title, description, follower_count, poster_name, tag_list, is_image_or_video,
+       image_src, save_location, category
+FROM (SELECT DISTINCT ind, unique_id, title, description, follower_count, poster_name, tag_list,
+                      is_image_or_video, image_src, downloaded, save_location, category
+      FROM ({STREAM_PIN_FIELDS_SQL}))
+"""
+
+CLEAN_GEO_STREAM_SQL = f"""
+SELECT DISTINCT ind, country, [latitude, longitude] AS coordinates,
+  {LENIENT_TIME_SQL.format(c='"timestamp"')} AS "timestamp"
+FROM ({DECODED_GEO_SQL})
+"""
+
+_ACCEPTED_USERS = f"""
+SELECT ind, first_name || ' ' || last_name AS user_name, age,
+       {LENIENT_TIME_SQL.format(c="date_joined")} AS date_joined, sequence_number
+FROM ({DECODED_USER_SQL})
+WHERE ind IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND age IS NOT NULL
+  AND ({LENIENT_TIME_SQL.format(c="date_joined")}) IS NOT NULL
+"""
+
+CLEAN_USER_STREAM_SQL = f"SELECT ind, user_name, age, date_joined FROM ({_ACCEPTED_USERS})"
+
+RUN_ALL_STREAMS_SQL = f"""
+SELECT 'clean_pin_stream' AS stream_job, count(*) AS table_rows FROM ({CLEAN_PIN_STREAM_SQL})
+UNION ALL SELECT 'clean_geo_stream', count(*) FROM ({CLEAN_GEO_STREAM_SQL})
+UNION ALL SELECT 'clean_user_stream', count(*) FROM ({CLEAN_USER_STREAM_SQL})
+"""
+
+ARCHIVE_STREAM_TO_TOPICS_SQL = """
+SELECT split_part(stream_name, '-', -1) AS topic,
+       CAST(regexp_extract(shard_id, '([0-9]+)$', 1) AS INTEGER) AS "partition", decode(data) AS value
+FROM stream_records
+"""
+
+QUARANTINE_MALFORMED_STREAM_RECORDS_SQL = """
+SELECT sequence_number, stream_name, CAST(arrival_time AS TIMESTAMP) AS arrival_time, decode(data) AS payload
+FROM stream_records
+WHERE NOT coalesce(CASE WHEN json_valid(decode(data)) THEN json_type(decode(data)) = 'OBJECT' END, false)
+"""
+
+REJECTED_USER_STREAM_RECORDS_SQL = f"""
+SELECT sequence_number, reason FROM (
+  SELECT sequence_number,
+    CASE WHEN malformed THEN 'malformed' WHEN ind IS NULL THEN 'null_ind'
+         WHEN first_name IS NULL THEN 'null_first_name' WHEN last_name IS NULL THEN 'null_last_name'
+         WHEN age IS NULL THEN 'null_age'
+         WHEN ({LENIENT_TIME_SQL.format(c="date_joined")}) IS NULL THEN 'null_date_joined' END AS reason
+  FROM ({DECODED_USER_SQL})
+) WHERE reason IS NOT NULL
+"""
+
+UPSERT_LATEST_USER_BY_IND_SQL = f"""
+SELECT ind, user_name, age, date_joined, sequence_number FROM (
+  SELECT *, row_number() OVER (PARTITION BY ind ORDER BY sequence_number DESC) AS rn FROM ({_ACCEPTED_USERS})
+) WHERE rn = 1
+"""

@@ -18,9 +18,12 @@ from feedlane.plans.cleaning import STREAM, parse_time, pin_fields
 from feedlane.plans.reports import top_category_by_country
 from feedlane.session import use_utc
 from feedlane.sources import read_stream_records
-from feedlane.streaming.decode import decode, records_of
+from feedlane.streaming.decode import DECODED_GEO_SQL, DECODED_PIN_SQL, LENIENT_TIME_SQL, decode, records_of
 from feedlane.streaming.jobs import (
+    CLEAN_GEO_STREAM_SQL,
+    CLEAN_PIN_STREAM_SQL,
     STREAM_NO_DEDUPE,
+    STREAM_PIN_FIELDS_SQL,
     _latest_job,
     _records,
     clean_geo_stream,
@@ -204,3 +207,81 @@ def stream_resend_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_payloads"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("resent"),
     )
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of the metrics over the stream_records table, for the tests.
+
+STREAM_ARRIVALS_PER_MINUTE_SQL = """
+SELECT stream_name, date_trunc('minute', CAST(arrival_time AS TIMESTAMP)) AS window_start,
+       date_trunc('minute', CAST(arrival_time AS TIMESTAMP)) + INTERVAL 1 MINUTE AS window_end, count(*) AS records
+FROM stream_records GROUP BY ALL
+"""
+
+STREAM_COUNTRY_COUNTS_SLIDING_SQL = f"""
+WITH g AS (SELECT country, time_bucket(INTERVAL 5 MINUTE, arrival_time) AS b FROM ({DECODED_GEO_SQL})),
+w AS (SELECT b AS window_start, country FROM g UNION ALL SELECT b - INTERVAL 5 MINUTE, country FROM g)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, country, count(*) AS records
+FROM w GROUP BY ALL
+"""
+
+STREAM_HOURLY_CATEGORY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', arrival_time) AS hour_start, category, count(*) AS records
+FROM ({DECODED_PIN_SQL}) GROUP BY ALL
+"""
+
+STREAM_PARTITION_KEY_LOAD_SQL = """
+SELECT partition_key, shard_id, date_trunc('hour', CAST(arrival_time AS TIMESTAMP)) AS hour_start, count(*) AS records
+FROM stream_records GROUP BY ALL
+"""
+
+STREAM_CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*) AS posts FROM ({CLEAN_PIN_STREAM_SQL}) GROUP BY ALL
+"""
+
+STREAM_MAX_FOLLOWERS_BY_POSTER_SQL = f"""
+SELECT poster_name, max(follower_count) AS max_follower_count, count(*) AS records
+FROM ({STREAM_PIN_FIELDS_SQL}) WHERE poster_name IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_LIVE_TOP_CATEGORY_BY_COUNTRY_SQL = f"""
+WITH j AS (SELECT g.country, p.category FROM ({CLEAN_PIN_STREAM_SQL}) p JOIN ({CLEAN_GEO_STREAM_SQL}) g ON p.ind = g.ind)
+SELECT country, category, category_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY category_count DESC, category ASC NULLS LAST) AS rn
+  FROM (SELECT country, category, count(category) AS category_count FROM j GROUP BY ALL)
+) WHERE rn = 1
+"""
+
+STREAM_LATE_GEO_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT sequence_number, {LENIENT_TIME_SQL.format(c='"timestamp"')} AS t FROM ({DECODED_GEO_SQL})
+), s AS (
+  SELECT t, max(t) OVER (ORDER BY sequence_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM e WHERE t IS NOT NULL
+)
+SELECT CAST(year(t) AS INTEGER) AS event_year, count(*) AS events,
+       count(*) FILTER (WHERE t < seen) AS late_events
+FROM s GROUP BY ALL
+"""
+
+STREAM_POSTER_SESSIONS_SQL = f"""
+WITH p AS (
+  SELECT poster_name, arrival_time,
+         CASE WHEN arrival_time - lag(arrival_time) OVER (PARTITION BY poster_name ORDER BY arrival_time)
+                   < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM ({STREAM_PIN_FIELDS_SQL}) WHERE poster_name IS NOT NULL
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY poster_name ORDER BY arrival_time
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM p
+)
+SELECT poster_name, min(arrival_time) AS session_start, max(arrival_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS records
+FROM s GROUP BY poster_name, session
+"""
+
+STREAM_RESEND_COUNTS_SQL = """
+SELECT stream_name, count(*) AS records, count(DISTINCT data) AS distinct_payloads,
+       count(*) - count(DISTINCT data) AS resent
+FROM stream_records GROUP BY ALL
+"""
