@@ -172,30 +172,60 @@ def stream_late_geo_events(spark: SparkSession, root: str, block: int = LATENESS
     )
 
 
-def stream_poster_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Activity sessions per account: a silence of ``gap_minutes`` or more splits them.
-
-    Uses Spark's session windows, which also merge windows that only touch;
-    the window gap is therefore one microsecond (the timestamp resolution)
-    shorter than the silence, so a gap of exactly 30 minutes starts a new
-    session.  The session ends ``gap_minutes`` after its last record.
-    Sessions are merged within each input partition before the shuffle, so an
-    account with a large share of the records does not land whole in one task.
+def sessions(
+    df: DataFrame, key: str, time: str, gap_minutes: int = 30, block_minutes: int = 60
+) -> DataFrame:
+    """Sessions per ``key``: a silence of ``gap_minutes`` or more starts a new one.
+
+    Two levels, so no task receives all records of one key:
+
+    1. records are sessionized within (key, block of ``block_minutes`` of
+       ``time``) with Spark's session windows -- the shuffle is by key and
+       block, so a key holding a large share of the records is spread over
+       its blocks;
+    2. block sessions are merged across block edges with a running maximum
+       over the sessions of each key.  A block holds at most
+       block_minutes / gap_minutes + 1 sessions of a key, so this step sees a
+       number of rows per key bounded by the time span, not by the records.
+
+    Spark's session windows also merge windows that only touch, so the window
+    gap is one microsecond (the timestamp resolution) shorter than the
+    silence: a gap of exactly ``gap_minutes`` starts a new session.  Output:
+    key, session_start, last_time, records.
     """
     window_gap = f"{gap_minutes - 1} minutes 59 seconds 999 milliseconds 999 microseconds"
+    block = F.floor(F.unix_micros(F.col(time)) / F.lit(block_minutes * 60 * 1_000_000)).alias("_block")
+    pieces = df.groupBy(key, block, F.session_window(time, window_gap).alias("_s")).agg(
+        F.min(time).alias("session_start"), F.max(time).alias("last_time"), F.count(F.lit(1)).alias("records")
+    )
+    ordered = Window.partitionBy(key).orderBy("session_start", "last_time")
+    previous_end = F.max(F.unix_micros("last_time")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.unix_micros("session_start") - previous_end >= F.lit(gap_minutes * 60 * 1_000_000)
+    starts = F.when(previous_end.isNull() | silence, 1).otherwise(0)
+    numbered = pieces.withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy(key, "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("last_time").alias("last_time"),
+        F.sum("records").cast("bigint").alias("records"),
+    ).drop("_session")
+
+
+def stream_poster_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per account on the post stream (see ``sessions``).
+
+    The session ends ``gap_minutes`` after its last record.
+    """
     use_utc(spark)
     posts = pin_fields(
         decode(records_of(read_stream_records(spark, root), "pin"), "pin", keep=("arrival_time",)),
         STREAM_NO_DEDUPE,
         keep=("arrival_time",),
     ).filter(F.col("poster_name").isNotNull())
-    sessions = posts.groupBy("poster_name", F.session_window("arrival_time", window_gap).alias("s")).agg(
-        F.min("arrival_time").alias("session_start"),
-        F.max("arrival_time").alias("last_arrival"),
-        F.count(F.lit(1)).alias("records"),
-    )
-    end = F.col("last_arrival") + F.make_interval(mins=F.lit(gap_minutes))
-    return sessions.select("poster_name", "session_start", end.alias("session_end"), "records")
+    found = sessions(posts, "poster_name", "arrival_time", gap_minutes)
+    end = F.col("last_time") + F.make_interval(mins=F.lit(gap_minutes))
+    return found.select("poster_name", "session_start", end.alias("session_end"), "records")
 
 
 def stream_resend_counts(spark: SparkSession, root: str) -> DataFrame:

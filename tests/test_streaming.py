@@ -167,3 +167,30 @@ def test_sessions_match_gap_rule(spark, scratch):
         (datetime.timedelta(0), 3), (datetime.timedelta(minutes=70), 1), (datetime.timedelta(minutes=100), 1),
         (datetime.timedelta(minutes=200), 1),
     ]
+
+
+def test_sessions_across_block_edges_match_brute_force(spark):
+    import random
+
+    from pyspark.sql import Row
+
+    rng = random.Random(11)
+    base = s.START.replace(tzinfo=None)
+    rows, t = [], base
+    for _ in range(400):
+        t += datetime.timedelta(minutes=rng.choice([1, 5, 29, 30, 31, 45, 59.5, 90]))
+        rows.append(Row(k=rng.choice(["hot", "hot", "hot", "cold"]), t=t))
+    df = spark.createDataFrame(rows)
+    got = sorted((r["k"], r["session_start"], r["records"]) for r in metrics.sessions(df, "k", "t", 30, block_minutes=17).collect())
+    expected = []
+    for k in ("cold", "hot"):
+        times = sorted(r.t for r in rows if r.k == k)
+        start, n = times[0], 1
+        for prev, cur in zip(times, times[1:]):
+            if cur - prev >= datetime.timedelta(minutes=30):
+                expected.append((k, start, n))
+                start, n = cur, 1
+            else:
+                n += 1
+        expected.append((k, start, n))
+    assert got == sorted(expected)
