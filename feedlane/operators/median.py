@@ -62,13 +62,16 @@ def weighted_median(
     weight: str,
     nulls: str = "lowest",
     out: str = "median",
+    lower_only: bool = False,
 ) -> DataFrame:
     """Median of ``value`` per group of ``keys`` over a weighted histogram.
 
     ``hist`` holds (keys..., value, weight); rows may repeat a value.
     ``nulls='lowest'`` counts NULL values as the lowest rows; ``'ignore'``
     leaves them out (a group with only NULLs then gets a NULL median).  Group
-    keys may be NULL; a NULL key is a group of its own.
+    keys may be NULL; a NULL key is a group of its own.  ``lower_only``
+    returns the value at the lower middle position instead of the mean of
+    the two middle values, so the result is always one of the values.
     """
     if nulls not in ("lowest", "ignore"):
         raise ValueError("nulls must be 'lowest' or 'ignore'")
@@ -110,7 +113,7 @@ def weighted_median(
         F.max(F.when(holds("_lo"), v)).alias("_vlo"),
         F.max(F.when(holds("_hi"), v)).alias("_vhi"),
     )
-    median = (
+    median = F.col("_vlo") if lower_only else (
         F.when(F.col("_vlo").isNull(), F.col("_vhi"))
         .when(F.col("_vhi").isNull(), F.col("_vlo"))
         .otherwise((F.col("_vlo") + F.col("_vhi")) / 2.0)

@@ -147,19 +147,22 @@ def median_followers_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
     return weighted_median(hist, ["country"], "follower_count", "weight", out="median_follower_count")
 
 
-def approx_distinct_posters_by_country(pin: DataFrame, geo: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct posting accounts per country (HyperLogLog++).
+def approx_distinct_posters_by_country(pin: DataFrame, geo: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct posting accounts per country (HyperLogLog sketches).
 
-    Each side is reduced to distinct (key, value) pairs first, so the sketch
-    sees each pair once however often the join repeats it.
+    Each event key gets one sketch of its posters; the sketches of a
+    country's keys are merged.  A key is paired only with its distinct
+    countries, never each poster with each location.  With ``lg_k`` = 14
+    the relative standard error is about 0.8%.
     """
-    posters = pin.filter(F.col("ind").isNotNull()).select("ind", "poster_name").distinct()
-    countries = geo.filter(F.col("ind").isNotNull()).select("ind", "country").distinct()
-    return (
-        posters.join(countries, "ind")
-        .groupBy("country")
-        .agg(F.approx_count_distinct("poster_name", rsd).cast("bigint").alias("posters_estimate"))
+    posters = (
+        pin.filter(F.col("ind").isNotNull())
+        .groupBy("ind")
+        .agg(F.hll_sketch_agg("poster_name", lg_k).alias("sketch"))
     )
+    countries = geo.filter(F.col("ind").isNotNull()).select("ind", "country").distinct()
+    merged = posters.join(countries, "ind").groupBy("country").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("country", F.hll_sketch_estimate("sketch").cast("bigint").alias("posters_estimate"))
 
 
 def join_posts_with_geo(pin: DataFrame, geo: DataFrame) -> DataFrame:
@@ -336,9 +339,11 @@ def posting_delay_after_join(pin: DataFrame, user: DataFrame, geo: DataFrame) ->
 
     Over joined rows with both times known, delay = post time - join time.
     Sums of delays split into per-key sums of times, so no user row is
-    paired with every location row of its key.  Counting pairs with the post
-    before the join uses one ordered pass per key over the distinct times of
-    both sides.
+    paired with the location rows of its key.  Counting pairs with the post
+    before the join merges the distinct times of both sides of a key in
+    order, in two levels so that no task holds all times of one key: within
+    (key, UTC day) -- at most 86 400 distinct whole seconds per side -- and
+    then a running total over the days of each key.
     """
     posts = event_weights(pin, [], "pw")
     users = event_weights(user.filter(F.col("date_joined").isNotNull()), ["date_joined"], "uw")
@@ -350,12 +355,18 @@ def posting_delay_after_join(pin: DataFrame, user: DataFrame, geo: DataFrame) ->
         "ind", F.col("date_joined").alias("t"), F.lit(0).alias("kind"), "uw", F.lit(0).cast("bigint").alias("gw")
     ).unionByName(
         places.select("ind", F.col("timestamp").alias("t"), F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("uw"), "gw")
-    )
-    earlier = Window.partitionBy("ind").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    ).withColumn("day", F.to_date("t"))
+    # Location rows of the key on earlier days.
+    daily = timeline.groupBy("ind", "day").agg(F.sum("gw").alias("day_gw"))
+    days_before = Window.partitionBy("ind").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.select("ind", "day", F.coalesce(F.sum("day_gw").over(days_before), F.lit(0)).alias("g_days_before"))
+    # Location rows of the key earlier on the same day (ties: the user row first).
+    earlier = Window.partitionBy("ind", "day").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
     users_before = (
-        timeline.withColumn("g_before", F.coalesce(F.sum("gw").over(earlier), F.lit(0)))
+        timeline.withColumn("g_today", F.coalesce(F.sum("gw").over(earlier), F.lit(0)))
         .filter(F.col("kind") == 0)
-        .select("ind", F.col("t").alias("date_joined"), "uw", "g_before")
+        .join(daily, ["ind", "day"])
+        .select("ind", F.col("t").alias("date_joined"), "uw", (F.col("g_today") + F.col("g_days_before")).alias("g_before"))
     )
     rows = users_before.join(per_key, "ind").join(posts, "ind")
     weight = F.col("pw") * F.col("uw")
@@ -367,20 +378,18 @@ def posting_delay_after_join(pin: DataFrame, user: DataFrame, geo: DataFrame) ->
     )
 
 
-def approx_median_followers_by_age_group(
-    pin: DataFrame, user: DataFrame, geo: DataFrame, accuracy: int = 10000
-) -> DataFrame:
-    """Approximate median follower count per age band, NULL counts ignored.
+def approx_median_followers_by_age_group(pin: DataFrame, user: DataFrame, geo: DataFrame) -> DataFrame:
+    """A middle follower count per age band, NULL counts ignored.
 
-    A quantile sketch per band (``percentile_approx``) with a rank error of
-    at most 1/``accuracy`` of the band's rows; the estimate is always one of
-    the band's values.  Bands whose rows all lack a count get NULL.
+    Returns the value at the lower middle position of the band's non-NULL
+    counts, which is always one of the values and within one position of
+    the middle.  It runs on the weighted histogram of the join (see
+    ``weighted_median``), so no joined row is materialized and no group is
+    sorted whole; bands whose rows all lack a count get NULL.
     """
-    joined = join_posts_users_geo(pin, user, geo).select(
-        age_group(F.col("age")).alias("age_group"), "follower_count"
-    )
-    return joined.groupBy("age_group").agg(
-        F.percentile_approx("follower_count", 0.5, accuracy).cast("double").alias("median_estimate")
+    hist = posts_users_geo_weights(pin, user, geo, ["follower_count"], [age_group(F.col("age")).alias("age_group")], [])
+    return weighted_median(
+        hist, ["age_group"], "follower_count", "weight", nulls="ignore", out="median_estimate", lower_only=True
     )
 
 

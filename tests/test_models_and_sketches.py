@@ -89,3 +89,14 @@ def test_approx_median_is_a_value_near_the_middle(spark):
             continue
         positions = [i + 1 for i, v in enumerate(known) if v == got[g]]
         assert positions and min(abs(p - (m + 1) / 2) for p in positions) <= 0.01 * m + 1
+
+
+def test_distinct_posters_estimate_within_bounds(spark):
+    root = data_dir("odd")
+    pin, geo = clean_feed(spark, root, "pin"), clean_feed(spark, root, "geo")
+    joined = pin.filter(F.col("ind").isNotNull()).join(geo, "ind")
+    exact = {r[0]: r[1] for r in joined.groupBy("country").agg(F.count_distinct("poster_name")).collect()}
+    approx = {r[0]: r[1] for r in reports.approx_distinct_posters_by_country(pin, geo).collect()}
+    assert exact.keys() == approx.keys()
+    for k, c in exact.items():
+        assert abs(approx[k] - c) <= (0.05 * c if c >= 100 else 5), (k, c, approx[k])
