@@ -12,6 +12,8 @@ from feedlane.functions.text import (
     full_name,
     is_placeholder,
     null_placeholder,
+    null_placeholders,
+    replace_all,
     save_path,
     saturate_int,
 )
@@ -32,6 +34,8 @@ __all__ = [
     "is_placeholder",
     "lenient_time",
     "null_placeholder",
+    "null_placeholders",
+    "replace_all",
     "sample_bucket",
     "save_path",
     "saturate_int",

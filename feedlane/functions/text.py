@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Placeholder texts the posting service writes when a value is unavailable,
@@ -47,6 +47,19 @@ def null_placeholder(column: str, c: Column | None = None) -> Column:
     return F.when(~is_placeholder(column, c), c)
 
 
+def replace_all(c: Column, rules: list[tuple[str, str]]) -> Column:
+    """Apply regex replacements in order, each to every match."""
+    for pattern, replacement in rules:
+        c = F.regexp_replace(c, pattern, replacement)
+    return c
+
+
+def null_placeholders(df: DataFrame) -> DataFrame:
+    """``df`` with every placeholder column's placeholder values set to NULL."""
+    present = {name: null_placeholder(name) for name in PLACEHOLDERS if name in df.columns}
+    return df.withColumns(present) if present else df
+
+
 def follower_count_number(c: Column) -> Column:
     """Abbreviated count text ('875', '12k', '1.5M', '3B') as a DOUBLE.
 

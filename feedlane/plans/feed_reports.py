@@ -96,6 +96,17 @@ def median_followers_by_category(spark: SparkSession, root: str) -> DataFrame:
     return weighted_median(hist, ["category"], "follower_count", "weight", out="median_follower_count")
 
 
+def median_followers_by_poster(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count per account over its clean posts, NULL counts lowest.
+
+    Shows how much an account's recorded count moves from post to post.  One
+    group per account, so it exercises the bucketed median with many groups.
+    """
+    pin = _pin(spark, root).filter(F.col("poster_name").isNotNull())
+    hist = pin.groupBy("poster_name", "follower_count").agg(F.count(F.lit(1)).alias("weight"))
+    return weighted_median(hist, ["poster_name"], "follower_count", "weight", out="median_follower_count")
+
+
 def frequent_posters_approx(spark: SparkSession, root: str, share: float = 0.01, counters: int = 1000) -> DataFrame:
     """Accounts holding at least ``share`` of all clean posts, in one pass.
 
@@ -209,6 +220,16 @@ FROM (
 ) GROUP BY ALL
 """
 
+MEDIAN_FOLLOWERS_BY_POSTER_SQL = _PIN + """
+SELECT poster_name, avg(follower_count) FILTER (WHERE rn = (n + 1) // 2 OR rn = n // 2 + 1) AS median_follower_count
+FROM (
+  SELECT poster_name, follower_count,
+         row_number() OVER (PARTITION BY poster_name ORDER BY follower_count ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY poster_name) AS n
+  FROM pin WHERE poster_name IS NOT NULL
+) GROUP BY ALL
+"""
+
 _GEO = f"""WITH geo AS ({CLEAN_GEO_SQL}),
 pts AS (SELECT country, coordinates[1] AS latitude, coordinates[2] AS longitude FROM geo)"""
 

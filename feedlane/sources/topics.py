@@ -28,3 +28,8 @@ def write_topic(df: DataFrame, root: str, topic: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("partition").json(
         topic_path(root, topic)
     )
+
+
+def read_topics(spark: SparkSession, root: str, topic_schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Several topics of one archive, keyed by topic name."""
+    return {topic: read_topic(spark, root, topic, schema) for topic, schema in topic_schemas.items()}

@@ -45,6 +45,7 @@ from feedlane.streaming.decode import (
 )
 from feedlane.streaming.sinks import (
     append_to_table,
+    dedupe_stream,
     maintain_latest,
     read_latest,
     readable,
@@ -248,7 +249,7 @@ def dedupe_within_horizon_query(records: DataFrame, horizon: str = "10 minutes")
     horizon after the first may be emitted again.
     """
     posts = pin_fields(decode(records_of(records, "pin"), "pin", keep=("arrival_time",)), STREAM, keep=("arrival_time",))
-    deduped = posts.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(list(PIN_DEDUPE_COLUMNS))
+    deduped = dedupe_stream(posts, PIN_DEDUPE_COLUMNS, horizon=horizon)
     return deduped.select(*PIN_COLUMNS, "arrival_time")
 
 

@@ -111,6 +111,22 @@ def maintain_latest(
     return query
 
 
+def dedupe_stream(
+    stream: DataFrame, keys: Sequence[str] | None = None, horizon: str | None = None, time: str = "arrival_time"
+) -> DataFrame:
+    """Emit each distinct row (or key) of a stream once.
+
+    Without a horizon the state keeps every key seen, across micro-batches
+    and restarts.  With a horizon, state expires once the watermark on
+    ``time`` passes it; use arrival time, since on event time an old event
+    arriving after a newer one would be dropped as late.
+    """
+    keys = list(keys) if keys else [c for c in stream.columns if c != time]
+    if horizon is None:
+        return stream.dropDuplicates(keys)
+    return stream.withWatermark(time, horizon).dropDuplicatesWithinWatermark(keys)
+
+
 def read_latest(
     spark: SparkSession, table: str, keys: Sequence[str], version: Column | str = "batch_id"
 ) -> DataFrame:

@@ -101,3 +101,13 @@ def test_sample_bucket_matches_md5(spark):
     keys = [0, 1, 123, 99999999999, -5]
     got = _one(spark, lambda c: fx.sample_bucket(c, "7"), keys, "bigint")
     assert got == [int(hashlib.md5(f"7:{k}".encode()).hexdigest()[:8], 16) for k in keys]
+
+
+def test_replace_all_applies_rules_in_order(spark):
+    got = _one(spark, lambda c: fx.replace_all(c, [("k", "000"), ("0+$", "!")]), ["12k", "5", None])
+    assert got == ["12!", "5", None]
+
+
+def test_null_placeholders_on_a_frame(spark):
+    df = spark.createDataFrame([("User Info Error", "Image src error.", "x")], "poster_name string, image_src string, other string")
+    assert tuple(fx.null_placeholders(df).first()) == (None, None, "x")
