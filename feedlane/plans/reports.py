@@ -89,13 +89,36 @@ def category_share_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
     return posts.select("country", "category", "posts", (F.col("posts") / total).alias("share"))
 
 
+def distinct_values_per_group(values: DataFrame, groups: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """Distinct ``value`` per group over the join of (ind, value) and (ind, group).
+
+    Most values occur under one event key only; those are counted per key
+    and the counts summed over each group's keys, so a key with many values
+    is never paired with each of its groups value by value.  Only values seen
+    under several keys are paired with their groups and deduplicated.
+    """
+    pairs = values.filter(F.col("ind").isNotNull() & F.col(value).isNotNull()).select("ind", value).distinct()
+    spread = pairs.groupBy(value).agg(F.count(F.lit(1)).alias("_keys"), F.min("ind").alias("_only"))
+    per_key = (
+        spread.filter(F.col("_keys") == 1).groupBy(F.col("_only").alias("ind")).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    shared = pairs.join(spread.filter(F.col("_keys") > 1).select(value), value, "left_semi")
+    single = per_key.join(groups, "ind").groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    multi = shared.join(groups, "ind").select(*keys, value).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return single.unionByName(multi).groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("distinct_values"))
+
+
 def posts_by_country_and_year(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Joined rows and distinct posts per (country, posting year)."""
     dated = geo.withColumn("post_year", _year(F.col("timestamp")))
-    joined = posts_geo_weights(pin, dated, ["unique_id"], ["country", "post_year"])
-    return joined.groupBy("country", "post_year").agg(
-        F.sum("weight").cast("bigint").alias("joined_rows"),
-        F.count_distinct("unique_id").alias("distinct_posts"),
+    keys = ["country", "post_year"]
+    joined = posts_geo_weights(pin, dated, [], keys)
+    rows = joined.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("joined_rows"))
+    groups = dated.filter(F.col("ind").isNotNull()).select("ind", *keys).distinct()
+    posts = distinct_values_per_group(pin, groups, "unique_id", keys)
+    out = rows.join(posts, [rows[k].eqNullSafe(posts[k]) for k in keys], "left")
+    return out.select(
+        *[rows[k] for k in keys], "joined_rows", F.coalesce(posts["distinct_values"], F.lit(0)).alias("distinct_posts")
     )
 
 

@@ -93,3 +93,14 @@ def test_scans_prune_columns(spark, hot_feeds):
     assert scans
     read_schema = [line for line in scans[0].split("\n") if line.startswith("ReadSchema")][0]
     assert "partition" not in read_schema and "user_name" not in read_schema
+
+
+def test_distinct_values_per_group_with_shared_values(spark):
+    from feedlane.plans.reports import distinct_values_per_group
+
+    values = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (1, "b"), (2, "b"), (2, "c"), (3, None), (None, "z"), (4, "d")], "ind bigint, v string"
+    )
+    groups = spark.createDataFrame([(1, "x"), (2, "x"), (2, "y"), (3, "y"), (1, None), (5, "w")], "ind bigint, g string")
+    got = sorted((r["g"] or "", r["distinct_values"]) for r in distinct_values_per_group(values, groups, "v", ["g"]).collect())
+    assert got == [("", 2), ("x", 3), ("y", 2)]
