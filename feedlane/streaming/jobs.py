@@ -48,7 +48,6 @@ from feedlane.streaming.sinks import (
     dedupe_stream,
     maintain_latest,
     read_latest,
-    readable,
     refuse_new_checkpoint_on_full_table,
 )
 from feedlane.streaming.source import read_records
@@ -189,22 +188,19 @@ def archive_stream_to_topics(spark: SparkSession, root: str) -> DataFrame:
             partition_by=("partition",),
             fmt="text",
         )
-    parts = [
-        spark.read.text(f"{folder}/topics/{t}").select(
-            F.lit(t).alias("topic"), F.col("partition").cast("int").alias("partition"), "value"
-        )
-        for t in topics
-        if _exists(spark, f"{folder}/topics/{t}")
-    ]
+    parts = []
+    for t in topics:
+        lines_read = spark.read.text(f"{folder}/topics/{t}")
+        if "partition" not in lines_read.columns:
+            # A topic with no records yet has no partition folders.
+            lines_read = lines_read.withColumn("partition", F.lit(None).cast("int"))
+        parts.append(lines_read.select(F.lit(t).alias("topic"), F.col("partition").cast("int").alias("partition"), "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return readable(lambda: spark.read.text(path).schema)
-
 
 def quarantine_query(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object, with the payload as text."""

@@ -194,3 +194,21 @@ def test_sessions_across_block_edges_match_brute_force(spark):
                 n += 1
         expected.append((k, start, n))
     assert got == sorted(expected)
+
+
+def test_archive_restart_neither_loses_nor_repeats_lines(spark, scratch):
+    root = os.path.join(scratch, "in")
+    s.land(root, "1", [s.record(1, "pin", s.pin(1), 1, shard=2), s.record(2, "geo", "{truncated", 2, shard=0)])
+    first = jobs.archive_stream_to_topics(spark, root)
+    assert _rows(first, "topic", "partition", "value") == [("geo", 0, "{truncated"), ("pin", 2, first.filter(F.col("topic") == "pin").first()["value"])]
+    s.land(root, "2", [s.record(3, "user", s.user(1), 3, shard=1), s.record(4, "geo", "{truncated", 4, shard=0)])
+    again = jobs.archive_stream_to_topics(spark, root)
+    assert again.count() == 4
+    assert again.filter((F.col("topic") == "geo") & (F.col("value") == "{truncated")).count() == 2
+    assert sorted(os.listdir(os.path.join(_archive(spark, root), "topics", "geo"))) == ["_spark_metadata", "partition=0"]
+
+
+def _archive(spark, root):
+    from feedlane.session import job_folder
+
+    return job_folder(spark, "archive_stream_to_topics", root)
