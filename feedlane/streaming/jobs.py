@@ -48,6 +48,7 @@ from feedlane.streaming.sinks import (
     dedupe_stream,
     maintain_latest,
     read_latest,
+    read_table,
     refuse_new_checkpoint_on_full_table,
 )
 from feedlane.streaming.source import read_records
@@ -67,13 +68,16 @@ def _folder(spark: SparkSession, name: str, root: str) -> str:
 def _append_job(spark: SparkSession, name: str, root: str, stream: DataFrame, **kw) -> DataFrame:
     folder = _folder(spark, name, root)
     append_to_table(stream, f"{folder}/table", f"{folder}/checkpoint", **kw)
-    return spark.read.parquet(f"{folder}/table")
+    return read_table(spark, f"{folder}/table", stream.schema)
 
 
 def _latest_job(spark: SparkSession, name: str, root: str, stream: DataFrame, keys, mode="update") -> DataFrame:
     folder = _folder(spark, name, root)
     maintain_latest(stream, f"{folder}/table", f"{folder}/checkpoint", output_mode=mode)
-    return read_latest(spark, f"{folder}/table", keys)
+    try:
+        return read_latest(spark, f"{folder}/table", keys)
+    except FileNotFoundError:
+        return spark.createDataFrame([], stream.schema)
 
 
 # --------------------------------------------------------------------------
@@ -123,11 +127,7 @@ def start_cleaners(spark: SparkSession, root: str, once: bool = True, interval:
     """
     records = _records(spark, root)
     queries = {}
-    for name, build in (
-        ("clean_pin_stream", clean_pin_query),
-        ("clean_geo_stream", clean_geo_query),
-        ("clean_user_stream", clean_user_query),
-    ):
+    for name, build in CLEANERS.items():
         folder = _folder(spark, name, root)
         queries[name] = append_to_table(
             build(records), f"{folder}/table", f"{folder}/checkpoint", once=once, interval=interval, wait=False
@@ -138,18 +138,24 @@ def start_cleaners(spark: SparkSession, root: str, once: bool = True, interval:
     return queries
 
 
+CLEANERS = {
+    "clean_pin_stream": clean_pin_query,
+    "clean_geo_stream": clean_geo_query,
+    "clean_user_stream": clean_user_query,
+}
+
+
 def run_all_streams(spark: SparkSession, root: str) -> DataFrame:
     """Run the three cleaners together; report the rows of each table."""
     start_cleaners(spark, root, once=True)
+    records = _records(spark, root)
     counts = [
-        spark.read.parquet(f"{_folder(spark, name, root)}/table").select(
+        read_table(spark, f"{_folder(spark, name, root)}/table", build(records).schema).select(
             F.lit(name).alias("stream_job"), F.count(F.lit(1)).alias("table_rows")
-        ) for name in ("clean_pin_stream", "clean_geo_stream", "clean_user_stream")
+        )
+        for name, build in CLEANERS.items()
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 # --------------------------------------------------------------------------

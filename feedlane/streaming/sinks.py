@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 
@@ -127,6 +128,13 @@ def dedupe_stream(
     return stream.withWatermark(time, horizon).dropDuplicatesWithinWatermark(keys)
 
 
+def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """A sink table read with the stream's schema; empty if nothing was written yet."""
+    if not readable(lambda: spark.read.schema(schema).parquet(table).schema):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
 def read_latest(
     spark: SparkSession, table: str, keys: Sequence[str], version: Column | str = "batch_id"
 ) -> DataFrame:
@@ -134,6 +142,8 @@ def read_latest(
 
     ``version`` orders the versions of a key (the micro-batch by default).
     """
+    if not readable(lambda: spark.read.parquet(table).schema):
+        raise FileNotFoundError(f"no versions written to {table} yet")
     versions = spark.read.parquet(table)
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     order = F.col(version) if isinstance(version, str) else version

@@ -212,3 +212,15 @@ def _archive(spark, root):
     from feedlane.session import job_folder
 
     return job_folder(spark, "archive_stream_to_topics", root)
+
+
+def test_jobs_over_a_stream_without_matching_records(spark, scratch):
+    root = os.path.join(scratch, "in")
+    s.land(root, "1", [s.record(1, "geo", s.geo(1), 1)])
+    assert jobs.clean_user_stream(spark, root).count() == 0
+    assert jobs.quarantine_malformed_stream_records(spark, root).count() == 0
+    assert jobs.upsert_latest_user_by_ind(spark, root).count() == 0
+    assert metrics.stream_max_followers_by_poster(spark, root).count() == 0
+    assert [tuple(r) for r in jobs.run_all_streams(spark, root).orderBy("stream_job").collect()] == [
+        ("clean_geo_stream", 1), ("clean_pin_stream", 0), ("clean_user_stream", 0)
+    ]
