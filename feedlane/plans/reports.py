@@ -426,70 +426,6 @@ def join_posts_users_geo(pin: DataFrame, user: DataFrame, geo: DataFrame) -> Dat
     )
 
 
-# --------------------------------------------------------------------------
-# Job entry points: clean the archived feeds, then report.
-
-
-def _two(spark: SparkSession, root: str):
-    return clean_feed(spark, root, "pin"), clean_feed(spark, root, "geo")
-
-
-def _three(spark: SparkSession, root: str):
-    return clean_feed(spark, root, "pin"), clean_feed(spark, root, "user"), clean_feed(spark, root, "geo")
-
-
-def _two_way(report):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return report(*_two(spark, root))
-
-    job.__name__ = report.__name__
-    job.__doc__ = report.__doc__
-    return job
-
-
-def _three_way(report):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return report(*_three(spark, root))
-
-    job.__name__ = report.__name__
-    job.__doc__ = report.__doc__
-    return job
-
-
-class jobs:
-    """``(spark, root)`` entry points of the reports, by report name."""
-
-    top_category_by_country = staticmethod(_two_way(top_category_by_country))
-    top_category_by_year = staticmethod(_two_way(top_category_by_year))
-    top3_categories_by_country = staticmethod(_two_way(top3_categories_by_country))
-    category_share_by_country = staticmethod(_two_way(category_share_by_country))
-    posts_by_country_and_year = staticmethod(_two_way(posts_by_country_and_year))
-    posts_by_category_and_month = staticmethod(_two_way(posts_by_category_and_month))
-    cumulative_posts_by_country_year = staticmethod(_two_way(cumulative_posts_by_country_year))
-    category_growth_year_over_year = staticmethod(_two_way(category_growth_year_over_year))
-    median_followers_by_country = staticmethod(_two_way(median_followers_by_country))
-    approx_distinct_posters_by_country = staticmethod(_two_way(approx_distinct_posters_by_country))
-    join_posts_with_geo = staticmethod(_two_way(join_posts_with_geo))
-    top_user_by_country = staticmethod(_three_way(top_user_by_country))
-    top_category_by_age_group = staticmethod(_three_way(top_category_by_age_group))
-    median_followers_by_age_group = staticmethod(_three_way(median_followers_by_age_group))
-    median_followers_by_age_group_ignoring_nulls = staticmethod(
-        _three_way(median_followers_by_age_group_ignoring_nulls)
-    )
-    median_followers_by_age_and_year = staticmethod(_three_way(median_followers_by_age_and_year))
-    median_followers_by_age_and_year_strict = staticmethod(_three_way(median_followers_by_age_and_year_strict))
-    users_joined_by_year = staticmethod(_three_way(users_joined_by_year))
-    approx_users_joined_by_year = staticmethod(_three_way(approx_users_joined_by_year))
-    users_by_age_group = staticmethod(_three_way(users_by_age_group))
-    dedupe_users_by_name = staticmethod(_three_way(dedupe_users_by_name))
-    median_followers_by_join_year = staticmethod(_three_way(median_followers_by_join_year))
-    mean_followers_by_age_group = staticmethod(_three_way(mean_followers_by_age_group))
-    posts_per_user_name = staticmethod(_three_way(posts_per_user_name))
-    posting_delay_after_join = staticmethod(_three_way(posting_delay_after_join))
-    approx_median_followers_by_age_group = staticmethod(_three_way(approx_median_followers_by_age_group))
-    join_posts_users_geo = staticmethod(_three_way(join_posts_users_geo))
-
-
 # --------------------------------------------------------------------------
 # DuckDB statements stating each report over the plain joins of the clean
 # tables, for the tests.  They materialize the joins and sort whole groups,

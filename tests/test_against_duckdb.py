@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlane.plans import audits, cleaning, feed_reports, incremental, reports, sampling
+from feedlane.plans import audits, cleaning, feed_reports, incremental, report_jobs, reports, sampling
 from tests.conftest import as_bag, data_dir, duck
 
 CASES = {
@@ -23,7 +23,7 @@ for _module in (reports, audits, feed_reports):
     for _name in dir(_module):
         if _name.endswith("_SQL") and not _name.startswith("_"):
             _job = _name[:-4].lower()
-            _fn = getattr(reports.jobs, _job, None) if _module is reports else getattr(_module, _job, None)
+            _fn = getattr(report_jobs, _job, None) if _module is reports else getattr(_module, _job, None)
             if _fn is not None:
                 CASES[_job] = (_fn, getattr(_module, _name))
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feedlane.operators.sketches import heavy_hitters
-from feedlane.plans import category_model, feed_reports, incremental, reports
+from feedlane.plans import category_model, feed_reports, incremental, report_jobs, reports
 from feedlane.plans.cleaning import clean_feed
 from feedlane.session import job_folder
 from tests.conftest import as_bag, data_dir
@@ -36,7 +36,7 @@ def test_incremental_report_ignores_repeats_and_matches_full_run(spark, scratch)
         repeats = repeats.set_column(position, table.schema.field(position), pa.array([9] * repeats.num_rows, pa.int32()))
         pq.write_table(pa.concat_tables([table, repeats]), os.path.join(scratch, f"{name}.parquet"))
     inc = incremental.incremental_category_report(spark, scratch).collect()
-    full = reports.jobs.top_category_by_country(spark, source).collect()
+    full = report_jobs.top_category_by_country(spark, source).collect()
     assert as_bag(inc) == as_bag(full)
     assert incremental.processed_increments(spark, job_folder(spark, "incremental_category_report", scratch)) == {0, 1, 2, 3, 9}
 
@@ -63,8 +63,8 @@ def test_frequent_posters_meet_the_bounds(spark):
 
 def test_estimates_within_bounds(spark):
     root = data_dir("sf0.01")
-    exact = {r[0]: r[1] for r in reports.jobs.users_joined_by_year(spark, root).collect()}
-    approx = {r[0]: r[1] for r in reports.jobs.approx_users_joined_by_year(spark, root).collect()}
+    exact = {r[0]: r[1] for r in report_jobs.users_joined_by_year(spark, root).collect()}
+    approx = {r[0]: r[1] for r in report_jobs.approx_users_joined_by_year(spark, root).collect()}
     assert exact.keys() == approx.keys()
     for k, c in exact.items():
         assert abs(approx[k] - c) <= (0.05 * c if c >= 100 else 5)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedlane.plans import reports
+from feedlane.plans import report_jobs, reports
 from tests.conftest import as_bag, duck
 
 PIN_COLS = ["ind", "index", "unique_id", "title", "description", "poster_name", "follower_count", "tag_list",
@@ -59,12 +59,12 @@ def hot_feeds(tmp_path_factory):
     return folder
 
 
-NAMES = [n[:-4].lower() for n in dir(reports) if n.endswith("_SQL") and hasattr(reports.jobs, n[:-4].lower())]
+NAMES = [n[:-4].lower() for n in dir(reports) if n.endswith("_SQL") and hasattr(report_jobs, n[:-4].lower())]
 
 
 @pytest.mark.parametrize("name", sorted(NAMES))
 def test_reports_with_a_hot_key(spark, hot_feeds, name):
-    got = getattr(reports.jobs, name)(spark, hot_feeds).collect()
+    got = getattr(report_jobs, name)(spark, hot_feeds).collect()
     expected = duck(hot_feeds).execute(getattr(reports, name.upper() + "_SQL")).fetchall()
     assert as_bag(got) == as_bag(expected)
 
@@ -78,17 +78,17 @@ def _plan(df, mode: str = "formatted") -> str:
 
 def test_reports_stay_in_the_jvm_and_never_pair_all_rows(spark, hot_feeds):
     for name in NAMES:
-        plan = _plan(getattr(reports.jobs, name)(spark, hot_feeds))
+        plan = _plan(getattr(report_jobs, name)(spark, hot_feeds))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (name, bad)
 
 
 def test_top_one_is_a_group_limit(spark, hot_feeds):
-    assert "WindowGroupLimit" in _plan(reports.jobs.top_category_by_country(spark, hot_feeds))
+    assert "WindowGroupLimit" in _plan(report_jobs.top_category_by_country(spark, hot_feeds))
 
 
 def test_scans_prune_columns(spark, hot_feeds):
-    df = reports.jobs.users_joined_by_year(spark, hot_feeds)
+    df = report_jobs.users_joined_by_year(spark, hot_feeds)
     scans = [b for b in _plan(df).split("\n\n") if "Scan parquet" in b and "user_feed" in b]
     assert scans
     read_schema = [line for line in scans[0].split("\n") if line.startswith("ReadSchema")][0]
