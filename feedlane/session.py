@@ -22,6 +22,8 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSessi
     Adaptive execution re-plans joins and coalesces or splits shuffle
     partitions at run time (skewed join keys are split), which matters
     because one account or event key can hold a large share of all rows.
+    Stream state lives in RocksDB, so exact deduplication state (every
+    distinct record seen) is kept on local disk rather than executor memory.
     """
     return (
         SparkSession.builder.master(master)
@@ -30,6 +32,10 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSessi
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
