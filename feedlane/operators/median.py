@@ -13,11 +13,17 @@ sort of each group's values would put a whole group into one task.  Instead:
    of two, so at most ~140 000 per group whatever the data size, in practice a
    few hundred -- and a running count over the buckets of each group finds
    the (at most two) buckets holding the middle positions;
-2. only the values of those buckets are ordered, continuing the running count
-   from where their bucket starts.
-
-Every step is a partial-then-final aggregation or a window over a bounded
-number of rows per group.
+2. twice, each target bucket is split into 65 536 finer buckets (the same
+   order key at 65 536 times the resolution, so the finer buckets nest in
+   the coarser), and a running count continued from where the bucket starts
+   finds the finer buckets holding the positions;
+3. only the values of the final buckets are ordered.
+
+A final bucket spans 1/(64 x 65536 x 65536) of a power of two, so it holds
+at most ~11 000 distinct doubles (and usually one).  Every step
+is a partial-then-final aggregation or a window over a bounded number of rows
+(buckets, sub-buckets or values of one final sub-bucket), and only the rows
+of the target buckets take part after the first step.
 """
 
 from __future__ import annotations
@@ -29,20 +35,27 @@ from pyspark.sql import functions as F
 
 # Buckets per power of two of |value|; sets the width of a coarse bucket.
 BUCKETS_PER_OCTAVE = 64
-_NULL_BUCKET = -(1 << 50)
-_NEG_BASE = -(1 << 40)
-_POS_BASE = 1 << 40
+# Equal-width sub-buckets per bucket at each refinement, and refinements.
+SUB_BUCKETS = 1 << 16
+REFINEMENTS = 2
+
 
+def order_bucket(v: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
+    """A BIGINT that never decreases as ``v`` grows, NULL lowest of all.
 
-def order_bucket(v: Column) -> Column:
-    """A BIGINT that never decreases as ``v`` grows, NULL lowest of all."""
+    ``per_octave`` buckets per power of two of |v|.  Scaling log2|v| by a
+    power of two is exact, so with ``per_octave`` = 64 x 2^16 the bucket
+    divided by 2^16 (rounded down) is the 64-per-octave bucket: the
+    resolutions nest.
+    """
     lg = F.least(F.greatest(F.log2(F.abs(v)), F.lit(-1100.0)), F.lit(1100.0))
-    step = F.floor(lg * F.lit(float(BUCKETS_PER_OCTAVE)))
+    step = F.floor(lg * F.lit(float(per_octave)))
+    base = F.lit(per_octave * 4096)
     return (
-        F.when(v.isNull(), F.lit(_NULL_BUCKET))
-        .when(v < 0, F.lit(_NEG_BASE) - step)
+        F.when(v.isNull(), -F.lit(4) * base)
+        .when(v < 0, -F.lit(2) * base - step)
         .when(v == 0, F.lit(0))
-        .otherwise(F.lit(_POS_BASE) + step)
+        .otherwise(F.lit(2) * base + step)
         .cast("bigint")
     )
 
@@ -81,12 +94,13 @@ def weighted_median(
     if nulls == "ignore":
         w = F.when(v.isNotNull(), w).otherwise(F.lit(0))
     grouped = hist.groupBy(*keys, value).agg(F.sum(w).cast("bigint").alias("_w"))
-    grouped = grouped.withColumn("_b", order_bucket(v))
+    resolutions = [BUCKETS_PER_OCTAVE * SUB_BUCKETS**depth for depth in range(REFINEMENTS + 1)]
+    grouped = grouped.withColumns({f"_b{d}": order_bucket(v, r) for d, r in enumerate(resolutions)})
 
     # 1. Coarse buckets and the buckets holding the middle positions.
-    coarse = grouped.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
+    coarse = grouped.groupBy(*keys, "_b0").agg(F.sum("_w").alias("_bw"))
     by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_group.orderBy("_b0").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     coarse = (
         coarse.withColumn("_n", F.sum("_bw").over(by_group))
         .withColumn("_upto", F.sum("_bw").over(running))
@@ -99,12 +113,28 @@ def weighted_median(
         return (F.col("_before") < F.col(position)) & (F.col(position) <= F.col("_upto"))
 
     targets = coarse.filter((F.col("_n") > 0) & (holds("_lo") | holds("_hi"))).select(
-        *keys, "_b", "_before", "_lo", "_hi"
+        *keys, "_b0", "_before", "_lo", "_hi"
     )
 
-    # 2. Order only the values of the target buckets.
-    fine = _null_safe_join(grouped, targets, keys + ["_b"])
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+    # 2. Narrow each target bucket to the finer buckets holding the positions.
+    rows = grouped
+    for depth in range(1, REFINEMENTS + 1):
+        coarser, finer = f"_b{depth - 1}", f"_b{depth}"
+        rows = _null_safe_join(rows, targets, keys + [coarser])
+        sub = rows.groupBy(*keys, coarser, finer, "_before", "_lo", "_hi").agg(F.sum("_w").alias("_bw"))
+        in_bucket = Window.partitionBy(*keys, coarser).orderBy(finer).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        sub = sub.withColumn("_upto", F.col("_before") + F.sum("_bw").over(in_bucket))
+        sub = sub.withColumn("_before", F.col("_upto") - F.col("_bw"))
+        targets = sub.filter(holds("_lo") | holds("_hi")).select(*keys, finer, "_before", "_lo", "_hi")
+        rows = rows.drop("_before", "_lo", "_hi")
+    last = f"_b{REFINEMENTS}"
+    rows = _null_safe_join(rows, targets, keys + [last])
+
+    # 3. Order only the values of the final sub-buckets.
+    fine = rows
+    in_bucket = Window.partitionBy(*keys, last).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     fine = fine.withColumn("_upto", F.col("_before") + F.sum("_w").over(in_bucket))

@@ -76,3 +76,14 @@ def test_many_distinct_values_in_one_group(spark):
     values = [rng.uniform(-1e6, 1e6) for _ in range(3001)] + [None] * 17
     got = _run(spark, [("g", v) for v in values], "lowest")
     assert abs(got["g"] - positional_median(values)) < 1e-6
+
+
+def test_values_crowded_into_one_bucket(spark):
+    # Thousands of distinct values inside one coarse bucket (and a few ties)
+    # exercise every refinement level.
+    rng = random.Random(9)
+    values = [1.0 + rng.random() * 1e-4 for _ in range(4000)] + [1.00005] * 7 + [None] * 3
+    rows = [("g", v) for v in values] + [("h", 2.0 + i * 1e-12) for i in range(50)]
+    got = _run(spark, rows, "lowest")
+    assert got["g"] == positional_median(values)
+    assert got["h"] == positional_median([2.0 + i * 1e-12 for i in range(50)])
