@@ -9,19 +9,19 @@ existence, and a median runs on a weighted value histogram.  Only
 ``join_posts_with_geo`` and ``join_posts_users_geo``, whose output *is* the
 product, materialize it.
 
-Report functions take clean DataFrames; the ``(spark, root)`` job functions
-clean the archived feeds first.
+Report functions take clean DataFrames; the ``(spark, root)`` jobs in
+``feedlane.plans.report_jobs`` clean the archived feeds first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlane.functions import age_group, age_group_or_over_50
-from feedlane.operators import first_by, keep_first_per_key, top_per_group, weighted_median
+from feedlane.operators import keep_first_per_key, top_per_group, weighted_median
 from feedlane.operators.weighted import event_keys, event_weights, weighted_join
-from feedlane.plans.cleaning import CLEAN_GEO_SQL, CLEAN_PIN_SQL, CLEAN_USER_SQL, clean_feed
+from feedlane.plans.cleaning import CLEAN_GEO_SQL, CLEAN_PIN_SQL, CLEAN_USER_SQL
 
 # Inclusive range of posting years of the yearly category report.
 FIRST_REPORT_YEAR = 2018

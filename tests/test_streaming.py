@@ -224,3 +224,16 @@ def test_jobs_over_a_stream_without_matching_records(spark, scratch):
     assert [tuple(r) for r in jobs.run_all_streams(spark, root).orderBy("stream_job").collect()] == [
         ("clean_geo_stream", 1), ("clean_pin_stream", 0), ("clean_user_stream", 0)
     ]
+
+
+def test_running_counts_take_the_newest_version(spark, scratch):
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    s.land(root, "1", [s.record(1, "pin", s.pin(1, "u1"), 1), s.record(2, "pin", s.pin(2, "u2", category="art"), 2)])
+    s.land(root, "2", [s.record(3, "pin", s.pin(3, "u3"), 3), s.record(4, "pin", s.pin(1, "u1"), 4)])
+    s.land(root, "3", [s.record(5, "pin", s.pin(5, "u5", category=None), 5)])
+    stream = metrics.category_counts_query(read_records(spark, root, max_files_per_trigger=1))
+    maintain_latest(stream, f"{out}/table", f"{out}/checkpoint")
+    versions = spark.read.parquet(f"{out}/table")
+    assert versions.select("batch_id").distinct().count() == 3
+    got = _rows(read_latest(spark, f"{out}/table", ["category"]), "category", "posts")
+    assert got == [("art", 1), ("cooking", 2), (None, 1)]
