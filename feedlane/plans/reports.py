@@ -579,7 +579,8 @@ FROM c LEFT JOIN c p ON p.category = c.category AND p.post_year = c.post_year -
 """
 
 MEAN_FOLLOWERS_BY_AGE_GROUP_SQL = _JOINS + """
-SELECT age_group, count(*) AS posts, avg(follower_count) AS mean_follower_count FROM j3 GROUP BY ALL
+SELECT age_group, count(*) AS posts, sum(follower_count) / count(follower_count) AS mean_follower_count
+FROM j3 GROUP BY ALL
 """
 
 USERS_BY_AGE_GROUP_SQL = _JOINS + """
@@ -595,6 +596,6 @@ FROM j3 GROUP BY ALL
 POSTING_DELAY_AFTER_JOIN_SQL = _JOINS + """
 SELECT year_joined, count(*) AS posts,
        count(*) FILTER (WHERE epoch("timestamp") < epoch(date_joined)) AS before_join,
-       avg((epoch("timestamp") - epoch(date_joined)) / 86400.0) AS mean_delay_days
+       sum(epoch("timestamp") - epoch(date_joined)) / count(*) / 86400.0 AS mean_delay_days
 FROM j3 WHERE date_joined IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
 """
