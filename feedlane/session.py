@@ -6,6 +6,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from feedlane import __version__
+
 # Feed times carry no zone; every job reads and reports them as UTC.
 SESSION_TIME_ZONE = "UTC"
 
@@ -58,7 +60,9 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs.
 
     Re-running a job over the same inputs finds its earlier checkpoint and
-    tables there, so streaming jobs resume instead of starting over.
+    tables there, so streaming jobs resume instead of starting over.  The
+    library version is part of the name: a new version, whose query plans
+    may differ, starts fresh rather than resuming an older plan's checkpoint.
     """
-    tag = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("\n".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{state_root(spark)}/feedlane/{job}/{tag}"
