@@ -2,8 +2,8 @@
 
 State, all in the job folder:
 
-* ``pin/inc=<n>``, ``geo/inc=<n>`` -- clean records first seen in increment n
-  (whole-record deduplicated against all earlier increments);
+* ``pin/inc=<n>``, ``geo/inc=<n>`` -- clean records with a key first seen in
+  increment n (whole-record deduplicated against all earlier increments);
 * ``counts/inc=<n>`` -- joined rows with a category per (country, category)
   after increment n, a small table;
 * ``report`` -- the top category per country, overwritten after each
@@ -48,22 +48,35 @@ def _counts(pin: DataFrame, geo: DataFrame) -> DataFrame:
     return joined.groupBy("country", "category").agg(F.sum(counted).cast("bigint").alias("category_count"))
 
 
+def _keys(df: DataFrame) -> DataFrame:
+    return df.select("ind").distinct()
+
+
 def apply_increment(spark: SparkSession, folder: str, inc: int, pin_rows: DataFrame, geo_rows: DataFrame) -> None:
-    """Fold one increment of raw post and location rows into the state."""
+    """Fold one increment of raw post and location rows into the state.
+
+    Earlier state is touched only for the event keys of the increment: the
+    history is semi-joined with the increment's keys before the
+    deduplicating anti-join and before the delta joins, so an increment
+    shuffles rows of its own keys, not the whole history.  Records without a
+    key never join and are not kept.
+    """
     old_pin = _before(spark, f"{folder}/pin", inc)
     old_geo = _before(spark, f"{folder}/geo", inc)
-    new_pin = pin_fields(pin_rows, BATCH).distinct()
-    new_geo = clean_geo(geo_rows, BATCH)
+    new_pin = pin_fields(pin_rows, BATCH).filter(F.col("ind").isNotNull()).distinct()
+    new_geo = clean_geo(geo_rows, BATCH).filter(F.col("ind").isNotNull())
     if old_pin is not None:
-        new_pin = new_pin.subtract(old_pin)
+        new_pin = new_pin.subtract(old_pin.join(_keys(new_pin), "ind", "left_semi"))
     if old_geo is not None:
-        new_geo = new_geo.subtract(old_geo)
+        new_geo = new_geo.subtract(old_geo.join(_keys(new_geo), "ind", "left_semi"))
     new_pin = store(new_pin, f"{folder}/pin/inc={inc}")
     new_geo = store(new_geo, f"{folder}/geo/inc={inc}")
-    all_geo = new_geo if old_geo is None else old_geo.unionByName(new_geo)
-    delta = _counts(new_pin, all_geo)
+    touched_geo = new_geo
+    if old_geo is not None:
+        touched_geo = old_geo.join(_keys(new_pin), "ind", "left_semi").unionByName(new_geo)
+    delta = _counts(new_pin, touched_geo)
     if old_pin is not None:
-        delta = delta.unionByName(_counts(old_pin, new_geo))
+        delta = delta.unionByName(_counts(old_pin.join(_keys(new_geo), "ind", "left_semi"), new_geo))
     done = sorted(i for i in processed_increments(spark, folder) if i < inc)
     if done:
         previous = spark.read.parquet(f"{folder}/counts/inc={done[-1]}")
