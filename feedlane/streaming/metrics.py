@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlane.plans.cleaning import STREAM, parse_time, pin_fields
 from feedlane.plans.reports import top_category_by_country
-from feedlane.session import use_utc
+from feedlane.session import job_folder, use_utc
 from feedlane.sources import read_stream_records
 from feedlane.streaming.decode import DECODED_GEO_SQL, DECODED_PIN_SQL, LENIENT_TIME_SQL, decode, records_of
 from feedlane.streaming.jobs import (
@@ -30,6 +30,8 @@ from feedlane.streaming.jobs import (
     clean_pin_query,
     clean_pin_stream,
 )
+from feedlane.streaming.sinks import readable, refuse_new_checkpoint_on_full_table
+from feedlane.streaming.source import read_records
 
 # How far behind the newest arrival a record may arrive and still count.
 ARRIVAL_LATENESS = "10 minutes"
@@ -144,31 +146,90 @@ def stream_live_top_category_by_country(spark: SparkSession, root: str) -> DataF
 LATENESS_BLOCK = 1 << 20
 
 
+def late_flags(events: DataFrame, block: int = LATENESS_BLOCK, seen_before=None) -> DataFrame:
+    """Adds ``late``: the event time ``t`` is earlier than any before it in sequence order.
+
+    A parallel prefix scan: the largest time of each block of sequence
+    numbers, a running maximum over the (few) blocks, then a running maximum
+    inside each block started from the blocks before it.  No task holds more
+    than one block.  ``seen_before`` is the largest time of all earlier
+    records outside ``events`` (a literal), or None.
+    """
+    events = events.withColumn("_block", F.floor(F.col("sequence_number") / block))
+    block_max = events.groupBy("_block").agg(F.max("t").alias("_block_max"))
+    before_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_start = block_max.select("_block", F.max("_block_max").over(before_blocks).alias("_carried"))
+    within = Window.partitionBy("_block").orderBy("sequence_number").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.col("_carried"), F.max("t").over(within))
+    if seen_before is not None:
+        seen = F.greatest(seen, F.lit(seen_before))
+    scanned = events.join(block_start, "_block").withColumn("_seen", seen)
+    late = F.col("_seen").isNotNull() & (F.col("t") < F.col("_seen"))
+    return scanned.withColumn("late", late).drop("_block", "_carried", "_seen")
+
+
+def _geo_times(records: DataFrame) -> DataFrame:
+    geo = decode(records_of(records, "geo"), "geo", keep=("sequence_number",))
+    return geo.select("sequence_number", parse_time(STREAM, F.col("timestamp")).alias("t")).filter(
+        F.col("t").isNotNull()
+    )
+
+
+def _late_counts(flagged: DataFrame) -> DataFrame:
+    return flagged.groupBy(F.year("t").cast("int").alias("event_year")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late_events")
+    )
+
+
 def stream_late_geo_events(spark: SparkSession, root: str, block: int = LATENESS_BLOCK) -> DataFrame:
     """Per event year, location events older than an event already seen.
 
     A record is late when its time is earlier than the largest time of all
-    records before it in sequence order.  The running maximum is a parallel
-    prefix scan: the largest time of each block of sequence numbers, a
-    running maximum over the (few) blocks, then a running maximum inside
-    each block started from the blocks before it.  No task holds more than
-    one block.
+    records before it in sequence order; computed over the landed records
+    with ``late_flags``.
     """
     use_utc(spark)
-    geo = decode(records_of(read_stream_records(spark, root), "geo"), "geo", keep=("sequence_number",))
-    events = geo.select(
-        "sequence_number",
-        parse_time(STREAM, F.col("timestamp")).alias("t"),
-        F.floor(F.col("sequence_number") / block).alias("block"),
-    ).filter(F.col("t").isNotNull())
-    block_max = events.groupBy("block").agg(F.max("t").alias("block_max"))
-    before_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_start = block_max.select("block", F.max("block_max").over(before_blocks).alias("carried"))
-    within = Window.partitionBy("block").orderBy("sequence_number").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = events.join(block_start, "block").withColumn("seen", F.greatest(F.col("carried"), F.max("t").over(within)))
-    late = F.col("seen").isNotNull() & (F.col("t") < F.col("seen"))
-    return scanned.groupBy(F.year("t").cast("int").alias("event_year")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_events")
+    return _late_counts(late_flags(_geo_times(read_stream_records(spark, root)), block))
+
+
+def stream_late_geo_events_live(
+    spark: SparkSession, root: str, block: int = LATENESS_BLOCK, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lateness counts kept by a streaming query, micro-batch by micro-batch.
+
+    Each micro-batch is scanned with ``late_flags`` seeded with the largest
+    event time of all earlier micro-batches, kept as one row per batch in the
+    job folder; its per-year counts are written to its own batch folder
+    (overwritten on retry).  Micro-batches must arrive in sequence order, as
+    landed stream files do.  The result sums the batches' counts.
+    """
+    use_utc(spark)
+    folder = job_folder(spark, "stream_late_geo_events_live", root)
+    times = _geo_times(read_records(spark, root, max_files_per_trigger=files_per_batch))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        seen_before = None
+        if readable(lambda: spark.read.parquet(f"{folder}/newest").schema):
+            earlier = spark.read.parquet(f"{folder}/newest").filter(F.col("batch_id") < batch_id)
+            seen_before = earlier.agg(F.max("newest")).first()[0]
+        flagged = late_flags(batch, block, seen_before)
+        _late_counts(flagged).write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
+        batch.agg(F.max("t").alias("newest")).write.mode("overwrite").parquet(f"{folder}/newest/batch_id={batch_id}")
+
+    refuse_new_checkpoint_on_full_table(spark, f"{folder}/counts", f"{folder}/checkpoint")
+    query = (
+        times.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(fold)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    schema = "event_year INT, events BIGINT, late_events BIGINT"
+    if not readable(lambda: spark.read.parquet(f"{folder}/counts").schema):
+        return spark.createDataFrame([], schema)
+    counts = spark.read.parquet(f"{folder}/counts")
+    return counts.groupBy("event_year").agg(
+        F.sum("events").cast("bigint").alias("events"), F.sum("late_events").cast("bigint").alias("late_events")
     )
 
 

@@ -237,3 +237,14 @@ def test_running_counts_take_the_newest_version(spark, scratch):
     assert versions.select("batch_id").distinct().count() == 3
     got = _rows(read_latest(spark, f"{out}/table", ["category"]), "category", "posts")
     assert got == [("art", 1), ("cooking", 2), (None, 1)]
+
+
+def test_live_lateness_carries_the_newest_time_across_batches(spark, scratch):
+    times = ["2020-01-01 00:00:00", "2019-01-01 00:00:00", "2021-01-01 00:00:00", None, "2021-01-01 00:00:00",
+             "2018-06-01 00:00:00", "2022-03-01 00:00:00", "2020-05-05 05:05:05"]
+    records = [s.record(i + 1, "geo", s.geo(i, timestamp=t), i) for i, t in enumerate(times)]
+    for n, part in enumerate((records[:2], records[2:5], records[5:])):
+        s.land(scratch, str(n), part)
+    live = _rows(metrics.stream_late_geo_events_live(spark, scratch, block=2, files_per_batch=1), "event_year", "events", "late_events")
+    whole = _rows(metrics.stream_late_geo_events(spark, scratch, block=2), "event_year", "events", "late_events")
+    assert live == whole == [(2018, 1, 1), (2019, 1, 1), (2020, 2, 1), (2021, 2, 0), (2022, 1, 0)]
