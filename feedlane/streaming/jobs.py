@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedlane.functions import full_name
 from feedlane.plans.cleaning import (
+    FOLLOWER_COUNT_SQL,
     PIN_COLUMNS,
     PIN_DEDUPE_COLUMNS,
     STREAM,
@@ -32,7 +33,6 @@ from feedlane.plans.cleaning import (
     require_complete,
 )
 from feedlane.session import job_folder, use_utc
-from feedlane.plans.cleaning import FOLLOWER_COUNT_SQL
 from feedlane.streaming.decode import (
     DECODED_GEO_SQL,
     DECODED_PIN_SQL,
@@ -56,23 +56,22 @@ from feedlane.streaming.source import read_records
 STREAM_NO_DEDUPE = dataclasses.replace(STREAM, dedupe_pin_geo=False)
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
+def landed_records(spark: SparkSession, root: str) -> DataFrame:
+    """The stream records landed under ``root``, as a stream, in a UTC session."""
     use_utc(spark)
     return read_records(spark, root)
 
 
-def _folder(spark: SparkSession, name: str, root: str) -> str:
-    return job_folder(spark, name, root)
-
-
-def _append_job(spark: SparkSession, name: str, root: str, stream: DataFrame, **kw) -> DataFrame:
-    folder = _folder(spark, name, root)
+def run_append_job(spark: SparkSession, name: str, root: str, stream: DataFrame, **kw) -> DataFrame:
+    """Append ``stream`` to the job's table until caught up; return the table."""
+    folder = job_folder(spark, name, root)
     append_to_table(stream, f"{folder}/table", f"{folder}/checkpoint", **kw)
     return read_table(spark, f"{folder}/table", stream.schema)
 
 
-def _latest_job(spark: SparkSession, name: str, root: str, stream: DataFrame, keys, mode="update") -> DataFrame:
-    folder = _folder(spark, name, root)
+def run_latest_job(spark: SparkSession, name: str, root: str, stream: DataFrame, keys, mode="update") -> DataFrame:
+    """Keep the job's versioned table of ``stream`` until caught up; return the newest row per key."""
+    folder = job_folder(spark, name, root)
     maintain_latest(stream, f"{folder}/table", f"{folder}/checkpoint", output_mode=mode)
     try:
         return read_latest(spark, f"{folder}/table", keys)
@@ -105,17 +104,17 @@ def clean_user_query(records: DataFrame) -> DataFrame:
 
 def clean_pin_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuously clean the post stream into an append-only post table."""
-    return _append_job(spark, "clean_pin_stream", root, clean_pin_query(_records(spark, root)))
+    return run_append_job(spark, "clean_pin_stream", root, clean_pin_query(landed_records(spark, root)))
 
 
 def clean_geo_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuously clean the location stream into an append-only table."""
-    return _append_job(spark, "clean_geo_stream", root, clean_geo_query(_records(spark, root)))
+    return run_append_job(spark, "clean_geo_stream", root, clean_geo_query(landed_records(spark, root)))
 
 
 def clean_user_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuously validate and clean the user stream into an append-only table."""
-    return _append_job(spark, "clean_user_stream", root, clean_user_query(_records(spark, root)))
+    return run_append_job(spark, "clean_user_stream", root, clean_user_query(landed_records(spark, root)))
 
 
 def start_cleaners(spark: SparkSession, root: str, once: bool = True, interval: str | None = None):
@@ -125,10 +124,10 @@ def start_cleaners(spark: SparkSession, root: str, once: bool = True, interval:
     for all three; otherwise they keep running and are returned.  Starting
     again with the same folders resumes each query from its checkpoint.
     """
-    records = _records(spark, root)
+    records = landed_records(spark, root)
     queries = {}
     for name, build in CLEANERS.items():
-        folder = _folder(spark, name, root)
+        folder = job_folder(spark, name, root)
         queries[name] = append_to_table(
             build(records), f"{folder}/table", f"{folder}/checkpoint", once=once, interval=interval, wait=False
         )
@@ -148,9 +147,9 @@ CLEANERS = {
 def run_all_streams(spark: SparkSession, root: str) -> DataFrame:
     """Run the three cleaners together; report the rows of each table."""
     start_cleaners(spark, root, once=True)
-    records = _records(spark, root)
+    records = landed_records(spark, root)
     counts = [
-        read_table(spark, f"{_folder(spark, name, root)}/table", build(records).schema).select(
+        read_table(spark, f"{job_folder(spark, name, root)}/table", build(records).schema).select(
             F.lit(name).alias("stream_job"), F.count(F.lit(1)).alias("table_rows")
         )
         for name, build in CLEANERS.items()
@@ -178,8 +177,8 @@ def archive_stream_to_topics(spark: SparkSession, root: str) -> DataFrame:
     One file-sink query per topic, each with its own checkpoint, so a restart
     neither loses nor repeats lines.  Returns the archive read back.
     """
-    records = _records(spark, root)
-    folder = _folder(spark, "archive_stream_to_topics", root)
+    records = landed_records(spark, root)
+    folder = job_folder(spark, "archive_stream_to_topics", root)
     lines = records.select(
         topic_of(F.col("stream_name")).alias("topic"),
         shard_number(F.col("shard_id")).alias("partition"),
@@ -218,7 +217,7 @@ def quarantine_query(records: DataFrame) -> DataFrame:
 
 def quarantine_malformed_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Divert malformed stream records to their own append-only table."""
-    return _append_job(spark, "quarantine_malformed_stream_records", root, quarantine_query(_records(spark, root)))
+    return run_append_job(spark, "quarantine_malformed_stream_records", root, quarantine_query(landed_records(spark, root)))
 
 
 USER_FIELDS = ("ind", "first_name", "last_name", "age", "date_joined")
@@ -236,7 +235,7 @@ def rejected_users_query(records: DataFrame) -> DataFrame:
 
 def rejected_user_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Every user stream record the cleaner drops, with the reason."""
-    return _append_job(spark, "rejected_user_stream_records", root, rejected_users_query(_records(spark, root)))
+    return run_append_job(spark, "rejected_user_stream_records", root, rejected_users_query(landed_records(spark, root)))
 
 
 # --------------------------------------------------------------------------
@@ -257,8 +256,8 @@ def dedupe_within_horizon_query(records: DataFrame, horizon: str = "10 minutes")
 
 def dedupe_pin_stream_within_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Post stream deduplication with state bounded by a 10-minute horizon."""
-    return _append_job(
-        spark, "dedupe_pin_stream_within_horizon", root, dedupe_within_horizon_query(_records(spark, root))
+    return run_append_job(
+        spark, "dedupe_pin_stream_within_horizon", root, dedupe_within_horizon_query(landed_records(spark, root))
     )
 
 
@@ -290,9 +289,9 @@ def upsert_latest_user_by_ind(spark: SparkSession, root: str) -> DataFrame:
     the table; reading the table keeps the highest sequence number per key,
     so the result does not depend on micro-batch boundaries or restarts.
     """
-    records = _records(spark, root)
+    records = landed_records(spark, root)
     users = accepted_users_query(records)
-    folder = _folder(spark, "upsert_latest_user_by_ind", root)
+    folder = job_folder(spark, "upsert_latest_user_by_ind", root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("ind").agg(

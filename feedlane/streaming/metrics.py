@@ -24,11 +24,11 @@ from feedlane.streaming.jobs import (
     CLEAN_PIN_STREAM_SQL,
     STREAM_NO_DEDUPE,
     STREAM_PIN_FIELDS_SQL,
-    _latest_job,
-    _records,
     clean_geo_stream,
     clean_pin_query,
     clean_pin_stream,
+    landed_records,
+    run_latest_job,
 )
 from feedlane.streaming.sinks import readable, refuse_new_checkpoint_on_full_table
 from feedlane.streaming.source import read_records
@@ -53,8 +53,8 @@ def arrivals_per_minute_query(records: DataFrame) -> DataFrame:
 
 def stream_arrivals_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Records per stream in each one-minute window of arrival time."""
-    out = _latest_job(
-        spark, "stream_arrivals_per_minute", root, arrivals_per_minute_query(_records(spark, root)),
+    out = run_latest_job(
+        spark, "stream_arrivals_per_minute", root, arrivals_per_minute_query(landed_records(spark, root)),
         ["stream_name", "window_start"],
     )
     return out.select("stream_name", "window_start", "window_end", "records")
@@ -68,8 +68,8 @@ def country_counts_sliding_query(records: DataFrame) -> DataFrame:
 
 def stream_country_counts_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Location records per country in 10-minute windows sliding by 5 minutes."""
-    out = _latest_job(
-        spark, "stream_country_counts_sliding", root, country_counts_sliding_query(_records(spark, root)),
+    out = run_latest_job(
+        spark, "stream_country_counts_sliding", root, country_counts_sliding_query(landed_records(spark, root)),
         ["window_start", "country"],
     )
     return out.select("window_start", "window_end", "country", "records")
@@ -83,8 +83,8 @@ def hourly_category_counts_query(records: DataFrame) -> DataFrame:
 
 def stream_hourly_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Post records per category in each hour of arrival."""
-    out = _latest_job(
-        spark, "stream_hourly_category_counts", root, hourly_category_counts_query(_records(spark, root)),
+    out = run_latest_job(
+        spark, "stream_hourly_category_counts", root, hourly_category_counts_query(landed_records(spark, root)),
         ["hour_start", "category"],
     )
     return out.select("hour_start", "category", "records")
@@ -97,8 +97,8 @@ def partition_key_load_query(records: DataFrame) -> DataFrame:
 
 def stream_partition_key_load(spark: SparkSession, root: str) -> DataFrame:
     """Records per producer key and shard per hour of arrival, all streams."""
-    out = _latest_job(
-        spark, "stream_partition_key_load", root, partition_key_load_query(_records(spark, root)),
+    out = run_latest_job(
+        spark, "stream_partition_key_load", root, partition_key_load_query(landed_records(spark, root)),
         ["partition_key", "shard_id", "hour_start"],
     )
     return out.select("partition_key", "shard_id", "hour_start", "records")
@@ -111,7 +111,7 @@ def category_counts_query(records: DataFrame) -> DataFrame:
 
 def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cleaned posts per category, updated each micro-batch."""
-    return _latest_job(spark, "stream_category_counts", root, category_counts_query(_records(spark, root)), ["category"])
+    return run_latest_job(spark, "stream_category_counts", root, category_counts_query(landed_records(spark, root)), ["category"])
 
 
 def max_followers_query(records: DataFrame) -> DataFrame:
@@ -125,8 +125,8 @@ def max_followers_query(records: DataFrame) -> DataFrame:
 
 def stream_max_followers_by_poster(spark: SparkSession, root: str) -> DataFrame:
     """Largest follower count and records so far per account on the post stream."""
-    return _latest_job(
-        spark, "stream_max_followers_by_poster", root, max_followers_query(_records(spark, root)), ["poster_name"]
+    return run_latest_job(
+        spark, "stream_max_followers_by_poster", root, max_followers_query(landed_records(spark, root)), ["poster_name"]
     ).select("poster_name", "max_follower_count", "records")
 
 
