@@ -104,3 +104,29 @@ def test_distinct_values_per_group_with_shared_values(spark):
     groups = spark.createDataFrame([(1, "x"), (2, "x"), (2, "y"), (3, "y"), (1, None), (5, "w")], "ind bigint, g string")
     got = sorted((r["g"] or "", r["distinct_values"]) for r in distinct_values_per_group(values, groups, "v", ["g"]).collect())
     assert got == [("", 2), ("x", 3), ("y", 2)]
+
+
+# Global aggregates merge one partial row per input partition in a single task.
+GLOBAL_AGGREGATES = {"feed_quality_summary"}
+WRITES_TABLES = {"quarantine_bad_pin_rows", "frequent_posters_approx"}
+
+
+def test_no_job_funnels_rows_through_one_task(spark):
+    import inspect
+
+    from feedlane.plans import audits, feed_reports
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    checked = 0
+    for module in (report_jobs, feed_reports, audits):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_") or name in WRITES_TABLES:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] != ["spark", "root"]:
+                continue
+            plan = _plan(fn(spark, root), "simple")
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+            if name not in GLOBAL_AGGREGATES:
+                assert "SinglePartition" not in plan, name
+            checked += 1
+    assert checked >= 45
