@@ -248,3 +248,24 @@ def test_live_lateness_carries_the_newest_time_across_batches(spark, scratch):
     live = _rows(metrics.stream_late_geo_events_live(spark, scratch, block=2, files_per_batch=1), "event_year", "events", "late_events")
     whole = _rows(metrics.stream_late_geo_events(spark, scratch, block=2), "event_year", "events", "late_events")
     assert live == whole == [(2018, 1, 1), (2019, 1, 1), (2020, 2, 1), (2021, 2, 0), (2022, 1, 0)]
+
+
+def test_stream_queries_never_pair_all_rows(spark, scratch):
+    import contextlib
+    import io
+
+    s.land(scratch, "1", [s.record(1, "pin", s.pin(1), 1)])
+    records = read_records(spark, scratch)
+    builders = [
+        jobs.clean_pin_query, jobs.clean_geo_query, jobs.clean_user_query, jobs.quarantine_query,
+        jobs.rejected_users_query, jobs.dedupe_within_horizon_query, jobs.accepted_users_query,
+        metrics.arrivals_per_minute_query, metrics.country_counts_sliding_query, metrics.hourly_category_counts_query,
+        metrics.partition_key_load_query, metrics.category_counts_query, metrics.max_followers_query,
+    ]
+    for build in builders:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            build(records).explain()
+        plan = out.getvalue()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"):
+            assert bad not in plan, (build.__name__, bad)
