@@ -135,17 +135,50 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(table)
 
 
+def _newest_rows(versions: DataFrame, keys: Sequence[str], order) -> DataFrame:
+    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def read_latest(
-    spark: SparkSession, table: str, keys: Sequence[str], version: Column | str = "batch_id"
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    version: Column | str = "batch_id",
+    snapshot: str | None = None,
 ) -> DataFrame:
     """The newest row of each key in a table kept by ``maintain_latest``.
 
     ``version`` orders the versions of a key (the micro-batch by default).
+    With a ``snapshot`` written by ``compact_latest``, only the batch folders
+    after the snapshot are read (the filter prunes the older folders) and
+    merged with it.
     """
     if not readable(lambda: spark.read.parquet(table).schema):
         raise FileNotFoundError(f"no versions written to {table} yet")
     versions = spark.read.parquet(table)
-    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     order = F.col(version) if isinstance(version, str) else version
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    if snapshot is not None and readable(lambda: spark.read.parquet(snapshot).schema):
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        versions = versions.filter(F.col("batch_id") > F.lit(upto)).unionByName(base)
+    return _newest_rows(versions, keys, order)
+
+
+def compact_latest(
+    spark: SparkSession, table: str, keys: Sequence[str], snapshot: str, version: Column | str = "batch_id"
+) -> str:
+    """Write the newest row per key, up to the last batch, as a snapshot table.
+
+    Later reads with ``snapshot`` skip every batch folder the snapshot
+    covers, so read cost stops growing with the number of micro-batches.
+    The batch folders themselves are left in place.  Returns the snapshot
+    path.
+    """
+    versions = spark.read.parquet(table)
+    upto = versions.agg(F.max("batch_id")).first()[0]
+    order = F.col(version) if isinstance(version, str) else version
+    newest = _newest_rows(versions.filter(F.col("batch_id") <= F.lit(upto)), keys, order)
+    newest.withColumn("batch_id", F.lit(upto)).write.mode("overwrite").parquet(snapshot)
+    return snapshot

@@ -269,3 +269,18 @@ def test_stream_queries_never_pair_all_rows(spark, scratch):
         plan = out.getvalue()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"):
             assert bad not in plan, (build.__name__, bad)
+
+
+def test_compacted_snapshot_reads_like_all_versions(spark, scratch):
+    from feedlane.streaming.sinks import compact_latest
+
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    s.land(root, "1", [s.record(1, "pin", s.pin(1, "u1"), 1), s.record(2, "pin", s.pin(2, "u2", category="art"), 2)])
+    s.land(root, "2", [s.record(3, "pin", s.pin(3, "u3"), 3)])
+    maintain_latest(metrics.category_counts_query(read_records(spark, root, max_files_per_trigger=1)), f"{out}/table", f"{out}/checkpoint")
+    compact_latest(spark, f"{out}/table", ["category"], f"{out}/snapshot")
+    s.land(root, "3", [s.record(4, "pin", s.pin(4, "u4", category="art"), 4)])
+    maintain_latest(metrics.category_counts_query(read_records(spark, root, max_files_per_trigger=1)), f"{out}/table", f"{out}/checkpoint")
+    full = _rows(read_latest(spark, f"{out}/table", ["category"]), "category", "posts")
+    compacted = _rows(read_latest(spark, f"{out}/table", ["category"], snapshot=f"{out}/snapshot"), "category", "posts")
+    assert full == compacted == [("art", 2), ("cooking", 2)]
