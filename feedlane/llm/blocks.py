@@ -50,20 +50,34 @@ class Block:
 
 
 def store_blocks(docs: DataFrame, name: str) -> DataFrame:
-    """Store ``doc_id`` and ``text`` of all documents in blocks; NULL texts are empty."""
+    """Store ``doc_id`` and ``text`` of all documents in blocks; NULL texts are empty.
+
+    A struct column ``rest`` of the documents is kept along, as an array.
+    """
+    kept = [c for c in docs.columns if c == "rest"]
+    schema = BLOCKS + "".join(f", rest array<{docs.schema['rest'].dataType.simpleString()}>" for _ in kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for part in slices(batches, "text", BLOCK_BYTES):
             data, offsets = text_bytes(part.column("text"))
-            row = {"block": number, "ids": part.column("doc_id").to_pylist(), "lengths": np.diff(offsets).tolist(), "size": len(data), "text": pa.compress(data.tobytes(), "zstd", asbytes=True)}
+            whole = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([number]),
+                    whole(part.column("doc_id")),
+                    whole(pa.array(np.diff(offsets), pa.int32())),
+                    pa.array([len(data)]),
+                    pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary()),
+                    *(whole(part.column(c)) for c in kept),
+                ],
+                ["block", "ids", "lengths", "size", "text", *kept],
+            )
             number += 1
-            yield pa.RecordBatch.from_pylist([row], SCHEMA)
 
-    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, BLOCKS), name)
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *kept).mapInArrow(run, schema), name)
 
 
-SCHEMA = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("size", pa.int64()), ("text", pa.binary())])
 _KEYS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary())])
 _FOUND = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("shared", pa.binary())])
 

@@ -215,18 +215,26 @@ def _row(**values) -> pa.RecordBatch:
 
 _PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("hashes", "owners", "ids", "starts", "counts", "text"))])
 _REPEATS = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("owners", "starts", "counts"))])
-KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: each text's bytes without those that an earlier document has.
 
+    With ``as_text``, ``kept`` is text, without characters that were cut in
+    two.  Other columns of ``docs`` come along in a struct ``rest``.
+
     Texts are UTF-8 bytes; strings are judged on the input, whatever is
     removed, and never cross documents.  ``n_spans`` counts the maximal runs
     removed.  NULL and empty texts keep nothing and lose nothing.  Rows of one
     id are one document, so neither is earlier; rows with a NULL id come last.
     """
-    blocks = store_blocks(docs, "searched")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    blocks = store_blocks(docs.select("doc_id", "text", F.struct(*others).alias("rest")) if others else docs, "searched")
+    has_rest = bool(others)
+    kept_type = pa.string() if as_text else pa.binary()
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {kept_type}"
+    if others:
+        schema += f", rest {blocks.schema['rest'].dataType.elementType.simpleString()}"
     repeats = find_repeats(blocks).groupBy("block").agg(F.collect_list(F.struct("owners", "starts", "counts")).alias("repeats"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,14 +252,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     gone = removed[a:b]
                     n_gone = int(gone.sum())
                     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()) if n_gone else 0
-                    kept = block.data[a:b][~gone] if n_gone else block.data[a:b]
-                    out.append((doc_id, int(b - a), n_gone, spans, kept.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [*[pa.int64()] * 4, pa.binary()], strict=True)], [f.split()[0] for f in KEPT.split(", ")])
+                    kept = (block.data[a:b][~gone] if n_gone else block.data[a:b]).tobytes()
+                    out.append((doc_id, int(b - a), n_gone, spans, kept.decode("utf-8", "ignore") if as_text else kept))
+                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [*[pa.int64()] * 4, kept_type], strict=True)]
+                if has_rest:
+                    columns.append(more["rest"].values)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"][: len(columns)])
 
-    return blocks.join(repeats, "block", "left").mapInArrow(run, KEPT)
+    return blocks.join(repeats, "block", "left").mapInArrow(run, schema)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What all ``documents`` lose to earlier ones, with the SHA-256 of the bytes that stay."""
-    kept = remove_repeats(read_documents(spark, root))
+    kept = remove_repeats(read_documents(spark, root).select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
