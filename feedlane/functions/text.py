@@ -19,7 +19,7 @@ PLACEHOLDERS: dict[str, tuple[str, ...]] = {
 
 # An abbreviated count: sign, ASCII digits, optional fraction, one optional
 # k/m/b suffix in any case.  Surrounding spaces are trimmed first.
-_COUNT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?[kKmMbB]?$"
+_COUNT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?[kKmMbB]?\z"
 _COUNT_MANTISSA = r"^([+-]?[0-9]+(\.[0-9]+)?)"
 
 

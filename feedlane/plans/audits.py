@@ -110,9 +110,9 @@ def _column_quality(topic: str, name: str) -> Column:
     unparseable = c.isNotNull() & ~placeholder & parse(c).isNull() if parse else F.lit(False)
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.sum(c.isNull().cast("int")).cast("bigint").alias("nulls"),
-        F.sum(placeholder.cast("int")).cast("bigint").alias("placeholders"),
-        F.sum(unparseable.cast("int")).cast("bigint").alias("unparseable"),
+        F.coalesce(F.sum(c.isNull().cast("int")), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.sum(placeholder.cast("int")), F.lit(0)).cast("bigint").alias("placeholders"),
+        F.coalesce(F.sum(unparseable.cast("int")), F.lit(0)).cast("bigint").alias("unparseable"),
     )
 
 

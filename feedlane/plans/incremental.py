@@ -7,11 +7,13 @@ State, all in the job folder:
 * ``counts/inc=<n>`` -- joined rows with a category per (country, category)
   after increment n, a small table;
 * ``report`` -- the top category per country, overwritten after each
-  increment.
+  increment;
+* ``done/inc=<n>`` -- the archive files and partitions of increment n.
 
-An increment is processed once: it counts as done when its ``counts`` folder
-exists, which is written last.  A retried increment rewrites its own folders
-and compares only with increments before it, so a crash midway repeats
+An increment is the rows of one archive partition in files not yet processed.
+It is processed once: it counts as done when its ``done`` folder exists, which
+is written last, after the report.  A retried increment rewrites its own
+folders and compares only with increments before it, so a crash midway repeats
 nothing.  The join grows by new x all plus old x new, never old x old:
 with P, G the earlier records and dP, dG the new ones,
 (P + dP)(G + dG) - PG = dP (G + dG) + P dG.
@@ -88,33 +90,44 @@ def apply_increment(spark: SparkSession, folder: str, inc: int, pin_rows: DataFr
 
 
 def processed_increments(spark: SparkSession, folder: str) -> set[int]:
-    """Increments whose counts are written (the list of increment ids)."""
-    path = f"{folder}/counts"
+    """Numbers of the increments that are done."""
+    path = f"{folder}/done"
     if not _exists(spark, path):
         return set()
     return {r[0] for r in spark.read.parquet(path).select("inc").distinct().collect()}
 
 
+# What tells a landed file: a file written anew under its old name is a new one.
+FILE = ["file", "modified", "partition"]
+
+
+def _with_file(feed: DataFrame) -> DataFrame:
+    return feed.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+
+
 REPORT_SCHEMA = "country STRING, category STRING, category_count BIGINT"
 
 
 def incremental_category_report(spark: SparkSession, root: str) -> DataFrame:
-    """Process every archive partition not yet processed, in partition order.
+    """Process the archive files not yet processed, partition by partition in increasing order.
 
-    Only the list of increment ids reaches the driver; each increment is
+    Only partition and increment numbers reach the driver; each increment is
     processed by Spark jobs over its own rows and the stored state.
     """
     use_utc(spark)
     folder = job_folder(spark, "incremental_category_report", root)
-    pin = read_feed(spark, root, "pin")
-    geo = read_feed(spark, root, "geo")
-    landed = pin.select("partition").union(geo.select("partition")).distinct().collect()
+    pin, geo = _with_file(read_feed(spark, root, "pin")), _with_file(read_feed(spark, root, "geo"))
+    landed = pin.select(*FILE).union(geo.select(*FILE)).distinct()
     done = processed_increments(spark, folder)
-    for inc in sorted(r[0] for r in landed):
-        if inc not in done:
-            apply_increment(
-                spark, folder, inc, pin.filter(F.col("partition") == inc), geo.filter(F.col("partition") == inc)
-            )
+    if done:
+        landed = landed.subtract(spark.read.parquet(f"{folder}/done").select(*FILE))
+    partitions = sorted(r[0] for r in landed.select("partition").distinct().collect())
+    for inc, partition in enumerate(partitions, max(done, default=-1) + 1):
+        # Stored first, so that what is processed and what is marked as done are the same.
+        files = store(landed.filter(F.col("partition") == partition), f"{folder}/taken/inc={inc}")
+        rows = [feed.join(files.select(*FILE), FILE, "left_semi").drop("file", "modified") for feed in (pin, geo)]
+        apply_increment(spark, folder, inc, *rows)
+        store(files, f"{folder}/done/inc={inc}")
     report = f"{folder}/report"
     if not _exists(spark, report):
         return spark.createDataFrame([], REPORT_SCHEMA)

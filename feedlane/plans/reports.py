@@ -397,7 +397,7 @@ def posting_delay_after_join(pin: DataFrame, user: DataFrame, geo: DataFrame) ->
     return rows.groupBy(_year(F.col("date_joined")).alias("year_joined")).agg(
         F.sum(weight * F.col("g_rows")).cast("bigint").alias("posts"),
         F.sum(weight * F.col("g_before")).cast("bigint").alias("before_join"),
-        (F.sum(delay_seconds) / F.sum(weight * F.col("g_rows")) / 86400.0).alias("mean_delay_days"),
+        (F.sum(delay_seconds.cast("decimal(38,0)")).cast("double") / F.sum(weight * F.col("g_rows")) / 86400.0).alias("mean_delay_days"),
     )
 
 

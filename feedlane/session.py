@@ -18,19 +18,25 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
 
 
-def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession.Builder:
+def builder(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for.
 
+    The master and the number of shuffle partitions are left to the cluster
+    unless given.
+
     Adaptive execution re-plans joins and coalesces or splits shuffle
     partitions at run time (skewed join keys are split), which matters
     because one account or event key can hold a large share of all rows.
     Stream state lives in RocksDB, so exact deduplication state (every
     distinct record seen) is kept on local disk rather than executor memory.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -46,12 +52,14 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSessi
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    This is the cluster's ``spark.checkpoint.dir``.  Jobs never fall back to a
-    machine-local temporary folder: when the setting is missing they use the
-    session's warehouse folder, where Spark keeps managed tables anyway.
+    This is the cluster's ``spark.checkpoint.dir``.  A local session without
+    the setting uses its warehouse folder; a cluster must name a folder, since
+    one beside the driver is not seen by the executors.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

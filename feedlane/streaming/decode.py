@@ -21,8 +21,15 @@ def payload_text(data: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object and nothing else.
+
+    Spark's parser stops after the first value.  So the text must also be the
+    only element of an array and the only member of an object: text after the
+    object fails one of the two, whatever bracket it begins with.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & member, F.lit(False))
 
 
 def decode(df: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -35,12 +42,15 @@ def decode(df: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
     text = payload_text(F.col("data"))
     parsed = df.select(
         *keep,
-        F.from_json(text, schema).alias("_p"),
+        F.from_json(text, schema, {"allowNonNumericNumbers": "false"}).alias("_p"),
         (~is_json_object(text)).alias("malformed"),
     )
-    fields = [
-        F.when(~F.col("malformed"), F.col(f"_p.{f.name}")).alias(f.name) for f in schema.fields
-    ]
+    fields = []
+    for f in schema.fields:
+        value = F.col(f"_p.{f.name}")
+        # A number beyond the range of its type is read as infinite.
+        fits = F.abs(value) < F.lit(float("inf")) if f.dataType.typeName() in ("float", "double") else F.lit(True)
+        fields.append(F.when(~F.col("malformed") & fits, value).alias(f.name))
     return parsed.select(*keep, *fields, "malformed")
 
 

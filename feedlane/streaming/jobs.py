@@ -45,7 +45,7 @@ from feedlane.streaming.decode import (
 )
 from feedlane.streaming.sinks import (
     append_to_table,
-    dedupe_stream,
+    append_within_horizon,
     maintain_latest,
     read_latest,
     read_table,
@@ -117,14 +117,22 @@ def clean_user_stream(spark: SparkSession, root: str) -> DataFrame:
     return run_append_job(spark, "clean_user_stream", root, clean_user_query(landed_records(spark, root)))
 
 
-def start_cleaners(spark: SparkSession, root: str, once: bool = True, interval: str | None = None):
+def start_cleaners(
+    spark: SparkSession, root: str, once: bool = True, interval: str | None = None, records: DataFrame | None = None
+):
     """Start the three stream cleaners together, each with its own table and checkpoint.
 
+    They read the records landed under ``root``, or ``records``, a stream of
+    the same columns from any source, such as ``read_connector``; ``root`` then
+    only names the jobs' folders.
+
     With ``once`` the queries process the available records and this waits
     for all three; otherwise they keep running and are returned.  Starting
     again with the same folders resumes each query from its checkpoint.
     """
-    records = landed_records(spark, root)
+    if records is None:
+        records = landed_records(spark, root)
+    use_utc(spark)
     queries = {}
     for name, build in CLEANERS.items():
         folder = job_folder(spark, name, root)
@@ -242,23 +250,17 @@ def rejected_user_stream_records(spark: SparkSession, root: str) -> DataFrame:
 # Bounded-state deduplication and upserts
 
 
-def dedupe_within_horizon_query(records: DataFrame, horizon: str = "10 minutes") -> DataFrame:
-    """Clean posts deduplicated only within ``horizon`` of arrival time.
-
-    The watermark on arrival time expires deduplication state, so state is
-    bounded by the records of one horizon; a copy arriving more than a
-    horizon after the first may be emitted again.
-    """
-    posts = pin_fields(decode(records_of(records, "pin"), "pin", keep=("arrival_time",)), STREAM, keep=("arrival_time",))
-    deduped = dedupe_stream(posts, PIN_DEDUPE_COLUMNS, horizon=horizon)
-    return deduped.select(*PIN_COLUMNS, "arrival_time")
+def arriving_posts_query(records: DataFrame) -> DataFrame:
+    """Clean posts with their arrival times, repeats included."""
+    return pin_fields(decode(records_of(records, "pin"), "pin", keep=("arrival_time",)), STREAM, keep=("arrival_time",))
 
 
 def dedupe_pin_stream_within_horizon(spark: SparkSession, root: str) -> DataFrame:
-    """Post stream deduplication with state bounded by a 10-minute horizon."""
-    return run_append_job(
-        spark, "dedupe_pin_stream_within_horizon", root, dedupe_within_horizon_query(landed_records(spark, root))
-    )
+    """Posts without repeats that arrived within 10 minutes of each other."""
+    folder = job_folder(spark, "dedupe_pin_stream_within_horizon", root)
+    posts = arriving_posts_query(landed_records(spark, root))
+    append_within_horizon(posts, PIN_DEDUPE_COLUMNS, f"{folder}/table", f"{folder}/checkpoint")
+    return read_table(spark, f"{folder}/table", posts.schema).select(*PIN_COLUMNS, "arrival_time")
 
 
 def accepted_users_query(records: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Live metrics of the ingest streams.
 
-Windowed counts run as streaming aggregations in update mode with a
-watermark on arrival time: a window's state is dropped once the watermark
-passes its end, so state stays bounded by the windows still open, and each
-micro-batch writes only the windows it changed (``maintain_latest``).
+Windowed counts add up over micro-batches: each writes its own counts and
+readers sum them (``maintain_counts``), so records count however late they
+arrive.
 
 Metrics that need the whole stream in one order (lateness, sessions, byte
 repeats) are computed over the landed stream records as batch jobs.
@@ -28,80 +27,58 @@ from feedlane.streaming.jobs import (
     clean_pin_query,
     clean_pin_stream,
     landed_records,
+    run_append_job,
     run_latest_job,
 )
-from feedlane.streaming.sinks import readable, refuse_new_checkpoint_on_full_table
+from feedlane.streaming.sinks import maintain_counts, read_counts
 from feedlane.streaming.source import read_records
 
-# How far behind the newest arrival a record may arrive and still count.
-ARRIVAL_LATENESS = "10 minutes"
 
-
-def _windowed(df: DataFrame, keys: list[str], length: str, slide: str | None = None) -> DataFrame:
-    window = F.window("arrival_time", length, slide) if slide else F.window("arrival_time", length)
-    return (
-        df.withWatermark("arrival_time", ARRIVAL_LATENESS)
-        .groupBy(window.alias("w"), *keys)
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+def run_count_job(spark: SparkSession, name: str, root: str, stream: DataFrame) -> DataFrame:
+    """Count the equal rows of ``stream`` until caught up; return them with their total ``records``."""
+    folder = job_folder(spark, name, root)
+    maintain_counts(stream, f"{folder}/table", f"{folder}/checkpoint")
+    return read_counts(spark, f"{folder}/table", stream.schema)
 
 
 def arrivals_per_minute_query(records: DataFrame) -> DataFrame:
-    counts = _windowed(records, ["stream_name"], "1 minute")
-    return counts.select("stream_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
+    windowed = records.select("stream_name", F.window("arrival_time", "1 minute").alias("w"))
+    return windowed.select("stream_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
 def stream_arrivals_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Records per stream in each one-minute window of arrival time."""
-    out = run_latest_job(
-        spark, "stream_arrivals_per_minute", root, arrivals_per_minute_query(landed_records(spark, root)),
-        ["stream_name", "window_start"],
-    )
-    return out.select("stream_name", "window_start", "window_end", "records")
+    return run_count_job(spark, "stream_arrivals_per_minute", root, arrivals_per_minute_query(landed_records(spark, root)))
 
 
 def country_counts_sliding_query(records: DataFrame) -> DataFrame:
     geo = decode(records_of(records, "geo"), "geo", keep=("arrival_time",))
-    counts = _windowed(geo, ["country"], "10 minutes", "5 minutes")
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country", "records")
+    windowed = geo.select(F.window("arrival_time", "10 minutes", "5 minutes").alias("w"), "country")
+    return windowed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country")
 
 
 def stream_country_counts_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Location records per country in 10-minute windows sliding by 5 minutes."""
-    out = run_latest_job(
-        spark, "stream_country_counts_sliding", root, country_counts_sliding_query(landed_records(spark, root)),
-        ["window_start", "country"],
-    )
-    return out.select("window_start", "window_end", "country", "records")
+    return run_count_job(spark, "stream_country_counts_sliding", root, country_counts_sliding_query(landed_records(spark, root)))
 
 
 def hourly_category_counts_query(records: DataFrame) -> DataFrame:
     posts = pin_fields(decode(records_of(records, "pin"), "pin", keep=("arrival_time",)), STREAM_NO_DEDUPE, keep=("arrival_time",))
-    counts = _windowed(posts, ["category"], "1 hour")
-    return counts.select(F.col("w.start").alias("hour_start"), "category", "records")
+    return posts.select(F.window("arrival_time", "1 hour")["start"].alias("hour_start"), "category")
 
 
 def stream_hourly_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Post records per category in each hour of arrival."""
-    out = run_latest_job(
-        spark, "stream_hourly_category_counts", root, hourly_category_counts_query(landed_records(spark, root)),
-        ["hour_start", "category"],
-    )
-    return out.select("hour_start", "category", "records")
+    return run_count_job(spark, "stream_hourly_category_counts", root, hourly_category_counts_query(landed_records(spark, root)))
 
 
 def partition_key_load_query(records: DataFrame) -> DataFrame:
-    counts = _windowed(records, ["partition_key", "shard_id"], "1 hour")
-    return counts.select("partition_key", "shard_id", F.col("w.start").alias("hour_start"), "records")
+    return records.select("partition_key", "shard_id", F.window("arrival_time", "1 hour")["start"].alias("hour_start"))
 
 
 def stream_partition_key_load(spark: SparkSession, root: str) -> DataFrame:
     """Records per producer key and shard per hour of arrival, all streams."""
-    out = run_latest_job(
-        spark, "stream_partition_key_load", root, partition_key_load_query(landed_records(spark, root)),
-        ["partition_key", "shard_id", "hour_start"],
-    )
-    return out.select("partition_key", "shard_id", "hour_start", "records")
+    return run_count_job(spark, "stream_partition_key_load", root, partition_key_load_query(landed_records(spark, root)))
 
 
 def category_counts_query(records: DataFrame) -> DataFrame:
@@ -146,14 +123,13 @@ def stream_live_top_category_by_country(spark: SparkSession, root: str) -> DataF
 LATENESS_BLOCK = 1 << 20
 
 
-def late_flags(events: DataFrame, block: int = LATENESS_BLOCK, seen_before=None) -> DataFrame:
+def late_flags(events: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
     """Adds ``late``: the event time ``t`` is earlier than any before it in sequence order.
 
     A parallel prefix scan: the largest time of each block of sequence
     numbers, a running maximum over the (few) blocks, then a running maximum
     inside each block started from the blocks before it.  No task holds more
-    than one block.  ``seen_before`` is the largest time of all earlier
-    records outside ``events`` (a literal), or None.
+    than one block.
     """
     events = events.withColumn("_block", F.floor(F.col("sequence_number") / block))
     block_max = events.groupBy("_block").agg(F.max("t").alias("_block_max"))
@@ -161,8 +137,6 @@ def late_flags(events: DataFrame, block: int = LATENESS_BLOCK, seen_before=None)
     block_start = block_max.select("_block", F.max("_block_max").over(before_blocks).alias("_carried"))
     within = Window.partitionBy("_block").orderBy("sequence_number").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("_carried"), F.max("t").over(within))
-    if seen_before is not None:
-        seen = F.greatest(seen, F.lit(seen_before))
     scanned = events.join(block_start, "_block").withColumn("_seen", seen)
     late = F.col("_seen").isNotNull() & (F.col("t") < F.col("_seen"))
     return scanned.withColumn("late", late).drop("_block", "_carried", "_seen")
@@ -195,42 +169,15 @@ def stream_late_geo_events(spark: SparkSession, root: str, block: int = LATENESS
 def stream_late_geo_events_live(
     spark: SparkSession, root: str, block: int = LATENESS_BLOCK, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lateness counts kept by a streaming query, micro-batch by micro-batch.
+    """The lateness counts over a table that a streaming query keeps current.
 
-    Each micro-batch is scanned with ``late_flags`` seeded with the largest
-    event time of all earlier micro-batches, kept as one row per batch in the
-    job folder; its per-year counts are written to its own batch folder
-    (overwritten on retry).  Micro-batches must arrive in sequence order, as
-    landed stream files do.  The result sums the batches' counts.
+    The query appends each location event's sequence number and time; which
+    events are late is decided over the whole table on reading, so it doesn't
+    matter in which order files or micro-batches arrive.
     """
     use_utc(spark)
-    folder = job_folder(spark, "stream_late_geo_events_live", root)
     times = _geo_times(read_records(spark, root, max_files_per_trigger=files_per_batch))
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        seen_before = None
-        if readable(lambda: spark.read.parquet(f"{folder}/newest").schema):
-            earlier = spark.read.parquet(f"{folder}/newest").filter(F.col("batch_id") < batch_id)
-            seen_before = earlier.agg(F.max("newest")).first()[0]
-        flagged = late_flags(batch, block, seen_before)
-        _late_counts(flagged).write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
-        batch.agg(F.max("t").alias("newest")).write.mode("overwrite").parquet(f"{folder}/newest/batch_id={batch_id}")
-
-    refuse_new_checkpoint_on_full_table(spark, f"{folder}/counts", f"{folder}/checkpoint")
-    query = (
-        times.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(fold)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = "event_year INT, events BIGINT, late_events BIGINT"
-    if not readable(lambda: spark.read.parquet(f"{folder}/counts").schema):
-        return spark.createDataFrame([], schema)
-    counts = spark.read.parquet(f"{folder}/counts")
-    return counts.groupBy("event_year").agg(
-        F.sum("events").cast("bigint").alias("events"), F.sum("late_events").cast("bigint").alias("late_events")
-    )
+    return _late_counts(late_flags(run_append_job(spark, "stream_late_geo_events_live", root, times), block))
 
 
 def sessions(

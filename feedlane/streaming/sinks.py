@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -112,20 +112,77 @@ def maintain_latest(
     return query
 
 
-def dedupe_stream(
-    stream: DataFrame, keys: Sequence[str] | None = None, horizon: str | None = None, time: str = "arrival_time"
-) -> DataFrame:
-    """Emit each distinct row (or key) of a stream once.
+def dedupe_stream(stream: DataFrame, keys: Sequence[str] | None = None, time: str = "arrival_time") -> DataFrame:
+    """Emit each distinct row (or key) of a stream once, across micro-batches and restarts.
+
+    See ``append_within_horizon`` for deduplication with bounded state.
+    """
+    return stream.dropDuplicates(list(keys) if keys else [c for c in stream.columns if c != time])
+
+
+def _each_batch(stream: DataFrame, table: str, checkpoint: str, write, once: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Run ``write(batch, batch_id)`` for every micro-batch of a table of batch folders."""
+    refuse_new_checkpoint_on_full_table(stream.sparkSession, table, checkpoint)
+    query = _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), once, interval).start()
+    if once:
+        query.awaitTermination()
+    return query
+
 
-    Without a horizon the state keeps every key seen, across micro-batches
-    and restarts.  With a horizon, state expires once the watermark on
-    ``time`` passes it; use arrival time, since on event time an old event
-    arriving after a newer one would be dropped as late.
+def maintain_counts(stream: DataFrame, table: str, checkpoint: str, once: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Count the stream's equal rows.
+
+    Each micro-batch adds its own counts, in a folder that a retry overwrites;
+    ``read_counts`` sums them.  No record is ever too late to be counted, and
+    nothing is kept between micro-batches.
     """
-    keys = list(keys) if keys else [c for c in stream.columns if c != time]
-    if horizon is None:
-        return stream.dropDuplicates(keys)
-    return stream.withWatermark(time, horizon).dropDuplicatesWithinWatermark(keys)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("records"))
+        counts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return _each_batch(stream, table, checkpoint, write_batch, once, interval)
+
+
+def read_counts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Total ``records`` of each distinct row, from a table kept by ``maintain_counts``."""
+    counts = read_table(spark, table, StructType([*schema.fields, StructField("records", LongType())]))
+    return counts.groupBy(*schema.names).agg(F.sum("records").alias("records"))
+
+
+def append_within_horizon(
+    stream: DataFrame,
+    keys: Sequence[str],
+    table: str,
+    checkpoint: str,
+    minutes: int = 10,
+    time: str = "arrival_time",
+    once: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append rows unless an equal one (in ``keys``) with a ``time`` at most ``minutes`` away was appended.
+
+    The appended rows are the state: a micro-batch compares its rows with
+    those of earlier ones from the hours around them, and no others are read.
+    A row never seen before is appended however late it comes.
+    """
+    digest = F.sha2(F.to_json(F.struct(*keys)), 256)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        values = [c for c in batch.columns if c != time]
+        new = batch.groupBy(digest.alias("_digest")).agg(F.min_by(F.struct(*values, time), time).alias("_row"))
+        new = new.select("_digest", "_row.*").withColumn("_hour", F.date_trunc("hour", time).cast("long"))
+        low, high = new.agg(F.min("_hour"), F.max("_hour")).first()
+        if low is not None and table_has_rows(spark, table):
+            around = -(-minutes // 60) * 3600
+            earlier = spark.read.parquet(table).filter(F.col("_hour").between(low - around, high + around) & (F.col("batch_id") < batch_id))
+            earlier = earlier.select("_digest", F.col(time).alias("_seen"))
+            apart = F.abs(F.unix_micros(time) - F.unix_micros("_seen"))
+            new = new.join(earlier, (new["_digest"] == earlier["_digest"]) & (apart <= minutes * 60_000_000), "left_anti")
+        new.write.mode("overwrite").partitionBy("_hour").parquet(f"{table}/batch_id={batch_id}")
+
+    return _each_batch(stream, table, checkpoint, write_batch, once, interval)
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

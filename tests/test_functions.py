@@ -24,7 +24,7 @@ def test_follower_count_parses_abbreviations(spark):
 
 def test_follower_count_rejects_junk(spark):
     # Junk texts as they appear in the post feed, plus non-ASCII digits.
-    values = ["User Info Error", "", "1,200", "5 k", "12d", "k", "1kk", "N/A", "-", "१२३", "1.", ".5", None]
+    values = ["User Info Error", "", "1,200", "5 k", "12d", "k", "1kk", "N/A", "-", "१२३", "1.", ".5", "12k\n", None]
     assert _one(spark, fx.follower_count_number, values) == [None] * len(values)
 
 

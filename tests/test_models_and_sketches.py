@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedlane.operators.sketches import heavy_hitters
@@ -38,7 +39,34 @@ def test_incremental_report_ignores_repeats_and_matches_full_run(spark, scratch)
     inc = incremental.incremental_category_report(spark, scratch).collect()
     full = report_jobs.top_category_by_country(spark, source).collect()
     assert as_bag(inc) == as_bag(full)
-    assert incremental.processed_increments(spark, job_folder(spark, "incremental_category_report", scratch)) == {0, 1, 2, 3, 9}
+    assert incremental.processed_increments(spark, job_folder(spark, "incremental_category_report", scratch)) == {0, 1, 2, 3, 4}
+
+
+def test_incremental_report_takes_new_files_and_recovers(spark, scratch, monkeypatch):
+    source = data_dir("odd")
+
+    def land(part):
+        for name in ("pin_feed", "geo_feed"):
+            table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+            os.makedirs(os.path.join(scratch, f"{name}.parquet"), exist_ok=True)
+            pq.write_table(table.filter(pa.array([i % 2 == part for i in range(table.num_rows)])), os.path.join(scratch, f"{name}.parquet", f"{part}.parquet"))
+
+    land(0)
+    incremental.incremental_category_report(spark, scratch).collect()
+    land(1)  # new files in the partitions already processed
+    kept = incremental.store
+
+    def fail_at_report(df, path):
+        if path.endswith("/report"):
+            raise OSError("stopped before the report")
+        return kept(df, path)
+
+    monkeypatch.setattr(incremental, "store", fail_at_report)
+    with pytest.raises(OSError):
+        incremental.incremental_category_report(spark, scratch)
+    monkeypatch.undo()
+    got = incremental.incremental_category_report(spark, scratch).collect()
+    assert as_bag(got) == as_bag(report_jobs.top_category_by_country(spark, source).collect())
 
 
 def test_heavy_hitters_bounds(spark):

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from feedlane.streaming import jobs, metrics
 from feedlane.streaming.decode import decode
-from feedlane.streaming.sinks import append_to_table, maintain_latest, read_latest
+from feedlane.plans.cleaning import PIN_DEDUPE_COLUMNS
+from feedlane.streaming.sinks import (
+    append_to_table,
+    append_within_horizon,
+    maintain_counts,
+    maintain_latest,
+    read_counts,
+    read_latest,
+)
 from feedlane.streaming.source import read_records
 from tests import streams as s
 
@@ -41,6 +49,22 @@ def test_decode_rules(spark, scratch):
     assert got[7]["malformed"]
 
 
+def test_only_one_json_object_is_well_formed(spark, scratch):
+    good = '{"ind": 1, "latitude": 1.5, "country": "Peru"}'
+    # Deliberately corrupted texts: more than one object, or brackets that close what they did not open.
+    bad = [good + " trailing", good + good, good + "]", good + "}", good + "] [" + good, "[" + good + "]", "1", "", "null"]
+    s.land(scratch, "a", [s.record(i, "geo", text, i) for i, text in enumerate([good, f"  {good}\n", *bad])])
+    got = decode(spark.read.schema(read_records(spark, scratch).schema).parquet(scratch), "geo", keep=("sequence_number",))
+    assert _rows(got.filter("not malformed"), "sequence_number") == [(0,), (1,)]
+
+
+def test_numbers_that_are_none_are_null(spark, scratch):
+    texts = ['{"ind": 1, "latitude": "NaN", "longitude": "Infinity"}', '{"ind": 2, "latitude": 1e39, "longitude": 2}']
+    s.land(scratch, "a", [s.record(i, "geo", text, i) for i, text in enumerate(texts)])
+    got = decode(spark.read.schema(read_records(spark, scratch).schema).parquet(scratch), "geo")
+    assert _rows(got, "ind", "latitude", "longitude") == [(1, None, None), (2, None, 2.0)]
+
+
 def _pin_stream(spark, root, folder, once=True):
     stream = jobs.clean_pin_query(read_records(spark, root, max_files_per_trigger=1))
     append_to_table(stream, f"{folder}/table", f"{folder}/checkpoint", once=once)
@@ -122,33 +146,49 @@ def test_upsert_keeps_highest_sequence_whatever_the_batches(spark, scratch):
     assert results[0] == results[1] == [(1, 21, 2), (2, 50, 3)]
 
 
+def _horizon(spark, root, out, per_trigger=None):
+    posts = jobs.arriving_posts_query(read_records(spark, root, max_files_per_trigger=per_trigger))
+    append_within_horizon(posts, PIN_DEDUPE_COLUMNS, f"{out}/table", f"{out}/checkpoint")
+    return _rows(spark.read.parquet(f"{out}/table"), "ind", "arrival_time")
+
+
 def test_dedupe_within_horizon(spark, scratch):
-    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    root = os.path.join(scratch, "in")
     s.land(root, "1", [s.record(1, "pin", s.pin(1), 0), s.record(2, "pin", s.pin(1), 5)])
-    s.land(root, "2", [s.record(3, "pin", s.pin(2, "u2"), 30)])
-    s.land(root, "3", [s.record(4, "pin", s.pin(1), 60)])
-    stream = jobs.dedupe_within_horizon_query(read_records(spark, root, max_files_per_trigger=1))
-    append_to_table(stream, f"{out}/table", f"{out}/checkpoint")
-    got = _rows(spark.read.parquet(f"{out}/table"), "ind", "arrival_time")
-    copies_of_1 = [t for i, t in got if i == 1]
-    assert 1 <= len(copies_of_1) <= 2 and (2, s.START.replace(tzinfo=None) + datetime.timedelta(minutes=30)) in got
-    if len(copies_of_1) == 2:
-        assert copies_of_1[1] - copies_of_1[0] > datetime.timedelta(minutes=10)
+    s.land(root, "2", [s.record(3, "pin", s.pin(2, "u2"), 90), s.record(4, "pin", s.pin(1), 61), s.record(5, "pin", s.pin(1), 8)])
+    s.land(root, "3", [s.record(6, "pin", s.pin(3, "u3"), 2), s.record(7, "pin", s.pin(2, "u2"), 85)])  # the oldest come last
+    for per_trigger in (1, None):
+        got = _horizon(spark, root, os.path.join(scratch, f"out-{per_trigger}"), per_trigger)
+        assert {i for i, _ in got} == {1, 2, 3}
+        for i in (1, 2, 3):
+            times = sorted(t for j, t in got if i == j)
+            assert all(b - a > datetime.timedelta(minutes=10) for a, b in zip(times, times[1:]))
+    # A restart appends a late post never seen before, and no near copy of an old one.
+    s.land(root, "4", [s.record(8, "pin", s.pin(4, "u4"), 1), s.record(9, "pin", s.pin(3, "u3"), 3)])
+    again = _horizon(spark, root, os.path.join(scratch, "out-1"), 1)
+    assert {i for i, _ in again} == {1, 2, 3, 4} and sum(i == 3 for i, _ in again) == 1
 
 
 def test_windowed_counts_match_brute_force(spark, scratch):
-    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
-    minutes = [0.2, 0.7, 1.1, 4.9, 5.0, 9.99, 10.0, 61.0, 61.5, 130.0]
-    s.land(root, "1", [s.record(i, "geo", s.geo(i, country=c), m) for i, (m, c) in enumerate(zip(minutes, ["Peru", None] * 5))])
-    stream = metrics.country_counts_sliding_query(read_records(spark, root))
-    maintain_latest(stream, f"{out}/table", f"{out}/checkpoint")
-    got = _rows(read_latest(spark, f"{out}/table", ["window_start", "country"]), "window_start", "country", "records")
+    root = os.path.join(scratch, "in")
+    minutes = [130.0, 61.5, 61.0, 10.0, 9.99, 5.0, 4.9, 1.1, 0.7, 0.2]  # the oldest come last
+    countries = ["Peru", None] * 5
+    records = [s.record(i, "geo", s.geo(i, country=c), m) for i, (m, c) in enumerate(zip(minutes, countries))]
     expected = {}
-    for m, c in zip(minutes, ["Peru", None] * 5):
+    for m, c in zip(minutes, countries):
         for start in (int(m // 5) * 5, int(m // 5) * 5 - 5):
             key = (s.START.replace(tzinfo=None) + datetime.timedelta(minutes=start), c)
             expected[key] = expected.get(key, 0) + 1
-    assert got == sorted(((k[0], k[1], v) for k, v in expected.items()), key=repr)
+    for n, part in enumerate((records[:4], records[4:7])):
+        s.land(root, str(n), part)
+    for per_trigger in (1, None):
+        out = os.path.join(scratch, f"out-{per_trigger}")
+        for _ in range(2):  # the second run is a restart that finds one more file at first
+            stream = metrics.country_counts_sliding_query(read_records(spark, root, max_files_per_trigger=per_trigger))
+            maintain_counts(stream, f"{out}/table", f"{out}/checkpoint")
+            s.land(root, "last", records[7:]) if not os.path.exists(f"{root}/stream_records-last.parquet") else None
+        got = _rows(read_counts(spark, f"{out}/table", stream.schema), "window_start", "country", "records")
+        assert got == sorted(((k[0], k[1], v) for k, v in expected.items()), key=repr)
 
 
 def test_late_events_match_brute_force(spark, scratch):
@@ -239,12 +279,12 @@ def test_running_counts_take_the_newest_version(spark, scratch):
     assert got == [("art", 1), ("cooking", 2), (None, 1)]
 
 
-def test_live_lateness_carries_the_newest_time_across_batches(spark, scratch):
+def test_live_lateness_does_not_depend_on_file_order(spark, scratch):
     times = ["2020-01-01 00:00:00", "2019-01-01 00:00:00", "2021-01-01 00:00:00", None, "2021-01-01 00:00:00",
              "2018-06-01 00:00:00", "2022-03-01 00:00:00", "2020-05-05 05:05:05"]
     records = [s.record(i + 1, "geo", s.geo(i, timestamp=t), i) for i, t in enumerate(times)]
     for n, part in enumerate((records[:2], records[2:5], records[5:])):
-        s.land(scratch, str(n), part)
+        os.utime(s.land(scratch, str(n), part), (1_700_000_000 - 60 * n,) * 2)
     live = _rows(metrics.stream_late_geo_events_live(spark, scratch, block=2, files_per_batch=1), "event_year", "events", "late_events")
     whole = _rows(metrics.stream_late_geo_events(spark, scratch, block=2), "event_year", "events", "late_events")
     assert live == whole == [(2018, 1, 1), (2019, 1, 1), (2020, 2, 1), (2021, 2, 0), (2022, 1, 0)]
@@ -258,7 +298,7 @@ def test_stream_queries_never_pair_all_rows(spark, scratch):
     records = read_records(spark, scratch)
     builders = [
         jobs.clean_pin_query, jobs.clean_geo_query, jobs.clean_user_query, jobs.quarantine_query,
-        jobs.rejected_users_query, jobs.dedupe_within_horizon_query, jobs.accepted_users_query,
+        jobs.rejected_users_query, jobs.arriving_posts_query, jobs.accepted_users_query,
         metrics.arrivals_per_minute_query, metrics.country_counts_sliding_query, metrics.hourly_category_counts_query,
         metrics.partition_key_load_query, metrics.category_counts_query, metrics.max_followers_query,
     ]
