@@ -125,7 +125,7 @@ def shingle_hashes(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np
         return hashes, rows, np.zeros(0, np.int64)
     factor = [np.uint64(pow(BASE, 2 * j + 3, 1 << 64)) for j in range(width)]
     total = np.zeros(n, np.uint64)
-    for j in range(width):
+    for j in range(min(width, n)):
         total[: n - j] += np.where(rows[j:] == rows[: n - j], hashes[j:] * factor[j], np.uint64(0))
     whole = np.zeros(n, bool)
     m = max(0, n - width + 1)

@@ -11,6 +11,7 @@ token is counts over the whole corpus, not the shard.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 
 def _id_bytes(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+    return array("I", encoding.ids).tobytes()
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -67,13 +68,16 @@ class CorpusStatistics:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             holding, documents, tokens = np.zeros(1 << 16, np.int64), 0, 0
+            seen = np.zeros(1 << 16, np.int64)
             for batch in batches:
                 for ids in batch.column("ids"):
                     ids = np.frombuffer(ids.as_buffer(), "<u4")
-                    seen = np.unique(ids)
-                    if len(holding) <= seen[-1]:
-                        holding = np.concatenate([holding, np.zeros(seen[-1] + 1, np.int64)])
-                    holding[seen] += 1
+                    if ids.max() >= len(holding):
+                        holding = np.concatenate([holding, np.zeros(ids.max() + 1, np.int64)])
+                        seen = np.zeros_like(holding)
+                    seen[ids] = 1
+                    holding += seen
+                    seen[ids] = 0
                     documents, tokens = documents + 1, tokens + len(ids)
             used = np.flatnonzero(holding)
             yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *used]), pa.array([documents, tokens, *holding[used]])], ["id", "n"])

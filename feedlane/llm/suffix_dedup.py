@@ -153,7 +153,7 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
                     at = by_bucket[a:b]
                     if b > a:
                         text = block.data[_ranges(starts[at], counts[at] + WINDOW - 1)].tobytes()
-                        yield _row(bucket=bucket, block=block.number, hashes=hashes[at], owners=rows[at], ids=order[at], starts=starts[at] - block.offsets[rows[at]], counts=counts[at], text=text)
+                        yield _row(bucket=bucket, block=block.number, hashes=hashes[at], owners=rows[at], ids=order[at], starts=starts[at] - block.offsets[rows[at]], counts=counts[at], text=pa.compress(text, "zstd", asbytes=True))
 
     def find(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
@@ -162,13 +162,20 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
         hashes, ids, counts = column("hashes", np.uint64), column("ids", np.int64), column("counts", np.int32).astype(np.int64)
         owners, starts = column("owners", np.int32), column("starts", np.int32)
         source = np.repeat(np.arange(table.num_rows), [len(v.as_buffer()) // 8 for v in table["hashes"]])
-        text = column("text", np.uint8)
         lengths = counts + WINDOW - 1
+        sizes = np.bincount(source, lengths, table.num_rows).astype(int).tolist()
+        text = np.concatenate([np.frombuffer(pa.decompress(v.as_buffer(), n, "zstd"), np.uint8) for v, n in zip(table["text"], sizes, strict=True)])
         begins = np.cumsum(lengths) - lengths
-        found = [[], [], []]
-        by_hash = np.argsort(hashes, kind="stable")
+        # a passage that a smaller id has as a whole is repeated from end to end
+        group, first = _first_of_groups((_contents(text, begins, counts), hashes), ids)
+        whole = np.flatnonzero(ids > ids[first][group])
+        found = [[whole], [np.zeros(len(whole), np.int64)], [counts[whole]]]
+        # windows are only compared between different passages of one hash
+        first = first[np.argsort(hashes[first], kind="stable")]
+        same = hashes[first][1:] == hashes[first][:-1]
+        by_hash = first[np.append(same, False) | np.append(False, same)]
         sizes = np.cumsum(lengths[by_hash])
-        new = np.append(np.flatnonzero(np.r_[True, hashes[by_hash][1:] != hashes[by_hash][:-1]]), len(by_hash))
+        new = np.append(np.flatnonzero(np.r_[True, hashes[by_hash][1:] != hashes[by_hash][:-1]][: len(by_hash)]), len(by_hash))
         begin = 0
         while begin < len(new) - 1:
             # whole hashes until the slice is full
@@ -177,7 +184,7 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
             part = by_hash[new[begin] : new[end]]
             begin = end
             _repeats_in(text, begins[part], lengths[part], counts[part], ids[part], part, found)
-        at, offset, count = (np.concatenate(f) if f else np.zeros(0, np.int64) for f in found)
+        at, offset, count = (np.concatenate(f) for f in found)
         rows = []
         for k in np.unique(source[at]):
             own = at[source[at] == k]

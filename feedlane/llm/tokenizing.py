@@ -37,9 +37,20 @@ class PieceEncoder:
 
     def __init__(self, path: str, keep: Callable) -> None:
         self.tokenizer, self.keep, self.known = load(path), keep, {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        # what the vocabulary makes no difference between is made equal, so that fewer pieces are distinct
+        self.drops_space = ids(" a\n b ") == ids("a b")
+        self.lowers = ids("Ab CDÉ") == ids("ab cdé")
+
+    def cut(self, text: str) -> list[str]:
+        if _UNSAFE.search(text):
+            return [text]
+        if self.lowers and "Σ" not in text:  # how Python lowers a sigma depends on where it stands
+            text = text.lower()
+        return text.split() if self.drops_space else _PIECE.findall(text)
 
     def encode(self, texts: list[str]) -> list[list]:
-        pieces = [[t] if _UNSAFE.search(t) else _PIECE.findall(t) for t in texts]
+        pieces = [self.cut(t) for t in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         known = self.known
