@@ -71,7 +71,7 @@ def shingle_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
-    """``turn, shingle, id, n``: under each order, the shingles of each set that a linked set must share one of."""
+    """``turn, shingle, id``: under each order, the shingles of each set that a linked set must share one of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "shingles"):
@@ -83,11 +83,11 @@ def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
                 firsts += [shingles[np.argpartition(mix(shingles + np.uint64(turn)), length - 1)[:length]] for turn in range(orders)]
                 lengths.append(length)
             repeats = np.repeat(lengths, orders)
-            ids, sizes = (np.repeat(np.repeat(part[c].to_numpy(), orders), repeats) for c in ("id", "n"))
+            ids = np.repeat(np.repeat(part["id"].to_numpy(), orders), repeats)
             turns = np.repeat(np.tile(np.arange(orders, dtype=np.int32), part.num_rows), repeats)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (turns, np.concatenate(firsts).view(np.int64), ids, sizes)], ["turn", "shingle", "id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (turns, np.concatenate(firsts).view(np.int64), ids)], ["turn", "shingle", "id"])
 
-    return sets.select("id", "n", "shingles").mapInArrow(run, "turn int, shingle long, id long, n long")
+    return sets.select("id", "n", "shingles").mapInArrow(run, "turn int, shingle long, id long")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,34 +106,48 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def likely_pairs(met: DataFrame, sizes: DataFrame, percent: int, orders: int) -> DataFrame:
+    """Pairs ``a, b`` that share enough of their first shingles under every order, and in ``lists`` how many in all.
+
+    ``met`` has a row for each list (``turn, shingle``) that a pair is in.  All
+    that two sets share beyond the shorter reach of their first shingles is at
+    most the rest of one set, so the first shingles must make up what is
+    missing to the overlap that a link needs.
+    """
+    by_turn = [F.sum((F.col("turn") == k).cast("int")).alias(f"in_{k}") for k in range(orders)]
+    counts = met.groupBy("a", "b").agg(*by_turn).withColumn("least", F.least(*(f"in_{k}" for k in range(orders))) if orders > 1 else F.col("in_0"))
+    counts = counts.filter("least > 0").withColumn("lists", sum((F.col(f"in_{k}") for k in range(1, orders)), F.col("in_0")))
+    counts = counts.join(sizes.select(F.col("id").alias("a"), F.col("n")), "a").join(sizes.select(F.col("id").alias("b"), F.col("n").alias("m")), "b")
+    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    return counts.filter(overlap - F.ceil(F.greatest("n", "m") * percent / 100) + 1 <= F.col("least")).select("a", "b", "lists")
+
+
 def link_sets(sets: DataFrame, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
     """``node, component`` of the sets (``id, n, shingles``) that link with others."""
-    entries = stored(prefixes(sets, percent, orders), "prefixes")
+    sizes = sets.select("id", "n")
+    entries = prefixes(sets, percent, orders)
+    entries = stored(entries, "prefixes").withColumn("component", F.col("id"))
     links = sets.sparkSession.createDataFrame([], "a long, b long")
-    grouped = entries.withColumn("component", F.col("id"))
-    near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     for turn in range(ROUNDS + 1):
-        # lists of one component have nothing left to find
-        lists = grouped.groupBy("turn", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.min(F.struct((F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))).alias("rank"), "id", "n", "component")).alias("head"))
-        open_lists = lists.filter("low != high")
+        # lists of one component have nothing left to find, now or later
+        lists = entries.groupBy("turn", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+        entries = stored(entries.join(lists.select("turn", "shingle", "low"), ["turn", "shingle"]), "open")
         if turn < ROUNDS:
-            heads = open_lists.select("turn", "shingle", F.col("head.id").alias("b"), F.col("head.n").alias("m"), F.col("head.component").alias("other"))
-            met = grouped.join(heads, ["turn", "shingle"]).filter("component != other").filter(near)
-            counts = met.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("lists"), F.count_distinct("turn").alias("turns")).filter(F.col("turns") == orders)
-            pairs = counts.groupBy("a").agg(F.max_by("b", F.struct("lists", -F.col("b"))).alias("b"))
+            # each set meets one member of its list's first component
+            heads = entries.filter("component = low").groupBy("turn", "shingle").agg((F.min if turn == 0 else F.max)("id").alias("b"))
+            met = entries.filter("component != low").withColumnRenamed("id", "a").join(heads, ["turn", "shingle"])
+            pairs = likely_pairs(met, sizes, percent, orders).groupBy("a").agg(F.max_by("b", F.struct("lists", -F.col("b"))).alias("b"))
         else:
-            rest = stored(grouped.join(open_lists.select("turn", "shingle"), ["turn", "shingle"]), "open")
-            sizes = rest.groupBy("turn", "shingle", "component").agg(F.count("*").alias("size"))
-            main = sizes.groupBy("turn", "shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
+            counts = entries.groupBy("turn", "shingle", "component").agg(F.count("*").alias("size"))
+            main = counts.groupBy("turn", "shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
             # members of a list's main component meet all others, and not each other
-            few = rest.join(main, ["turn", "shingle"]).filter("component != main")
-            few = few.select("turn", "shingle", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
-            met = few.join(rest, ["turn", "shingle"]).filter("component != other").filter(near)
-            counts = met.groupBy(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).agg(F.count_distinct("turn").alias("turns"))
-            pairs = counts.filter(F.col("turns") == orders)
+            few = entries.join(main, ["turn", "shingle"]).filter("component != main")
+            few = few.select("turn", "shingle", "main", F.col("id").alias("x"), F.col("component").alias("other"))
+            met = few.join(entries, ["turn", "shingle"]).filter("component != other and (component = main or x < id)")
+            pairs = likely_pairs(met.select("turn", F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), sizes, percent, orders)
         links = stored(links.unionByName(linked(pairs, sets, percent)), "links")
         groups = stored(components(links), "groups")
-        grouped = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        entries = entries.select("turn", "shingle", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     return groups
 
 
