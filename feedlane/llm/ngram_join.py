@@ -33,6 +33,8 @@ PERCENT = 75
 ORDERS = 3
 #: Rounds that link each set to one partner before the full join.
 ROUNDS = 2
+#: Sets in one side of a tile of the full join.
+TILE = 500
 
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, shingles binary"
 
@@ -106,6 +108,36 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def linked_in_tiles(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """As ``linked``, for sets with many partners each.
+
+    Sets that candidate pairs connect are dealt into parts of about ``TILE``
+    sets; two parts make a tile, which verifies the pairs between them.  So a
+    set travels once for each part of its group, not once for each partner.
+    """
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    groups = stored(components(pairs), "connected")
+    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
+    members = groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    place = lambda side: members.select(F.col("node").alias(side), F.col("part").alias(f"part_{side}"), *(["component"] if side == "a" else []))
+    tile = lambda one, two: (F.least(one, two).alias("low"), F.greatest(one, two).alias("high"))
+    wanted = stored(pairs.join(place("a"), "a").join(place("b"), "b").select("component", *tile("part_a", "part_b"), "a", "b"), "tiles")
+    sent = members.select("component", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    sent = sent.select("component", *tile("part", "other"), F.col("node").alias("id")).join(sets.select("id", "n", "shingles"), "id")
+
+    def verify(sets: pa.Table, pairs: pa.Table) -> pa.Table:
+        own = {i: (n, np.frombuffer(x.as_buffer(), np.uint64)) for i, n, x in zip(sets["id"].to_pylist(), sets["n"].to_pylist(), sets["shingles"], strict=True)}
+        keep = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            (n, x), (m, y) = own[a], own[b]
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * common >= percent * (n + m - common))
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    at = ["component", "low", "high"]
+    return sent.groupBy(*at).cogroup(wanted.groupBy(*at)).applyInArrow(verify, "a long, b long")
+
+
 def likely_pairs(met: DataFrame, sizes: DataFrame, percent: int, orders: int) -> DataFrame:
     """Pairs ``a, b`` that share enough of their first shingles under every order, and in ``lists`` how many in all.
 
@@ -145,7 +177,8 @@ def link_sets(sets: DataFrame, percent: int = PERCENT, orders: int = ORDERS) ->
             few = few.select("turn", "shingle", "main", F.col("id").alias("x"), F.col("component").alias("other"))
             met = few.join(entries, ["turn", "shingle"]).filter("component != other and (component = main or x < id)")
             pairs = likely_pairs(met.select("turn", F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), sizes, percent, orders)
-        links = stored(links.unionByName(linked(pairs, sets, percent)), "links")
+        verify = linked if turn < ROUNDS else linked_in_tiles
+        links = stored(links.unionByName(verify(pairs, sets, percent)), "links")
         groups = stored(components(links), "groups")
         entries = entries.select("turn", "shingle", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     return groups
