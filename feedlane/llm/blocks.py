@@ -2,7 +2,7 @@
 
 Finding what documents share starts from hashed keys (word shingles, sampled
 byte strings), most of which no other document has.  Documents are stored in
-blocks of a few MB.  Each block sends its distinct keys once, as bare sorted
+blocks of about a MB.  Each block sends its distinct keys once, as bare sorted
 numbers, to the buckets of a shuffle; a bucket finds the keys that came from
 several blocks and answers with one bit for each key.  A key that a third of
 all documents have is thus sent once by each block, and only what is truly
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedlane.llm.arrays import slices, text_bytes
 from feedlane.llm.storage import stored
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Keys that a bucket of the shuffle holds, about.
 BUCKET_KEYS = 3_000_000
 
