@@ -95,6 +95,13 @@ def test_scans_prune_columns(spark, hot_feeds):
     assert "partition" not in read_schema and "user_name" not in read_schema
 
 
+def test_deduplication_shuffles_a_digest_not_whole_posts(spark, hot_feeds):
+    plan = _plan(report_jobs.top_category_by_country(spark, hot_feeds))
+    exchanges = [b for b in plan.split("\n\n") if ") Exchange" in b]
+    assert any("_digest" in b for b in exchanges)
+    assert not any("description" in b for b in exchanges)
+
+
 def test_distinct_values_per_group_with_shared_values(spark):
     from feedlane.plans.reports import distinct_values_per_group
 
