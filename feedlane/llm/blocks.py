@@ -88,12 +88,13 @@ def bucket_bits(blocks: DataFrame, bytes_per_key: float) -> int:
     return max(2, int(total / bytes_per_key / BUCKET_KEYS).bit_length())
 
 
-def with_shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], bits: int) -> DataFrame:
+def with_shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], bits: int, spread: bool = False) -> DataFrame:
     """``blocks`` with ``shared``: for each bucket, which of the block's distinct keys other blocks have too.
 
     ``keys_of`` gives a block's keys as evenly spread 64-bit numbers.  A key
     counts by its bucket and its next 32 bits, so a few keys may be taken for
-    shared that are not.
+    shared that are not.  With ``spread``, answers also say how many blocks
+    have each shared key, as a power of two.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +111,13 @@ def with_shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray],
         parts = [np.frombuffer(k.as_buffer(), "<u4") for k in table["keys"]]
         # a block's keys may agree in these 32 bits; only other blocks' count
         merged = np.sort(np.concatenate([np.unique(p) for p in parts]))
-        several = np.unique(merged[1:][merged[1:] == merged[:-1]])
+        several, counts = np.unique(merged[1:][merged[1:] == merged[:-1]], return_counts=True)
+        level = np.log2(counts + 1).astype(np.uint8)
         masks = []
         for part in parts:
             at = np.minimum(np.searchsorted(several, part), max(0, len(several) - 1))
-            masks.append(np.packbits(several[at] == part).tobytes() if len(several) else np.packbits(np.zeros(len(part), bool)).tobytes())
+            found = several[at] == part if len(several) else np.zeros(len(part), bool)
+            masks.append(np.packbits(found).tobytes() + (level[at[found]].tobytes() if spread else b""))
         return pa.Table.from_arrays([table["block"], table["bucket"], pa.array(masks, pa.binary())], schema=_FOUND)
 
     sent = blocks.mapInArrow(send, "bucket int, block long, keys binary")
@@ -124,13 +127,21 @@ def with_shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray],
 
 
 def shared_with_others(keys: np.ndarray, answers: pa.Scalar, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, its number among the block's distinct keys; and for each of those, whether other blocks have it."""
+    """For each key, its number among the block's distinct keys; and for each of those, 0 if no other block has it.
+
+    For keys that other blocks have, it is the power of two that
+    ``with_shared_keys`` was asked for, or 1.
+    """
     distinct, number = np.unique(keys, return_inverse=True)
-    shared = np.zeros(len(distinct), bool)
+    shared = np.zeros(len(distinct), np.uint8)
     edges = np.searchsorted(distinct >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
     for answer in answers.as_py() or []:
         a, b = edges[answer["bucket"]], edges[answer["bucket"] + 1]
-        shared[a:b] = np.unpackbits(np.frombuffer(answer["shared"], np.uint8), count=b - a).view(bool)
+        answer = np.frombuffer(answer["shared"], np.uint8)
+        shared[a:b] = np.unpackbits(answer, count=b - a)
+        levels = answer[(b - a + 7) // 8 :]
+        if len(levels):
+            shared[a:b][shared[a:b] > 0] = levels
     return number, shared
 
 

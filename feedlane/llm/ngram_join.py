@@ -3,8 +3,10 @@
 Two documents link when their sets of five-word shingles are similar enough.
 Under any order of all shingles, linked sets share a shingle among the first
 few of each (the prefix filter).  Here candidates must pass that filter under
-several different orders at once, each of which puts shingles that no other
-document has first.  Candidates are verified on their whole sets.
+several different orders at once.  Each puts shingles that no other document
+has first and those of the most documents last, so that a passage which many
+unrelated documents share brings few of them together.  Candidates are
+verified on their whole sets.
 
 Work shrinks before any pairs form: documents with too many shingles of their
 own can't link and leave first, equal sets become one, and each round links
@@ -39,6 +41,11 @@ TILE = 500
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, shingles binary"
 
 
+#: The top bits of a stored shingle tell how many blocks of documents have it, as a power of two.
+LEVEL_BITS = 4
+_LEVEL = np.uint64(((1 << LEVEL_BITS) - 1) << (64 - LEVEL_BITS))
+
+
 def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     hashes, rows, _ = shingle_hashes(*word_hashes(block.data, block.offsets), WIDTH)
     return hashes, rows
@@ -53,10 +60,11 @@ def shingle_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         for batch in batches:
             for block, more in Block.read(batch):
                 hashes, rows = _shingles(block)
-                number, shared = shared_with_others(hashes, more["shared"], bits)
-                shared |= in_several_rows(number, rows, len(shared))
+                number, level = shared_with_others(hashes, more["shared"], bits)
+                shared = (level > 0) | in_several_rows(number, rows, len(level))
                 distinct = np.zeros(len(shared), np.uint64)
                 distinct[number] = hashes
+                leveled = distinct & ~_LEVEL | np.minimum(level, (1 << LEVEL_BITS) - 1).astype(np.uint64) << np.uint64(64 - LEVEL_BITS)
                 members = np.unique(rows * np.int64(max(1, len(shared))) + number)
                 rows, number = np.divmod(members, max(1, len(shared)))
                 bounds = np.searchsorted(rows, np.arange(len(block.offsets)))
@@ -66,10 +74,15 @@ def shingle_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     common, values = own[shared[own]], distinct[own]
                     links = len(own) > 0 and 100 * len(common) >= percent * len(own)
                     digest = [int(mix(values + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (1, 2)]
-                    out.append((doc_id, len(own), *digest, distinct[common].tobytes() if links else None))
+                    out.append((doc_id, len(own), *digest, leveled[common].tobytes() if links else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [*[pa.int64()] * 4, pa.binary()], strict=True)], [f.split()[0] for f in SETS.split(", ")])
 
-    return stored(with_shared_keys(blocks, lambda b: _shingles(b)[0], bits).mapInArrow(run, SETS), "sets")
+    return stored(with_shared_keys(blocks, lambda b: _shingles(b)[0], bits, spread=True).mapInArrow(run, SETS), "sets")
+
+
+def ranks(shingles: np.ndarray, turn: int) -> np.ndarray:
+    """Places of shingles in order ``turn``: by how many blocks have them, then by a hash."""
+    return shingles & _LEVEL | mix(shingles + np.uint64(turn)) >> np.uint64(LEVEL_BITS)
 
 
 def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
@@ -82,7 +95,7 @@ def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
                 shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
                 # n - ceil(n * percent / 100) + 1 shingles, of which those that no other document has come first
                 length = n + (-n * percent) // 100 + 1 - (n - len(shingles))
-                firsts += [shingles[np.argpartition(mix(shingles + np.uint64(turn)), length - 1)[:length]] for turn in range(orders)]
+                firsts += [shingles[np.argpartition(ranks(shingles, turn), length - 1)[:length]] for turn in range(orders)]
                 lengths.append(length)
             repeats = np.repeat(lengths, orders)
             ids = np.repeat(np.repeat(part["id"].to_numpy(), orders), repeats)
