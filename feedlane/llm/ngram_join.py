@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.llm.arrays import mix, shingle_hashes, slices, word_hashes
@@ -46,6 +46,11 @@ LEVEL_BITS = 4
 _LEVEL = np.uint64(((1 << LEVEL_BITS) - 1) << (64 - LEVEL_BITS))
 
 
+#: Classes of levels, by the first level of each.
+CLASSES = (0, 1, 2, 4)
+OF_SET = ["n", "reach", "weight", *(f"class_{k}" for k in range(len(CLASSES)))]
+
+
 def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     hashes, rows, _ = shingle_hashes(*word_hashes(block.data, block.offsets), WIDTH)
     return hashes, rows
@@ -86,23 +91,39 @@ def ranks(shingles: np.ndarray, turn: int) -> np.ndarray:
 
 
 def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
-    """``turn, shingle, id``: under each order, the shingles of each set that a linked set must share one of."""
+    """``turn, shingle, id`` and columns ``OF_SET``: under each order, the shingles of each set that a linked set must share one of.
+
+    With them come the set's size ``n``; ``reach``, the size of the largest set
+    it can link with, given that its own shingles are lost to any overlap;
+    ``weight``, how widely its shingles are spread on average; and how many of
+    its shingles are in each of the ``CLASSES`` of levels.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "shingles"):
-            firsts, lengths = [], []
+            firsts, lengths, of_sets = [], [], []
             for n, shingles in zip(part["n"].to_pylist(), part["shingles"], strict=True):
                 shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
                 # n - ceil(n * percent / 100) + 1 shingles, of which those that no other document has come first
                 length = n + (-n * percent) // 100 + 1 - (n - len(shingles))
                 firsts += [shingles[np.argpartition(ranks(shingles, turn), length - 1)[:length]] for turn in range(orders)]
                 lengths.append(length)
+                levels = (shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)
+                classes = np.bincount(np.searchsorted(CLASSES, levels, side="right") - 1, minlength=len(CLASSES))
+                of_sets.append((n, len(shingles) * (100 + percent) // percent - n, 1000 * int(levels.sum()) // n, *classes))
             repeats = np.repeat(lengths, orders)
             ids = np.repeat(np.repeat(part["id"].to_numpy(), orders), repeats)
             turns = np.repeat(np.tile(np.arange(orders, dtype=np.int32), part.num_rows), repeats)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (turns, np.concatenate(firsts).view(np.int64), ids)], ["turn", "shingle", "id"])
+            of_sets = np.repeat(np.array(of_sets, np.int32), np.array(lengths) * orders, axis=0).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (turns, np.concatenate(firsts).view(np.int64), ids, *map(np.ascontiguousarray, of_sets))], ["turn", "shingle", "id", *OF_SET])
+
+    return sets.select("id", "n", "shingles").mapInArrow(run, "turn int, shingle long, id long, " + ", ".join(f"{c} int" for c in OF_SET))
+
 
-    return sets.select("id", "n", "shingles").mapInArrow(run, "turn int, shingle long, id long")
+def may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sets can link, given how many shingles they have in each class; the arguments lead their columns' names."""
+    overlap = sum((F.least(f"{one}class_{k}", f"{other}class_{k}") for k in range(1, len(CLASSES))), F.least(f"{one}class_0", f"{other}class_0"))
+    return overlap * (100 + percent) >= (F.col(f"{one}n") + F.col(f"{other}n")) * percent
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,25 +196,28 @@ def link_sets(sets: DataFrame, percent: int = PERCENT, orders: int = ORDERS) ->
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(ROUNDS + 1):
         # lists of one component have nothing left to find, now or later
-        lists = entries.groupBy("turn", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-        entries = stored(entries.join(lists.select("turn", "shingle", "low"), ["turn", "shingle"]), "open")
+        lists = entries.groupBy("turn", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least")).filter("low != high")
+        # nor has a set that can't link with even the smallest one of its list
+        entries = stored(entries.join(lists.drop("high"), ["turn", "shingle"]).filter("least <= reach").drop("least"), "open")
         if turn < ROUNDS:
-            # each set meets one member of its list's first component
-            heads = entries.filter("component = low").groupBy("turn", "shingle").agg((F.min if turn == 0 else F.max)("id").alias("b"))
-            met = entries.filter("component != low").withColumnRenamed("id", "a").join(heads, ["turn", "shingle"])
+            # each set meets one other: first the one most like all the rest, from which copies were likely made, then one that is linked already
+            head = F.max_by(F.struct("id", "component", *OF_SET), F.struct("weight", -F.col("id")) if turn == 0 else F.struct(-F.col("component"), F.col("id")))
+            heads = entries.groupBy("turn", "shingle").agg(head.alias("head"))
+            met = entries.join(heads, ["turn", "shingle"]).filter((F.col("component") != F.col("head.component")) & may_link("", "head.", percent))
+            met = met.select("turn", F.col("id").alias("a"), F.col("head.id").alias("b"))
             pairs = likely_pairs(met, sizes, percent, orders).groupBy("a").agg(F.max_by("b", F.struct("lists", -F.col("b"))).alias("b"))
         else:
             counts = entries.groupBy("turn", "shingle", "component").agg(F.count("*").alias("size"))
             main = counts.groupBy("turn", "shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
             # members of a list's main component meet all others, and not each other
             few = entries.join(main, ["turn", "shingle"]).filter("component != main")
-            few = few.select("turn", "shingle", "main", F.col("id").alias("x"), F.col("component").alias("other"))
-            met = few.join(entries, ["turn", "shingle"]).filter("component != other and (component = main or x < id)")
+            few = few.select("turn", "shingle", "main", F.col("id").alias("x"), F.col("component").alias("other"), *(F.col(c).alias(f"x_{c}") for c in OF_SET))
+            met = few.join(entries, ["turn", "shingle"]).filter("component != other and (component = main or x < id)").filter(may_link("", "x_", percent))
             pairs = likely_pairs(met.select("turn", F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), sizes, percent, orders)
         verify = linked if turn < ROUNDS else linked_in_tiles
         links = stored(links.unionByName(verify(pairs, sets, percent)), "links")
         groups = stored(components(links), "groups")
-        entries = entries.select("turn", "shingle", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        entries = entries.drop("component", "low").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     return groups
 
 
