@@ -8,7 +8,8 @@ bucket at a time:
    strings.  Equal windows have equal hashes, so they meet in one bucket, and
    neighbouring windows mostly have the same one and travel as one passage.
 2. Only passages whose hash occurs in several documents are sent on.  Within a
-   block of documents, equal passages are sent once, for the smallest id.
+   block of documents, equal passages are sent once, for the smallest id, with
+   all places where that document has them.
 3. A bucket ranks the suffixes of its distinct passages by their first 8, 16
    and 32 bytes, each rank from two of the ranks before, and so tells equal
    windows by two integers, however long they agree.  It holds a bounded slice
@@ -33,7 +34,7 @@ SAMPLE = 16
 #: Bytes of passages whose suffixes are ranked at a time.
 SLICE_BYTES = 3 << 20
 
-PASSAGES = "bucket int, block long, hashes binary, owners binary, ids binary, starts binary, counts binary, text binary"
+PASSAGES = "bucket int, block long, hashes binary, places binary, owners binary, ids binary, starts binary, counts binary, text binary"
 REPEATS = "block long, owners binary, starts binary, counts binary"
 _NO_ID = np.iinfo(np.int64).max
 
@@ -145,6 +146,11 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
                 local = np.flatnonzero(repeated)
                 if len(local):
                     yield _row(bucket=-1 - block.number % buckets, block=block.number, owners=rows[local], starts=starts[local] - block.offsets[rows[local]], counts=counts[local])
+                # what is found for a sent passage holds for each place where its document has it
+                same = np.flatnonzero(~repeated)
+                same = same[np.argsort(group[same], kind="stable")]
+                places = np.bincount(group[same], minlength=len(first))
+                places_before = np.cumsum(places) - places
                 first = first[np.argsort(hashes[first], kind="stable")]
                 to = (hashes[first] >> np.uint64(40)) % np.uint64(buckets)
                 by_bucket = first[np.argsort(to, kind="stable")]
@@ -153,14 +159,25 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
                     at = by_bucket[a:b]
                     if b > a:
                         text = block.data[_ranges(starts[at], counts[at] + WINDOW - 1)].tobytes()
-                        yield _row(bucket=bucket, block=block.number, hashes=hashes[at], owners=rows[at], ids=order[at], starts=starts[at] - block.offsets[rows[at]], counts=counts[at], text=pa.compress(text, "zstd", asbytes=True))
+                        every = same[_ranges(places_before[group[at]], places[group[at]])]
+                        yield _row(
+                            bucket=bucket,
+                            block=block.number,
+                            hashes=hashes[at],
+                            places=places[group[at]],
+                            owners=rows[every],
+                            ids=order[at],
+                            starts=starts[every] - block.offsets[rows[every]],
+                            counts=counts[at],
+                            text=pa.compress(text, "zstd", asbytes=True),
+                        )
 
     def find(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table.select(["block", "owners", "starts", "counts"])
         column = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table[name]])
         hashes, ids, counts = column("hashes", np.uint64), column("ids", np.int64), column("counts", np.int32).astype(np.int64)
-        owners, starts = column("owners", np.int32), column("starts", np.int32)
+        owners, starts, places = column("owners", np.int32), column("starts", np.int32), column("places", np.int32)
         source = np.repeat(np.arange(table.num_rows), [len(v.as_buffer()) // 8 for v in table["hashes"]])
         lengths = counts + WINDOW - 1
         sizes = np.bincount(source, lengths, table.num_rows).astype(int).tolist()
@@ -168,7 +185,10 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
         begins = np.cumsum(lengths) - lengths
         # a passage that a smaller id has as a whole is repeated from end to end
         group, first = _first_of_groups((_contents(text, begins, counts), hashes), ids)
-        whole = np.flatnonzero(ids > ids[first][group])
+        later = ids > ids[first][group]
+        whole = np.flatnonzero(later)
+        # equal passages of the smallest id share what is found for one of them
+        judged = np.where(later, np.arange(len(ids)), first[group])
         found = [[whole], [np.zeros(len(whole), np.int64)], [counts[whole]]]
         # windows are only compared between different passages of one hash
         first = first[np.argsort(hashes[first], kind="stable")]
@@ -185,10 +205,15 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
             begin = end
             _repeats_in(text, begins[part], lengths[part], counts[part], ids[part], part, found)
         at, offset, count = (np.concatenate(f) for f in found)
+        passage = np.repeat(np.arange(len(ids)), places)
+        by_judged = np.argsort(judged[passage], kind="stable")
+        of_judged = np.bincount(judged[passage], minlength=len(ids))
+        place = by_judged[_ranges((np.cumsum(of_judged) - of_judged)[at], of_judged[at])]
+        offset, count = np.repeat(offset, of_judged[at]), np.repeat(count, of_judged[at])
         rows = []
-        for k in np.unique(source[at]):
-            own = at[source[at] == k]
-            where = source[at] == k
+        for k in np.unique(source[passage[place]]):
+            where = source[passage[place]] == k
+            own = place[where]
             rows.append({"block": table["block"][int(k)].as_py(), "owners": owners[own].tobytes(), "starts": (starts[own] + offset[where]).astype(np.int32).tobytes(), "counts": count[where].astype(np.int32).tobytes()})
         return pa.Table.from_pylist(rows, _REPEATS)
 
@@ -220,7 +245,7 @@ def _row(**values) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([packed], _PASSAGES)
 
 
-_PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("hashes", "owners", "ids", "starts", "counts", "text"))])
+_PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("hashes", "places", "owners", "ids", "starts", "counts", "text"))])
 _REPEATS = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("owners", "starts", "counts"))])
 
 

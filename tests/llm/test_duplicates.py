@@ -12,6 +12,7 @@ from feedlane.llm.compact_windows import compact_windows, similar_passages
 from feedlane.llm.components import components
 from feedlane.llm.ngram_join import near_duplicates
 from feedlane.llm.suffix_dedup import remove_repeats
+from tests.llm.conftest import sentence
 
 
 def _sets(texts):
@@ -37,7 +38,7 @@ def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
-def test_removed_strings_match_brute_force(docs, texts, no_docs):
+def _without_repeats(texts):
     seen, expected = set(), {}
     for i, t in sorted(texts, key=lambda x: (x[0] is None, x[0])):
         data = (t or "").encode()
@@ -49,12 +50,29 @@ def test_removed_strings_match_brute_force(docs, texts, no_docs):
         seen.update(windows)
         spans = int(np.sum(gone & ~np.r_[False, gone[:-1]]))
         expected[i] = (len(data), int(gone.sum()), spans, bytes(np.frombuffer(data, np.uint8)[~gone]))
+    return expected
+
+
+def test_removed_strings_match_brute_force(docs, texts, no_docs):
     rows = remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == _without_repeats(texts)
     assert all(r.rest.block == "b" and r.rest.n == 7 for r in rows)
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_strings_repeated_inside_a_document_are_removed_at_every_place(spark):
+    rng = random.Random(8)
+    line = sentence(rng, 40)
+    # the later texts share only the middle of the line with the first, so that passages are not equal as a whole
+    longer = f"{sentence(rng, 6)} {line[20:150]} {sentence(rng, 6)}"
+    texts = [(1, f"{sentence(rng, 60)} {line} {sentence(rng, 60)}")]
+    texts += [(2, " ".join(f"{longer} {sentence(rng, 9)}" for _ in range(20))), (3, f"{line} {sentence(rng, 5)} " * 20)]
+    # one partition, and so one block, for each text
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, len(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
+    assert got == _without_repeats(texts)
+
+
 def test_passages_that_documents_share_are_found(docs, no_docs):
     found = similar_passages(docs).collect()
     assert set(range(60, 65)) | set(range(40, 44)) | set(range(50, 56)) <= {r.doc_id for r in found}
