@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from feedlane.llm.compact_windows import compact_windows, similar_passages
+from feedlane.llm.compact_windows import compact_windows, passages, similar_passages
 from feedlane.llm.components import components
 from feedlane.llm.ngram_join import near_duplicates
 from feedlane.llm.suffix_dedup import remove_repeats
@@ -81,6 +81,52 @@ def test_passages_that_documents_share_are_found(docs, no_docs):
     assert similar_passages(no_docs).count() == 0
 
 
+def _shingles_with_changes(changes, n):
+    """Numbers for the five-word shingles of n words, and of the same words with some changed."""
+    a = np.arange(n - 4)
+    b = a.copy()
+    for k in changes:
+        b[max(0, k - 4) : k + 1] += 1_000_000 + 1000 * k
+    return a.astype(np.uint64), b.astype(np.uint64)
+
+
+def _similar_spans(a, b, length, similarity):
+    """All spans of ``a`` whose counterpart in ``b`` is similar."""
+    place = {v: k for k, v in reversed(list(enumerate(b.tolist())))}
+    out = []
+    for i in range(len(a)):
+        for j in range(i + length, len(a) + 1):
+            x = a[i:j].tolist()
+            at = [place[v] for v in x if v in place]
+            y = set(b[min(at) : max(at) + 1].tolist()) if at else set()
+            if len(y & set(x)) >= similarity * len(y | set(x)):
+                out.append((i, j - 1))
+    return out
+
+
+def test_a_similar_passage_beside_a_less_similar_one_is_found():
+    a, b = _shingles_with_changes([20, 60, 100, *range(131, 240, 22)], 240)
+    found = passages(a, b, 46, 0.75)
+    assert found and all(f[0] >= 0.75 for f in found)
+    assert any(f[1] < 60 < f[2] for f in found)
+
+
+def test_no_similar_passage_is_left_beside_those_found():
+    rng = random.Random(4)
+    hits = 0
+    for turn in range(40):
+        a, b = _shingles_with_changes(sorted(rng.sample(range(90), rng.randint(2, 9))), 90)
+        if turn % 3 == 1:
+            b = np.delete(b, slice(30, 36))
+        if turn % 3 == 2:
+            a, b = a % np.uint64(50), b % np.uint64(50)
+        found, spans = passages(a, b, 20, 0.75), _similar_spans(a, b, 20, 0.75)
+        assert {f[1:3] for f in found} <= set(spans)
+        assert all(any(f[1] <= j and i <= f[2] for f in found) for i, j in spans)
+        hits += bool(spans)
+    assert 0 < hits
+
+
 def test_compact_windows_are_subtrees_of_the_cartesian_tree():
     rng = np.random.default_rng(5)
     shingles = rng.integers(0, 1 << 63, 200).astype(np.uint64)
