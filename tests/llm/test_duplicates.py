@@ -81,6 +81,17 @@ def test_passages_that_documents_share_are_found(docs, no_docs):
     assert similar_passages(no_docs).count() == 0
 
 
+def test_documents_between_the_first_and_last_of_a_template_are_paired(spark):
+    rng = random.Random(6)
+    template = sentence(rng, 70).split(" ")
+    # the outer versions have every ninth word changed, at other places in each, and together hold all of the template's shingles
+    edited = lambda k: " ".join(w if (n + k) % 9 else f"{w}{k}" for n, w in enumerate(template))
+    texts = [(k, edited(k)) for k in (*range(1, 31), *range(51, 81))] + [(k, f"{sentence(rng, 30)} {' '.join(template)} {sentence(rng, 30)}") for k in (41, 42)]
+    rows = similar_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(41, 42), (42, 41)} <= {(r.doc_id, r.other_id) for r in rows}
+    assert all(r.n_words >= 50 and r.similarity >= 0.75 for r in rows)
+
+
 def _shingles_with_changes(changes, n):
     """Numbers for the five-word shingles of n words, and of the same words with some changed."""
     a = np.arange(n - 4)
