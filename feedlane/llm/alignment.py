@@ -35,6 +35,8 @@ from feedlane.llm.storage import read_documents, stored
 
 #: Characters in a range of a long text.
 RANGE = 1 << 19
+#: Text bytes that are aligned together.
+BLOCK_BYTES = 4 << 20
 #: Fragments that one step of the tree joins.
 FAN_IN = 32
 #: Characters to look through, on either side of a cut, for a place where no token reaches across.
@@ -141,6 +143,17 @@ def cut_ranges(text: str, size: int = RANGE) -> list[tuple[str, int, int]]:
     return [(text[begin:until], length(begin, low), length(begin, high)) for (begin, low, _), (_, high, until) in zip(edges[:-1], edges[1:], strict=True)]
 
 
+def encode_short(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[pa.RecordBatch]:
+    """``SPANS`` of whole texts; those without text, or whose bytes a tokenizer doesn't keep, have no tokens."""
+    for batch in slices(batches, "text", BLOCK_BYTES):
+        rows = []
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            tokens, sound = pair.encode(f" {text}") if text else (Tokens(), False)
+            tokens = tokens if sound else Tokens()
+            rows.append((None, doc_id, 0, 0, 1, tokens.a.tobytes(), tokens.b.tobytes()))
+        yield _table(rows, SPANS)
+
+
 def encode_ranges(docs: DataFrame, first: str, second: str, size: int = RANGE) -> DataFrame:
     """``TOKENS``: the ids of each byte range, and where its first tokens begin, counted from the range's begin."""
 
@@ -149,7 +162,7 @@ def encode_ranges(docs: DataFrame, first: str, second: str, size: int = RANGE) -
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ranges = cut_ranges(f" {text}", size) if text else [("", 0, 0)]
+                ranges = cut_ranges(f" {text}", size)
                 rows += [(doc, doc_id, part, len(ranges), *r) for part, r in enumerate(ranges)]
                 doc += 1
             yield _table(rows, RANGES)
@@ -159,22 +172,17 @@ def encode_ranges(docs: DataFrame, first: str, second: str, size: int = RANGE) -
         for batch in slices(batches, "text"):
             rows = []
             for doc, doc_id, part, parts, text, skip, take in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens, sound = pair.encode(text) if text else (Tokens(), False)
-                if parts > 1:
-                    own, begins = [], []
-                    for ids, ends in zip((tokens.a, tokens.b), pair.ends(tokens), strict=True):
-                        low, high = np.searchsorted(ends, (skip, take), side="right")
-                        own.append(ids[low:high])
-                        begins.append(int(ends[low - 1] if low else 0) - skip)
-                    tokens = Tokens(*own)
-                else:
-                    begins = (0, 0)
-                rows.append((doc, doc_id, part, parts, sound, tokens.a.tobytes(), tokens.b.tobytes(), *begins))
+                tokens, sound = pair.encode(text)
+                own, begins = [], []
+                for ids, ends in zip((tokens.a, tokens.b), pair.ends(tokens), strict=True):
+                    low, high = np.searchsorted(ends, (skip, take), side="right")
+                    own.append(ids[low:high].tobytes())
+                    begins.append(int(ends[low - 1] if low else 0) - skip)
+                rows.append((doc, doc_id, part, parts, sound, *own, *begins))
             yield _table(rows, TOKENS)
 
-    ranges = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, RANGES), "ranges")
-    long = ranges.filter("parts > 1").repartition("doc", "part")
-    return stored(ranges.filter("parts = 1").unionByName(long).mapInArrow(encode, TOKENS), "tokens")
+    ranges = stored(docs.mapInArrow(cut, RANGES), "ranges")
+    return stored(ranges.repartition("doc", "part").mapInArrow(encode, TOKENS), "tokens")
 
 
 def fragment(tokens: Tokens, a_ends: np.ndarray, b_ends: np.ndarray, part: int) -> tuple[Fragment, Tokens]:
@@ -190,9 +198,9 @@ def fragment(tokens: Tokens, a_ends: np.ndarray, b_ends: np.ndarray, part: int)
 
 
 def whole_groups(encoded: DataFrame, first: str, second: str) -> DataFrame:
-    """``SPANS``: tokens of all texts, in stretches that begin and end with a group; ``part`` and ``place`` order a text's."""
-    sound = encoded.filter("parts > 1").groupBy("doc").agg(F.every("sound").alias("all_sound")).filter("all_sound").drop("all_sound")
-    long = encoded.filter("parts > 1").join(sound, "doc", "left_semi")
+    """``SPANS`` of texts in ranges: stretches that begin and end with a group; ``part`` and ``place`` order a text's."""
+    unsound = encoded.groupBy("doc", "doc_id").agg(F.every("sound").alias("sound")).filter("not sound").drop("sound")
+    long = encoded.join(unsound.select("doc"), "doc", "left_anti")
     fragments = "doc long, doc_id long, parts int, part int, ending int, closed boolean, a binary, b binary, tail_a binary, tail_b binary, joined array<struct<part:int,a:binary,b:binary>>"
     names = [f.split()[0] for f in fragments.split(", ")]
 
@@ -223,11 +231,11 @@ def whole_groups(encoded: DataFrame, first: str, second: str) -> DataFrame:
     while width > 1:
         tree, width = tree.groupBy("doc", F.expr(f"part div {FAN_IN}")).applyInPandas(join, fragments), -(-width // FAN_IN)
     closed = tree.select("doc", "doc_id", "parts", F.explode("joined").alias("j"))
-    return (
-        encoded.filter("parts = 1 and sound").select("doc", "doc_id", "part", F.lit(1).alias("place"), "parts", "a", "b")
-        .unionByName(split_up.select("doc", "doc_id", "part", F.lit(1).alias("place"), "parts", F.col("whole_a").alias("a"), F.col("whole_b").alias("b")))
-        .unionByName(closed.select("doc", "doc_id", "j.part", F.lit(0).alias("place"), "parts", "j.a", "j.b"))
-    )
+    whole = split_up.select("doc", "doc_id", "part", F.lit(1).alias("place"), "parts", F.col("whole_a").alias("a"), F.col("whole_b").alias("b"))
+    across = closed.select("doc", "doc_id", "j.part", F.lit(0).alias("place"), "parts", "j.a", "j.b")
+    empty = F.lit(b"")
+    none = unsound.select("doc", "doc_id", *(F.lit(k).alias(c) for c, k in (("part", 0), ("place", 0), ("parts", 1))), empty.alias("a"), empty.alias("b"))
+    return whole.unionByName(across).unionByName(none)
 
 
 @cache
@@ -256,35 +264,37 @@ def described_groups(tokens: Tokens, a_groups: np.ndarray, b_groups: np.ndarray)
 ALIGNED = "doc long, doc_id long, part int, place int, parts int, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups binary"
 
 
-def align(spans: DataFrame, first: str, second: str) -> DataFrame:
-    """Blocks of aligned stretches: ``rows`` (``ALIGNED``), the distinct ``links`` between ids with their counts, and which link each overlap is."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, block = tokenizer_pair(first, second), TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "a", 4 << 20):
-            rows, links = [], []
-            for doc, doc_id, part, place, parts, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens = Tokens.read(a, b)
-                a_ends, b_ends = pair.ends(tokens)
-                common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-                text = described_groups(tokens, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)) if len(common) else b""
-                # two tokens overlap in one stretch of bytes, which ends where one of them ends
-                ends = np.union1d(a_ends, b_ends)
-                links.append(tokens.a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | tokens.b[np.searchsorted(b_ends, ends)])
-                digest = hashlib.sha256(text).hexdigest() if parts == 1 else None
-                rows.append((doc, doc_id, part, place, parts, len(tokens.a), len(tokens.b), len(common), len(ends), digest, None if parts == 1 else text))
-            distinct, number, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-            table = _table(rows, ALIGNED)
-            whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), whole(pa.StructArray.from_arrays(table.columns, table.schema.names)), whole(pa.array(distinct)), whole(pa.array(counts)), pa.array([number.astype(np.uint32).tobytes()], pa.binary())],
-                ["block", "rows", "links", "counts", "overlaps"],
-            )
-            block += 1
-
-    columns = [f.split()[0] for f in SPANS.split(", ")]
-    kinds = ",".join(f.replace(" ", ":") for f in ALIGNED.split(", "))
-    return stored(spans.select(*columns).mapInArrow(run, f"block long, rows array<struct<{kinds}>>, links array<long>, counts array<long>, overlaps binary"), "aligned")
+def align_spans(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[pa.RecordBatch]:
+    """Blocks of aligned stretches: ``rows`` (``ALIGNED``), the distinct ``links`` between ids with their ``counts``, and which link each overlap is."""
+    block = TaskContext.get().partitionId() << 32
+    whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+    for batch in batches:
+        rows, links = [], [np.zeros(0, np.int64)]
+        for doc, doc_id, part, place, parts, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            tokens = Tokens.read(a, b)
+            a_ends, b_ends = pair.ends(tokens)
+            common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+            text = described_groups(tokens, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)) if len(common) else b""
+            # two tokens overlap in one stretch of bytes, which ends where one of them ends
+            ends = np.union1d(a_ends, b_ends)
+            links.append(tokens.a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | tokens.b[np.searchsorted(b_ends, ends)])
+            digest = None if parts > 1 else hashlib.sha256(text).hexdigest() if text else ""
+            rows.append((doc, doc_id, part, place, parts, len(tokens.a), len(tokens.b), len(common), len(ends), digest, text if parts > 1 else None))
+        distinct, number, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+        # the most frequent links have the smallest numbers, and equal places of all numbers stand together: this packs well
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(order), "<u4")
+        rank[order] = np.arange(len(order))
+        overlaps = pa.compress(rank[number].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+        table = _table(rows, ALIGNED)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block]), whole(pa.StructArray.from_arrays(table.columns, table.schema.names)), whole(pa.array(distinct[order])), whole(pa.array(counts[order])), pa.array([overlaps], pa.binary())],
+            ["block", "rows", "links", "counts", "overlaps"],
+        )
+        block += 1
+
+
+BLOCKS = f"block long, rows array<struct<{','.join(f.replace(' ', ':') for f in ALIGNED.split(', '))}>>, links array<long>, counts array<long>, overlaps binary"
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -306,18 +316,21 @@ def scored(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 rows, known = batch["rows"][k].values, batch["known"][k].values
-                at = known.field("at").to_numpy()
-                n, best = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-                n[at], best[at] = known.field("n").to_numpy(), known.field("best").to_numpy(zero_copy_only=False)
-                overlaps = np.frombuffer(batch["overlaps"][k].as_buffer(), np.uint32)
                 edges = np.concatenate([[0], np.cumsum(rows.field("n_links").to_numpy())])
+                n, best = np.zeros(edges[-1], np.int64), np.zeros(edges[-1], np.int64)
+                overlaps = np.zeros(0, np.int64)
+                if known is not None:
+                    at = known.field("at").to_numpy()
+                    n[at], best[at] = known.field("n").to_numpy(), known.field("best").to_numpy(zero_copy_only=False)
+                    planes = pa.decompress(batch["overlaps"][k].as_buffer(), 4 * int(edges[-1]), "zstd")
+                    overlaps = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
                 sums = [np.diff(np.concatenate([[0], np.cumsum(x[overlaps])])[edges]) for x in (best, n)]
                 yield pa.RecordBatch.from_arrays([*rows.flatten(), *map(pa.array, sums)], [f.split()[0] for f in SCORED.split(", ")])
 
     wanted = aligned.select("block", F.posexplode("links").alias("at", "link"))
     links = counts.select((F.shiftleft("a", 32).bitwiseOR(F.col("b"))).alias("link"), "n", "best")
     known = wanted.join(links, "link").groupBy("block").agg(F.collect_list(F.struct("at", "n", "best")).alias("known"))
-    return aligned.join(known, "block").select("rows", "overlaps", "known").mapInArrow(run, SCORED)
+    return aligned.join(known, "block", "left").select("rows", "overlaps", "known").mapInArrow(run, SCORED)
 
 
 SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -340,8 +353,12 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, size: int = RANGE
     tokens: zeros and an empty digest.  Repeated rows are aligned and counted
     each, NULL ids stay NULL, and other columns are ignored.
     """
-    encoded = encode_ranges(docs, first, second, size)
-    aligned = align(whole_groups(encoded, first, second), first, second)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    is_long = F.coalesce(F.length("text") > size, F.lit(False))
+    spans = whole_groups(encode_ranges(docs.filter(is_long), first, second, size), first, second)
+    whole = docs.filter(~is_long).mapInArrow(lambda batches: align_spans(encode_short(batches, tokenizer_pair(first, second)), tokenizer_pair(first, second)), BLOCKS)
+    parts = spans.select([f.split()[0] for f in SPANS.split(", ")]).mapInArrow(lambda batches: align_spans(slices(batches, "a", BLOCK_BYTES), tokenizer_pair(first, second)), BLOCKS)
+    aligned = stored(whole.unionByName(parts), "aligned")
     rows = stored(scored(aligned, link_counts(aligned)), "scored")
 
     def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -364,10 +381,8 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, size: int = RANGE
     long = rows.filter("parts > 1")
     ordered = long.select("doc", "part", "place", "groups").repartition("doc").sortWithinPartitions("doc", "part", "place")
     sums = long.groupBy("doc", "doc_id").agg(*(F.sum(c).alias(c) for c in SUMS))
-    columns = ["doc", "doc_id", *SUMS, "groups_sha256"]
-    found = rows.filter("parts = 1").select(columns).unionByName(sums.join(ordered.mapInPandas(digest, "doc long, groups_sha256 string"), "doc").select(columns))
-    without = encoded.filter("part = 0").select("doc", "doc_id").join(found, "doc", "left_anti")
-    return found.select(columns[1:]).unionByName(without.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in SUMS), F.lit("").alias("groups_sha256")))
+    columns = ["doc_id", *SUMS, "groups_sha256"]
+    return rows.filter("parts = 1").select(columns).unionByName(sums.join(ordered.mapInPandas(digest, "doc long, groups_sha256 string"), "doc").select(columns))
 
 
 def aligned_documents(spark: SparkSession, root: str, first: str | None = None, second: str | None = None) -> DataFrame:
