@@ -33,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlane.session import stored
+
 # Buckets per power of two of |value|; sets the width of a coarse bucket.
 BUCKETS_PER_OCTAVE = 64
 # Equal-width sub-buckets per bucket at each refinement, and refinements.
@@ -93,7 +95,8 @@ def weighted_median(
     w = F.col(weight)
     if nulls == "ignore":
         w = F.when(v.isNotNull(), w).otherwise(F.lit(0))
-    grouped = hist.groupBy(*keys, value).agg(F.sum(w).cast("bigint").alias("_w"))
+    # Every later step reads this copy, so what made the histogram runs once.
+    grouped = stored(hist.groupBy(*keys, value).agg(F.sum(w).cast("bigint").alias("_w")), "histogram")
     resolutions = [BUCKETS_PER_OCTAVE * SUB_BUCKETS**depth for depth in range(REFINEMENTS + 1)]
     grouped = grouped.withColumns({f"_b{d}": order_bucket(v, r) for d, r in enumerate(resolutions)})
 

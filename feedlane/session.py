@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedlane import __version__
 
@@ -64,6 +65,17 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared state folder and read it back.
+
+    What reads the result repeats none of the work before it, also after
+    executors were lost.
+    """
+    path = f"{state_root(df.sparkSession)}/feedlane/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs.
 

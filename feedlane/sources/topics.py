@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,16 @@ def read_topic(spark: SparkSession, root: str, topic: str, schema: StructType, p
     return df
 
 
+def read_topic_lines(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """``value, partition``: the lines of one topic as text; none if nothing has been landed yet."""
+    schema = "value string, partition int"
+    try:
+        lines = spark.read.schema(f"{schema}, batch_id long").option("lineSep", "\n").text(topic_path(root, topic))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return lines.select("value", "partition")
+
+
 def write_topic(df: DataFrame, root: str, topic: str) -> None:
     """Land rows as JSON lines per partition folder, NULL written as null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("partition").json(

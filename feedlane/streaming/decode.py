@@ -9,8 +9,11 @@ object yields a row of NULLs, flagged in ``malformed``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlane import schemas
 
@@ -32,17 +35,23 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone & member, F.lit(False))
 
 
-def decode(df: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed payload fields of one entity's records, plus ``malformed``.
+def with_number_texts(text: Column, names: list[str]) -> Column:
+    """JSON text in which the numbers of fields ``names`` are quoted.
 
-    ``keep`` names record columns (``sequence_number``, ``arrival_time``,
-    ...) carried along.
+    ``from_json`` reads a number into a text field by its value (1.50 becomes
+    1.5); quoted, it keeps its characters.
     """
-    schema = schemas.PAYLOADS[topic]
-    text = payload_text(F.col("data"))
+    if not names:
+        return text
+    return F.regexp_replace(text, rf'(?<!\\)("(?:{"|".join(map(re.escape, names))})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+
+
+def typed_fields(df: DataFrame, text: Column, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fields of ``schema`` read from JSON ``text``, plus ``malformed``; ``keep`` names columns carried along."""
+    texts = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
     parsed = df.select(
         *keep,
-        F.from_json(text, schema, {"allowNonNumericNumbers": "false"}).alias("_p"),
+        F.from_json(with_number_texts(text, texts), schema, {"allowNonNumericNumbers": "false"}).alias("_p"),
         (~is_json_object(text)).alias("malformed"),
     )
     fields = []
@@ -54,6 +63,15 @@ def decode(df: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsed.select(*keep, *fields, "malformed")
 
 
+def decode(df: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed payload fields of one entity's records, plus ``malformed``.
+
+    ``keep`` names record columns (``sequence_number``, ``arrival_time``,
+    ...) carried along.
+    """
+    return typed_fields(df, payload_text(F.col("data")), schemas.PAYLOADS[topic], keep)
+
+
 def records_of(df: DataFrame, topic: str) -> DataFrame:
     """Records of one entity's stream."""
     return df.filter(F.col("stream_name") == schemas.STREAM_NAMES[topic])
@@ -87,7 +105,12 @@ def _float_sql(field: str) -> str:
 
 
 def _text_sql(field: str) -> str:
-    return f"json_extract_string(obj, '$.{field}')"
+    """A text, or the characters of a number."""
+    number = f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'
+    return (
+        f"CASE WHEN json_type(obj, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN regexp_extract(obj, '{number}', 1) "
+        f"ELSE json_extract_string(obj, '$.{field}') END"
+    )
 
 
 # The lenient time rule of ``lenient_time`` for column {c}.
@@ -97,11 +120,29 @@ LENIENT_TIME_SQL = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[
   END"""
 
 
+def _long_sql(field: str) -> str:
+    v = f"json_extract_string(obj, '$.{field}')"
+    return f"CASE WHEN json_type(obj, '$.{field}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+def _double_sql(field: str) -> str:
+    return f"CASE WHEN json_type(obj, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(obj, '$.{field}') AS DOUBLE) END"
+
+
+_PARTS = {"int": _int_sql, "float": _float_sql, "text": _text_sql, "string": _text_sql, "bigint": _long_sql, "double": _double_sql}
+
+
+def archived_feed_sql(topic: str) -> str:
+    """A feed as its declared types read it from the stream's payloads."""
+    fields = [f for f in schemas.FEEDS[topic].fields if f.name != "partition"]
+    cols = ", ".join(f'{_PARTS[f.dataType.simpleString()](f.name)} AS "{f.name}"' for f in fields)
+    return f"SELECT {cols} FROM ({_RECORDS_SQL.format(stream=schemas.STREAM_NAMES[topic])})"
+
+
 def _decoded_sql(topic: str, fields: list[tuple[str, str]]) -> str:
     from feedlane.schemas import STREAM_NAMES
 
-    parts = {"int": _int_sql, "float": _float_sql, "text": _text_sql}
-    cols = ", ".join(f"{parts[kind](name)} AS \"{name}\"" for name, kind in fields)
+    cols = ", ".join(f"{_PARTS[kind](name)} AS \"{name}\"" for name, kind in fields)
     return (
         f"SELECT sequence_number, stream_name, shard_id, partition_key, CAST(arrival_time AS TIMESTAMP) AS arrival_time, "
         f"obj IS NULL AS malformed, {cols} FROM ({_RECORDS_SQL.format(stream=STREAM_NAMES[topic])})"

@@ -19,6 +19,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlane import schemas
 from feedlane.functions import full_name
 from feedlane.plans.cleaning import (
     FOLLOWER_COUNT_SQL,
@@ -33,6 +34,7 @@ from feedlane.plans.cleaning import (
     require_complete,
 )
 from feedlane.session import job_folder, use_utc
+from feedlane.sources.topics import read_topic_lines, topic_path
 from feedlane.streaming.decode import (
     DECODED_GEO_SQL,
     DECODED_PIN_SQL,
@@ -50,6 +52,7 @@ from feedlane.streaming.sinks import (
     read_latest,
     read_table,
     refuse_new_checkpoint_on_full_table,
+    write_each_batch,
 )
 from feedlane.streaming.source import read_records
 
@@ -179,40 +182,37 @@ def shard_number(shard_id) -> F.Column:
     return F.regexp_extract(shard_id, r"([0-9]+)$", 1).cast("int")
 
 
-def archive_stream_to_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Land stream payloads as JSON-lines text under topics/<topic>/partition=<p>/.
+def land_topics(records: DataFrame, root: str, once: bool = True, interval: str | None = None):
+    """Land stream payloads as text, one line each, under ``<root>/topics/<topic>/partition=<p>/``.
 
-    One file-sink query per topic, each with its own checkpoint, so a restart
-    neither loses nor repeats lines.  Returns the archive read back.
+    One query lands all topics.  A micro-batch has a folder of its own in each
+    partition, which a retry overwrites, so no line is lost or repeated.  Line
+    feeds and carriage returns in a payload, which JSON only allows between
+    its values, become tabs.
     """
-    records = landed_records(spark, root)
-    folder = job_folder(spark, "archive_stream_to_topics", root)
     lines = records.select(
         topic_of(F.col("stream_name")).alias("topic"),
         shard_number(F.col("shard_id")).alias("partition"),
-        payload_text(F.col("data")).alias("value"),
+        F.translate(payload_text(F.col("data")), "\n\r", "\t\t").alias("value"),
     )
-    topics = ("pin", "geo", "user")
-    for topic in topics:
-        append_to_table(
-            lines.filter(F.col("topic") == topic).select("value", "partition"),
-            f"{folder}/topics/{topic}",
-            f"{folder}/checkpoints/{topic}",
-            partition_by=("partition",),
-            fmt="text",
-        )
-    parts = []
-    for t in topics:
-        lines_read = spark.read.text(f"{folder}/topics/{t}")
-        if "partition" not in lines_read.columns:
-            # A topic with no records yet has no partition folders.
-            lines_read = lines_read.withColumn("partition", F.lit(None).cast("int"))
-        parts.append(lines_read.select(F.lit(t).alias("topic"), F.col("partition").cast("int").alias("partition"), "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        for topic in schemas.FEEDS:
+            writer = batch.filter(F.col("topic") == topic).drop("topic").write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy("partition", "batch_id").text(topic_path(root, topic))
+        batch.unpersist()
+
+    return write_each_batch(lines, f"{root}/topics", f"{root}/checkpoint", write_batch, once, interval, "text")
+
+
+def archive_stream_to_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stream's payloads as a topic archive; returns the archive's lines."""
+    records = landed_records(spark, root)
+    folder = job_folder(spark, "archive_stream_to_topics", root)
+    land_topics(records, folder)
+    topics = [read_topic_lines(spark, folder, t).select(F.lit(t).alias("topic"), "partition", "value") for t in schemas.FEEDS]
+    return topics[0].unionByName(topics[1]).unionByName(topics[2])
 
 
 def quarantine_query(records: DataFrame) -> DataFrame:
@@ -377,7 +377,8 @@ UNION ALL SELECT 'clean_user_stream', count(*) FROM ({CLEAN_USER_STREAM_SQL})
 
 ARCHIVE_STREAM_TO_TOPICS_SQL = """
 SELECT split_part(stream_name, '-', -1) AS topic,
-       CAST(regexp_extract(shard_id, '([0-9]+)$', 1) AS INTEGER) AS "partition", decode(data) AS value
+       CAST(regexp_extract(shard_id, '([0-9]+)$', 1) AS INTEGER) AS "partition",
+       translate(decode(data), chr(10) || chr(13), chr(9) || chr(9)) AS value
 FROM stream_records
 """
 

@@ -37,14 +37,14 @@ def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     return readable(lambda: spark.read.text(f"{checkpoint}/metadata").head())
 
 
-def table_has_rows(spark: SparkSession, table: str) -> bool:
-    """True when the Parquet table exists and holds at least one row."""
-    return readable(lambda: spark.read.parquet(table).head())
+def table_has_rows(spark: SparkSession, table: str, fmt: str = "parquet") -> bool:
+    """True when the table's folder, or a folder below it, holds at least one row in format ``fmt``."""
+    return readable(lambda: spark.read.format(fmt).option("recursiveFileLookup", "true").load(table).head())
 
 
-def refuse_new_checkpoint_on_full_table(spark: SparkSession, table: str, checkpoint: str) -> None:
+def refuse_new_checkpoint_on_full_table(spark: SparkSession, table: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Raise when a new checkpoint would write to a table that holds rows."""
-    if not checkpoint_started(spark, checkpoint) and table_has_rows(spark, table):
+    if not checkpoint_started(spark, checkpoint) and table_has_rows(spark, table, fmt):
         raise RuntimeError(
             f"refusing to start a new checkpoint {checkpoint} against the non-empty table {table}; "
             "resume with its original checkpoint or write to a new table"
@@ -68,19 +68,22 @@ def append_to_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     wait: bool = True,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a table.
+    """Append a stream to the table in folder ``table``, in storage format ``fmt``.
 
-    ``once`` processes the records available now and stops (waiting for it
-    unless ``wait`` is False); otherwise the query keeps running on the
-    default or ``interval`` trigger.
+    With a ``name`` the table is also known to the session's catalog by it,
+    and is added there if it isn't yet.  ``once`` processes the records
+    available now and stops (waiting for it unless ``wait`` is False);
+    otherwise the query keeps running on the default or ``interval`` trigger.
     """
     spark = df.sparkSession
-    refuse_new_checkpoint_on_full_table(spark, table, checkpoint)
+    refuse_new_checkpoint_on_full_table(spark, table, checkpoint, fmt)
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = _trigger(writer, once, interval).start(table)
+    writer = _trigger(writer, once, interval)
+    query = writer.option("path", table).toTable(name) if name else writer.start(table)
     if once and wait:
         query.awaitTermination()
     return query
@@ -120,9 +123,11 @@ def dedupe_stream(stream: DataFrame, keys: Sequence[str] | None = None, time: st
     return stream.dropDuplicates(list(keys) if keys else [c for c in stream.columns if c != time])
 
 
-def _each_batch(stream: DataFrame, table: str, checkpoint: str, write, once: bool = True, interval: str | None = None) -> StreamingQuery:
+def write_each_batch(
+    stream: DataFrame, table: str, checkpoint: str, write, once: bool = True, interval: str | None = None, fmt: str = "parquet"
+) -> StreamingQuery:
     """Run ``write(batch, batch_id)`` for every micro-batch of a table of batch folders."""
-    refuse_new_checkpoint_on_full_table(stream.sparkSession, table, checkpoint)
+    refuse_new_checkpoint_on_full_table(stream.sparkSession, table, checkpoint, fmt)
     query = _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), once, interval).start()
     if once:
         query.awaitTermination()
@@ -141,7 +146,7 @@ def maintain_counts(stream: DataFrame, table: str, checkpoint: str, once: bool =
         counts = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("records"))
         counts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    return _each_batch(stream, table, checkpoint, write_batch, once, interval)
+    return write_each_batch(stream, table, checkpoint, write_batch, once, interval)
 
 
 def read_counts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -182,7 +187,7 @@ def append_within_horizon(
             new = new.join(earlier, (new["_digest"] == earlier["_digest"]) & (apart <= minutes * 60_000_000), "left_anti")
         new.write.mode("overwrite").partitionBy("_hour").parquet(f"{table}/batch_id={batch_id}")
 
-    return _each_batch(stream, table, checkpoint, write_batch, once, interval)
+    return write_each_batch(stream, table, checkpoint, write_batch, once, interval)
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

@@ -49,6 +49,13 @@ def test_decode_rules(spark, scratch):
     assert got[7]["malformed"]
 
 
+def test_numbers_in_text_fields_keep_their_characters(spark, scratch):
+    texts = ['{"ind": 1, "country": 1.50}', '{"ind": 2, "country" : -1e3, "latitude": 1.50}', r'{"ind": 3, "country": "a \"country\": 7"}', '{"country":12345678901234567890.0}']
+    s.land(scratch, "a", [s.record(i, "geo", text, i) for i, text in enumerate(texts)])
+    got = decode(spark.read.schema(read_records(spark, scratch).schema).parquet(scratch), "geo")
+    assert _rows(got, "ind", "country", "latitude") == [(1, "1.50", None), (2, "-1e3", 1.5), (3, 'a "country": 7', None), (None, "12345678901234567890.0", None)]
+
+
 def test_only_one_json_object_is_well_formed(spark, scratch):
     good = '{"ind": 1, "latitude": 1.5, "country": "Peru"}'
     # Deliberately corrupted texts: more than one object, or brackets that close what they did not open.
@@ -245,7 +252,13 @@ def test_archive_restart_neither_loses_nor_repeats_lines(spark, scratch):
     again = jobs.archive_stream_to_topics(spark, root)
     assert again.count() == 4
     assert again.filter((F.col("topic") == "geo") & (F.col("value") == "{truncated")).count() == 2
-    assert sorted(os.listdir(os.path.join(_archive(spark, root), "topics", "geo"))) == ["_spark_metadata", "partition=0"]
+    assert [d for d in os.listdir(os.path.join(_archive(spark, root), "topics", "geo")) if d[0] not in "._"] == ["partition=0"]
+
+
+def test_a_payload_with_line_breaks_stays_one_line(spark, scratch):
+    root = os.path.join(scratch, "in")
+    s.land(root, "1", [s.record(1, "geo", '{"ind":\n 1,\r\n"country": "a\u2028b"}\r', 1)])
+    assert _rows(jobs.archive_stream_to_topics(spark, root), "topic", "value") == [("geo", '{"ind":\t 1,\t\t"country": "a\u2028b"}\t')]
 
 
 def _archive(spark, root):

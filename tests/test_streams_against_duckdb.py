@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from feedlane.streaming import jobs, metrics
+from feedlane.plans import refresh
+from feedlane.streaming import enrich, jobs, metrics
 from tests.conftest import as_bag, data_dir, duck
 
 CASES = {}
-for _module in (jobs, metrics):
+for _module in (jobs, metrics, enrich, refresh):
     for _name in dir(_module):
         _job = _name[:-4].lower()
         if _name.endswith("_SQL") and not _name.startswith("_") and callable(getattr(_module, _job, None)):
