@@ -23,7 +23,9 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 #: with one of them is encoded uncut.
 _UNSAFE = re.compile(r"[\x1c-\x1f]")
 
-CACHED_PIECES = 800_000
+#: Characters of the pieces that a worker keeps, and of the longest one worth keeping.
+CACHED_CHARACTERS = 16 << 20
+LONGEST_CACHED = 64
 
 
 @cache
@@ -36,7 +38,8 @@ class PieceEncoder:
     """``encode(texts)`` gives, for each text, the ``keep`` values of its pieces in order."""
 
     def __init__(self, path: str, keep: Callable) -> None:
-        self.tokenizer, self.keep, self.known = load(path), keep, {}
+        self.tokenizer, self.keep, self.known, self.held = load(path), keep, {}, 0
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         # what the vocabulary makes no difference between is made equal, so that fewer pieces are distinct
         self.drops_space = ids(" a\n b ") == ids("a b")
@@ -46,20 +49,29 @@ class PieceEncoder:
         if _UNSAFE.search(text):
             return [text]
         if self.lowers and "Σ" not in text:  # how Python lowers a sigma depends on where it stands
-            text = text.lower()
+            lowered = text.lower()
+            # an added token counts only as it is written, so no other text may turn into one
+            text = text if any(token in lowered for token in self.added) else lowered
         return text.split() if self.drops_space else _PIECE.findall(text)
 
     def encode(self, texts: list[str]) -> list[list]:
         pieces = [self.cut(t) for t in texts]
-        if len(self.known) > CACHED_PIECES:
+        if self.held > CACHED_CHARACTERS:
             self.known.clear()
+            self.held = 0
         known = self.known
         new = [p for p in set(chain.from_iterable(pieces)) if p not in known]
         for begin in range(0, len(new), 20_000):
             part = new[begin : begin + 20_000]
             encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             known.update(zip(part, map(self.keep, encodings), strict=True))
-        return [list(map(known.__getitem__, p)) for p in pieces]
+        found = [list(map(known.__getitem__, p)) for p in pieces]
+        self.held += sum(map(len, new))
+        for piece in new:
+            if len(piece) > LONGEST_CACHED:
+                del known[piece]
+                self.held -= len(piece)
+        return found
 
 
 @cache

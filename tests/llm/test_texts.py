@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from feedlane.llm import chat, decontamination, fingerprints, packing, quality, toxicity
 from feedlane.llm.storage import read_documents
 from feedlane.llm.token_counts import count_tokens
+from feedlane.llm.tokenizing import LONGEST_CACHED, PieceEncoder
 from tests.llm.conftest import data_dir, tokenizer
 
 
@@ -25,6 +27,18 @@ def test_token_counts_are_the_library_s(docs, texts, no_docs):
     assert count_tokens(no_docs, path).count() == 0
 
 
+def test_pieces_encode_as_whole_texts_do():
+    rng = random.Random(4)
+    # made-up mixtures of control strings in any case, white space and odd characters
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|startoftext|>", "Ab", "é", "İ", "Σ", "'S", "12", " ", "  ", "\n", "\x85", "\u2003", "x" * 70, "!?"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library, encoder = Tokenizer.from_file(tokenizer(name)), PieceEncoder(tokenizer(name), lambda e: e.ids)
+        for text, pieces in zip(texts, encoder.encode(texts), strict=True):
+            assert [i for ids in pieces for i in ids] == library.encode(text, add_special_tokens=False).ids, (name, text)
+        assert max(map(len, encoder.known)) <= LONGEST_CACHED and encoder.held == sum(map(len, encoder.known))
+
+
 def test_packing_holds_every_token_once(docs, texts, no_docs):
     path = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
