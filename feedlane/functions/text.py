@@ -102,3 +102,10 @@ def save_path(c: Column) -> Column:
 def full_name(first: Column, last: Column) -> Column:
     """First and last name joined by one space, NULL parts skipped, untrimmed."""
     return F.concat_ws(" ", first, last)
+
+
+def tags_of(tag_list: Column) -> Column:
+    """The distinct tags of a comma-separated list, without surrounding white space; none for NULL and placeholder lists."""
+    listed = F.coalesce(null_placeholder("tag_list", tag_list), F.lit(""))
+    stripped = F.transform(F.split(listed, ","), lambda tag: F.regexp_replace(tag, r"^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(stripped, lambda tag: tag != ""))

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from feedlane.plans import refresh
-from feedlane.streaming import enrich, jobs, metrics
+from feedlane.plans import refresh, unify
+from feedlane.streaming import drift, enrich, jobs, metrics
 from tests.conftest import as_bag, data_dir, duck
 
 CASES = {}
-for _module in (jobs, metrics, enrich, refresh):
+for _module in (jobs, metrics, drift, enrich, refresh, unify):
     for _name in dir(_module):
         _job = _name[:-4].lower()
         if _name.endswith("_SQL") and not _name.startswith("_") and callable(getattr(_module, _job, None)):
@@ -31,4 +31,4 @@ def test_stream_job_matches_statement(spark, name):
 
 
 def test_every_stream_job_with_a_fixed_result_has_a_statement():
-    assert len(CASES) >= 18
+    assert len(CASES) >= 23
