@@ -2,44 +2,20 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_SUMMARY = StructType([StructField("value", StringType()), StructField("count", LongType())])
 
-
-def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 10_000) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows, with estimates.
 
-    Each partition is summarized by Misra-Gries with ``counters`` counters
-    (``mapInPandas``; memory is one Arrow batch plus the summary), and the
-    summaries are summed.  A value's estimate undercounts it by at most
-    rows / (counters + 1).  Reported: every value whose estimate is at least
-    (share - 1/(counters+1)) x rows, which includes every value holding
-    ``share`` of the rows.  Each summary also carries its partition's row
-    count as one row with a NULL value; the summed summaries (at most
-    ``counters`` rows per partition) are kept while that total is read.
+    One frequent-items sketch with ``counters`` counters, merged from those of
+    all partitions.  An estimate is off by at most 3.5 / ``counters`` of the
+    rows.  Reported is every value whose estimate is at most that far below
+    ``share``.
     """
-
-    def summarize(batches):
-        summary: dict = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            for value, n in batch[column].dropna().value_counts().items():
-                summary[value] = summary.get(value, 0) + int(n)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {v: c - cut for v, c in summary.items() if c > cut}
-        yield pd.DataFrame({"value": [*summary, None], "count": [*summary.values(), rows]})
-
-    summaries = df.select(column).mapInPandas(summarize, _SUMMARY)
-    summed = summaries.groupBy("value").agg(F.sum("count").alias("estimate")).persist()
-    total = summed.filter(F.col("value").isNull()).select("estimate").first()
-    rows = total[0] if total else 0
-    threshold = (share - 1.0 / (counters + 1)) * rows
-    return summed.filter(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(threshold))).select(
-        F.col("value").alias(column), F.col("estimate").cast("bigint").alias("estimate")
-    )
+    most = min(counters, int(2 / share) + 1)
+    sketch = F.expr(f"approx_top_k(`{column}`, {most}, {counters}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count("*").alias("rows"), sketch.alias("top")).select("rows", F.explode("top").alias("top"))
+    found = found.filter(F.col("top.count") >= (share - 3.5 / counters) * F.col("rows"))
+    return found.select(F.col("top.item").alias(column), F.col("top.count").alias("estimate"))

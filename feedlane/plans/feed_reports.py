@@ -107,17 +107,9 @@ def median_followers_by_poster(spark: SparkSession, root: str) -> DataFrame:
     return weighted_median(hist, ["poster_name"], "follower_count", "weight", out="median_follower_count")
 
 
-def frequent_posters_approx(spark: SparkSession, root: str, share: float = 0.01, counters: int = 1000) -> DataFrame:
-    """Accounts holding at least ``share`` of all clean posts, in one pass.
-
-    Misra-Gries summaries with ``counters`` counters per partition undercount
-    an account by at most 1/(counters+1) of the posts; accounts whose
-    estimate reaches ``share`` minus that bound are reported.
-    """
-    pin = _pin(spark, root).select("poster_name")
-    return heavy_hitters(pin, "poster_name", share, counters).select(
-        "poster_name", F.col("estimate").alias("posts_estimate")
-    )
+def frequent_posters_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Accounts holding at least ``share`` of all clean posts, found in one pass by a sketch."""
+    return heavy_hitters(_pin(spark, root).select("poster_name"), "poster_name", share).withColumnRenamed("estimate", "posts_estimate")
 
 
 def _geo_points(spark: SparkSession, root: str) -> DataFrame:

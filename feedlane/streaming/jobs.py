@@ -49,9 +49,10 @@ from feedlane.streaming.sinks import (
     append_to_table,
     append_within_horizon,
     maintain_latest,
+    merge_latest,
     read_latest,
+    read_merged,
     read_table,
-    refuse_new_checkpoint_on_full_table,
     write_each_batch,
 )
 from feedlane.streaming.source import read_records
@@ -287,31 +288,13 @@ def accepted_users_query(records: DataFrame) -> DataFrame:
 def upsert_latest_user_by_ind(spark: SparkSession, root: str) -> DataFrame:
     """Keep, per event key, the latest accepted user record from the stream.
 
-    Each micro-batch is reduced to its newest record per key and merged into
-    the table; reading the table keeps the highest sequence number per key,
-    so the result does not depend on micro-batch boundaries or restarts.
+    Each micro-batch is merged into the table, which holds the record of the
+    highest sequence number for each key, whatever the batches and restarts.
     """
-    records = landed_records(spark, root)
-    users = accepted_users_query(records)
+    users = accepted_users_query(landed_records(spark, root))
     folder = job_folder(spark, "upsert_latest_user_by_ind", root)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy("ind").agg(
-            F.max_by(F.struct("user_name", "age", "date_joined", "sequence_number"), "sequence_number").alias("r")
-        )
-        newest.select("ind", "r.*").write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
-
-    refuse_new_checkpoint_on_full_table(spark, f"{folder}/table", f"{folder}/checkpoint")
-    query = (
-        users.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(merge_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_latest(spark, f"{folder}/table", ["ind"], version="sequence_number").select(
-        "ind", "user_name", "age", "date_joined", "sequence_number"
-    )
+    merge_latest(users, f"{folder}/table", f"{folder}/checkpoint", ["ind"], "sequence_number")
+    return read_merged(spark, f"{folder}/table", users.schema)
 
 
 # --------------------------------------------------------------------------

@@ -228,6 +228,51 @@ def read_latest(
     return _newest_rows(versions, keys, order)
 
 
+def _current_buckets(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of each bucket in a table kept by ``merge_latest``; None if there is none."""
+    if not readable(lambda: spark.read.parquet(table).schema):
+        return None
+    rows = spark.read.parquet(table)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    versions: dict[int, list[int]] = {}
+    for bucket, version in rows.groupBy("_bucket").agg(F.max("batch_id")).collect():  # one row for each bucket
+        versions.setdefault(version, []).append(bucket)
+    current = F.lit(False)
+    for version, buckets in versions.items():
+        current = current | ((F.col("batch_id") == version) & F.col("_bucket").isin(buckets))
+    return rows.filter(current).drop("batch_id")
+
+
+def merge_latest(
+    df: DataFrame, table: str, checkpoint: str, keys: Sequence[str], order: str, buckets: int = 64, once: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Merge a stream into a table that holds one row per key, the one with the largest ``order``.
+
+    The table is cut into ``buckets`` by key.  A micro-batch writes a new
+    version of each bucket that it has rows for, in a folder that a retry
+    overwrites; read the table with ``read_merged``.
+    """
+    values = [c for c in df.columns if c not in keys]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        touched = [r[0] for r in new.select("_bucket").distinct().collect()]
+        old = _current_buckets(batch.sparkSession, table, batch_id)
+        if old is not None:
+            new = new.unionByName(old.filter(F.col("_bucket").isin(touched)))
+        merged = new.groupBy("_bucket", *keys).agg(F.max_by(F.struct(*values), order).alias("row"))
+        merged.select("_bucket", *keys, "row.*").write.mode("overwrite").partitionBy("_bucket").parquet(f"{table}/batch_id={batch_id}")
+
+    return write_each_batch(df, table, checkpoint, write_batch, once, interval)
+
+
+def read_merged(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of a table kept by ``merge_latest``, one per key."""
+    rows = _current_buckets(spark, table)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
+
+
 def compact_latest(
     spark: SparkSession, table: str, keys: Sequence[str], snapshot: str, version: Column | str = "batch_id"
 ) -> str:

@@ -16,8 +16,10 @@ from feedlane.streaming.sinks import (
     append_within_horizon,
     maintain_counts,
     maintain_latest,
+    merge_latest,
     read_counts,
     read_latest,
+    read_merged,
 )
 from feedlane.streaming.source import read_records
 from tests import streams as s
@@ -147,12 +149,32 @@ def test_upsert_keeps_highest_sequence_whatever_the_batches(spark, scratch):
     for per_trigger in (1, None):
         out = os.path.join(scratch, f"out-{per_trigger}")
         users = jobs.accepted_users_query(read_records(spark, root, max_files_per_trigger=per_trigger))
-        newest = users.groupBy("ind").agg(F.max_by(F.struct("user_name", "age", "date_joined", "sequence_number"), "sequence_number").alias("r")).select("ind", "r.*")
-        maintain_latest(newest, f"{out}/table", f"{out}/checkpoint", output_mode="update")
-        results.append(_rows(read_latest(spark, f"{out}/table", ["ind"], version="sequence_number"), "ind", "age", "sequence_number"))
+        for _ in range(2):  # a restart with nothing new changes nothing
+            merge_latest(users, f"{out}/table", f"{out}/checkpoint", ["ind"], "sequence_number", buckets=2)
+        merged = read_merged(spark, f"{out}/table", users.schema)
+        assert merged.columns == users.columns
+        results.append(_rows(merged, "ind", "age", "sequence_number"))
     assert results[0] == results[1] == [(1, 21, 2), (2, 50, 3)]
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+
+    def merge() -> None:
+        users = jobs.accepted_users_query(read_records(spark, root))
+        merge_latest(users, f"{out}/table", f"{out}/checkpoint", ["ind"], "sequence_number", buckets=16)
+
+    s.land(root, "1", [s.record(i, "user", s.user(i), i) for i in range(100)])
+    merge()
+    s.land(root, "2", [s.record(200, "user", s.user(7, age=77), 200), s.record(201, "user", s.user(500), 201)])
+    merge()
+    written = spark.read.parquet(f"{out}/table")
+    assert written.filter("batch_id = 0").select("_bucket").distinct().count() == 16
+    assert written.filter("batch_id = 1").select("_bucket").distinct().count() <= 2
+    ages = dict(_rows(read_merged(spark, f"{out}/table", written.drop("batch_id", "_bucket").schema), "ind", "age"))
+    assert len(ages) == 101 and ages[7] == 77 and ages[8] == 30
+
+
 def _horizon(spark, root, out, per_trigger=None):
     posts = jobs.arriving_posts_query(read_records(spark, root, max_files_per_trigger=per_trigger))
     append_within_horizon(posts, PIN_DEDUPE_COLUMNS, f"{out}/table", f"{out}/checkpoint")
