@@ -91,9 +91,10 @@ def ranks(shingles: np.ndarray, turn: int) -> np.ndarray:
 
 
 def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
-    """``turn, shingle, id`` and columns ``OF_SET``: under each order, the shingles of each set that a linked set must share one of.
+    """``turn, shingle, id, place`` and columns ``OF_SET``: under each order, the shingles of each set that a linked set must share one of.
 
-    With them come the set's size ``n``; ``reach``, the size of the largest set
+    ``place`` is the shingle's place in the whole set, from 0, where those that
+    no other document has come first.  With them come the set's size ``n``; ``reach``, the size of the largest set
     it can link with, given that its own shingles are lost to any overlap;
     ``weight``, how widely its shingles are spread on average; and how many of
     its shingles are in each of the ``CLASSES`` of levels.
@@ -101,12 +102,17 @@ def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "shingles"):
-            firsts, lengths, of_sets = [], [], []
+            firsts, places, lengths, of_sets = [], [], [], []
             for n, shingles in zip(part["n"].to_pylist(), part["shingles"], strict=True):
                 shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
                 # n - ceil(n * percent / 100) + 1 shingles, of which those that no other document has come first
-                length = n + (-n * percent) // 100 + 1 - (n - len(shingles))
-                firsts += [shingles[np.argpartition(ranks(shingles, turn), length - 1)[:length]] for turn in range(orders)]
+                own = n - len(shingles)
+                length = n + (-n * percent) // 100 + 1 - own
+                for turn in range(orders):
+                    rank = ranks(shingles, turn)
+                    first = np.argpartition(rank, length - 1)[:length]
+                    firsts.append(shingles[first[np.argsort(rank[first])]])
+                    places.append(np.arange(own, own + length, dtype=np.int32))
                 lengths.append(length)
                 levels = (shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)
                 classes = np.bincount(np.searchsorted(CLASSES, levels, side="right") - 1, minlength=len(CLASSES))
@@ -115,9 +121,9 @@ def prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
             ids = np.repeat(np.repeat(part["id"].to_numpy(), orders), repeats)
             turns = np.repeat(np.tile(np.arange(orders, dtype=np.int32), part.num_rows), repeats)
             of_sets = np.repeat(np.array(of_sets, np.int32), np.array(lengths) * orders, axis=0).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (turns, np.concatenate(firsts).view(np.int64), ids, *map(np.ascontiguousarray, of_sets))], ["turn", "shingle", "id", *OF_SET])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (turns, np.concatenate(firsts).view(np.int64), ids, np.concatenate(places), *map(np.ascontiguousarray, of_sets))], ["turn", "shingle", "id", "place", *OF_SET])
 
-    return sets.select("id", "n", "shingles").mapInArrow(run, "turn int, shingle long, id long, " + ", ".join(f"{c} int" for c in OF_SET))
+    return sets.select("id", "n", "shingles").mapInArrow(run, "turn int, shingle long, id long, place int, " + ", ".join(f"{c} int" for c in OF_SET))
 
 
 def may_link(one: str, other: str, percent: int) -> Column:
@@ -126,6 +132,22 @@ def may_link(one: str, other: str, percent: int) -> Column:
     return overlap * (100 + percent) >= (F.col(f"{one}n") + F.col(f"{other}n")) * percent
 
 
+def needed(n: Column, m: Column, percent: int) -> Column:
+    """How many shingles two linked sets of sizes ``n`` and ``m`` have in common at least."""
+    return F.ceil((n + m) * percent / (100 + percent))
+
+
+def may_begin(one: str, other: str, percent: int) -> Column:
+    """Whether a shingle can be the first that two linked sets have in common; the arguments lead their columns' names.
+
+    All they share then stands from its place on.  Copies of one text that
+    were changed in different places first meet late in both sets, where too
+    little is left: so they never pair up, however many they are.
+    """
+    n, m = F.col(f"{one}n"), F.col(f"{other}n")
+    return F.least(n - F.col(f"{one}place"), m - F.col(f"{other}place")) >= needed(n, m, percent)
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough."""
 
@@ -184,7 +206,7 @@ def likely_pairs(met: DataFrame, sizes: DataFrame, percent: int, orders: int) ->
     counts = met.groupBy("a", "b").agg(*by_turn).withColumn("least", F.least(*(f"in_{k}" for k in range(orders))) if orders > 1 else F.col("in_0"))
     counts = counts.filter("least > 0").withColumn("lists", sum((F.col(f"in_{k}") for k in range(1, orders)), F.col("in_0")))
     counts = counts.join(sizes.select(F.col("id").alias("a"), F.col("n")), "a").join(sizes.select(F.col("id").alias("b"), F.col("n").alias("m")), "b")
-    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    overlap = needed(F.col("n"), F.col("m"), percent)
     return counts.filter(overlap - F.ceil(F.greatest("n", "m") * percent / 100) + 1 <= F.col("least")).select("a", "b", "lists")
 
 
@@ -211,9 +233,11 @@ def link_sets(sets: DataFrame, percent: int = PERCENT, orders: int = ORDERS) ->
             main = counts.groupBy("turn", "shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
             # members of a list's main component meet all others, and not each other
             few = entries.join(main, ["turn", "shingle"]).filter("component != main")
-            few = few.select("turn", "shingle", "main", F.col("id").alias("x"), F.col("component").alias("other"), *(F.col(c).alias(f"x_{c}") for c in OF_SET))
-            met = few.join(entries, ["turn", "shingle"]).filter("component != other and (component = main or x < id)").filter(may_link("", "x_", percent))
-            pairs = likely_pairs(met.select("turn", F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), sizes, percent, orders)
+            few = few.select("turn", "shingle", "main", F.col("id").alias("x"), F.col("component").alias("other"), *(F.col(c).alias(f"x_{c}") for c in ["place", *OF_SET]))
+            met = few.join(entries, ["turn", "shingle"]).filter("component != other and (component = main or x < id)")
+            met = met.filter(may_begin("", "x_", percent) & may_link("", "x_", percent)).select("turn", F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+            # linked sets have a first common shingle under every order
+            pairs = met.groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1, turn)")).alias("turns")).filter(F.col("turns") == (1 << orders) - 1)
         verify = linked if turn < ROUNDS else linked_in_tiles
         links = stored(links.unionByName(verify(pairs, sets, percent)), "links")
         groups = stored(components(links), "groups")

@@ -24,14 +24,34 @@ def _sets(texts):
     return out
 
 
-def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
-    sets = _sets([(i, t) for i, t in texts if i is not None])
+def _components(sets):
     root = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+def test_copies_changed_here_and_there_match_all_pairs(spark):
+    rng = random.Random(12)
+    base, texts = sentence(rng, 150).split(), []
+    for i in range(400):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 4, 6, 8])):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["changed"], [words[at], "more"], [sentence(rng, 1)]])
+        texts.append((i, " ".join(words)))
+    sets = _sets(texts)
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 6), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == _components(sets) and 20 < len(set(found.values())) < 380
+
+
+def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
+    sets = _sets([(i, t) for i, t in texts if i is not None])
+    root = _components(sets)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
     assert got.pop(None)[1] is None
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
