@@ -109,8 +109,10 @@ def fingerprint(text: str | None) -> str:
     return f"{n:010x}{hashes.span(0, n):016x}" + sketch.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes().hex()
 
 
-def likeness(a: str, b: str) -> float:
-    """Estimated share of common spans of two texts, from 0 to 1; 1 for equal texts."""
+def likeness(a: str | None, b: str | None) -> float | None:
+    """Estimated share of common spans of two texts, from 0 to 1; 1 for equal texts, NULL without a fingerprint."""
+    if a is None or b is None:
+        return None
     if a == b:
         return 1.0
     x, y = (np.frombuffer(bytes.fromhex(f[26:]), "V5") for f in (a, b))
@@ -122,7 +124,7 @@ def likeness(a: str, b: str) -> float:
 
 
 def with_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
-    """Add fingerprint columns: ``name=text column``."""
+    """Add fingerprint columns: ``name=text column``.  A NULL text has that of an empty one; rows are never dropped."""
 
     @F.pandas_udf("string")
     def of(texts: pd.Series) -> pd.Series:
@@ -132,7 +134,7 @@ def with_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
 
 
 def fingerprint_likeness(a: str | Column, b: str | Column) -> Column:
-    """Likeness of two fingerprint columns."""
+    """Likeness of two fingerprint columns, NULL where one is."""
 
     @F.pandas_udf("double")
     def of(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -106,6 +106,12 @@ def test_prefix_hashes_and_fingerprints():
     assert 0.1 < fingerprints.likeness(x, half) < 0.6 and fingerprints.likeness(x, other) < 0.1
 
 
+def test_likeness_of_columns(spark):
+    texts = spark.createDataFrame([("a", "a"), (None, ""), ("a", "b")], "x string, y string")
+    prints = fingerprints.with_fingerprints(texts, fx="x", fy="y").unionByName(spark.createDataFrame([(None, None, None, "0")], "x string, y string, fx string, fy string"))
+    assert [r[0] for r in prints.select(fingerprints.fingerprint_likeness("fx", "fy")).collect()] == [1.0, 1.0, 0.0, None]
+
+
 def test_tiles_find_reordered_passages(spark, docs, no_docs):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
     words = item.split()
