@@ -21,8 +21,12 @@ from feedlane.llm.suffix_dedup import remove_repeats
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the ratings in ``labels`` teach to be poor text."""
-    return select_documents(docs, document_ratings(spark, sf_dir)).select(*docs.columns)
+    """Drop documents that the ratings in ``labels`` teach to be poor text; a column named ``quality`` is kept as it is."""
+    own = "quality"
+    while own in docs.columns:
+        own += "_"
+    selected = select_documents(docs.withColumnRenamed("quality", own), document_ratings(spark, sf_dir))
+    return selected.select(*(F.col(own if c == "quality" else c).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
