@@ -41,6 +41,11 @@ def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_share_by_country(*_posts_and_places(spark, root))
 
 
+def posts_by_country_and_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Joined posts per country and UTC hour of day."""
+    return reports.posts_by_country_and_hour(*_posts_and_places(spark, root))
+
+
 def posts_by_country_and_year(spark: SparkSession, root: str) -> DataFrame:
     """Joined rows and distinct posts per (country, posting year)."""
     return reports.posts_by_country_and_year(*_posts_and_places(spark, root))

@@ -108,6 +108,13 @@ def distinct_values_per_group(values: DataFrame, groups: DataFrame, value: str,
     return single.unionByName(multi).groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("distinct_values"))
 
 
+def posts_by_country_and_hour(pin: DataFrame, geo: DataFrame) -> DataFrame:
+    """Joined posts per country and UTC hour of day."""
+    timed = geo.filter("timestamp is not null").withColumn("post_hour", F.hour("timestamp"))
+    joined = posts_geo_weights(pin, timed, [], ["country", "post_hour"])
+    return joined.groupBy("country", "post_hour").agg(F.sum("weight").cast("bigint").alias("posts"))
+
+
 def posts_by_country_and_year(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Joined rows and distinct posts per (country, posting year)."""
     dated = geo.withColumn("post_year", _year(F.col("timestamp")))
@@ -552,6 +559,10 @@ SELECT country, category, count(*) AS posts,
 FROM j2 WHERE category IS NOT NULL GROUP BY country, category
 """
 
+POSTS_BY_COUNTRY_AND_HOUR_SQL = _JOINS + """
+SELECT country, CAST(hour("timestamp") AS INTEGER) AS post_hour, count(*) AS posts FROM j2 WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
 POSTS_BY_COUNTRY_AND_YEAR_SQL = _JOINS + """
 SELECT country, CAST(year("timestamp") AS INTEGER) AS post_year, count(*) AS joined_rows,
        count(DISTINCT unique_id) AS distinct_posts

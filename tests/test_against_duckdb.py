@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlane.plans import audits, cleaning, cohorts, feed_reports, incremental, related, report_jobs, reports, sampling
+from feedlane.plans import anonymous, audits, cleaning, cohorts, feed_reports, incremental, related, report_jobs, reports, sampling
 from tests.conftest import as_bag, data_dir, duck
 
 CASES = {
@@ -19,7 +19,7 @@ CASES = {
     "incremental_category_report": (incremental.incremental_category_report, reports.TOP_CATEGORY_BY_COUNTRY_SQL),
     "sample_aligned_feeds": (sampling.sample_aligned_feeds, sampling.SAMPLE_ALIGNED_FEEDS_SQL),
 }
-for _module in (reports, audits, feed_reports, cohorts, related):
+for _module in (reports, anonymous, audits, feed_reports, cohorts, related):
     for _name in dir(_module):
         if _name.endswith("_SQL") and not _name.startswith("_"):
             _job = _name[:-4].lower()
@@ -59,4 +59,4 @@ def test_job_matches_statement(spark, folder, name):
 
 
 def test_every_statement_has_a_case():
-    assert len(CASES) >= 51
+    assert len(CASES) >= 53

@@ -1,9 +1,10 @@
-"""Related posts, retention, unified events and stream drift on small built rows."""
+"""Related posts, retention, released events and stream drift on small built rows."""
 
 from __future__ import annotations
 
 import os
 
+from feedlane.plans.anonymous import anonymous_events
 from feedlane.plans.cohorts import category_retention
 from feedlane.plans.related import related_by_tags
 from feedlane.streaming import drift
@@ -44,6 +45,16 @@ def test_retention_counts_users_not_rows(spark):
     assert got == {2015: (2, 1, 0.5), 2016: (0, 0, None), None: (1, 0, 0.0)}
 
 
+def test_only_groups_of_enough_names_are_released(spark):
+    people = [(i, f"name {i % 5}", 30) for i in range(9)] + [(20 + i, f"name {i % 4}", 40) for i in range(9)] + [(40, "twice", 40), (40, "twice", 40), (50, None, 40)]
+    user = spark.createDataFrame(people, "ind long, user_name string, age long").selectExpr("*", "timestamp'2015-01-01' as date_joined")
+    pin = spark.createDataFrame([(p[0], "art") for p in people] + [(0, None)], "ind long, category string")
+    geo = spark.createDataFrame([(p[0], None) for p in people if p[0] != 40], "ind long, country string").selectExpr("*", "timestamp'2020-01-01' as timestamp")
+    released = anonymous_events(pin, user, geo)
+    assert released.columns == ["country", "age_group", "year_joined", "post_year", "category"]
+    assert {tuple(r)[:4] for r in released.collect()} == {(None, "25-35", 2015, 2020)} and released.count() == 10
+
+
 def test_repeated_keys_and_types_survive():
     text = '{"a": 1, "a": "1", "a": 2.5, "b": {"c": [], "c": {}}, "d": [{"e": 1}], "é": null, "\\u00e9": true, "": {}}'
     expected = {("a", "number"), ("a", "string"), ("b", "object"), ("d", "array"), ("é", "null"), ("é", "boolean"), ("", "object")}
