@@ -13,7 +13,7 @@ from feedlane.plans.sampling import sample_aligned
 from feedlane.sources import messages
 from feedlane.sources.credentials import lookup_key, read_csv
 from feedlane.sources.database import key_range_predicates, read_database, write_table
-from feedlane.sources.topics import read_topic, write_topic
+from feedlane.sources.topics import read_topic, read_topics, write_topic
 from tests.conftest import data_dir
 
 
@@ -62,6 +62,17 @@ def test_topic_archive_round_trip_reads_every_partition(spark, scratch):
     assert only_zero.count() == feed.filter(F.col("partition") == 0).count()
 
 
+def test_several_topics_are_read_by_their_schemas(spark, scratch):
+    root = data_dir("odd")
+    feeds = {topic: spark.read.schema(schemas.FEEDS[topic]).parquet(os.path.join(root, f"{schemas.FEED_TABLES[topic]}.parquet")) for topic in ("geo", "user")}
+    for topic, feed in feeds.items():
+        write_topic(feed, scratch, topic)
+    back = read_topics(spark, scratch, {topic: schemas.FEEDS[topic] for topic in feeds})
+    assert list(back) == list(feeds)
+    for topic, feed in feeds.items():
+        assert feed.exceptAll(back[topic].select(feed.columns)).count() == 0 and back[topic].count() == feed.count()
+
+
 def test_topic_messages_decode_to_the_row(spark):
     root = data_dir("odd")
     msgs = messages.encode_topic_messages(spark, root).filter(F.col("topic") == "user").collect()
