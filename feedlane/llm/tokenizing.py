@@ -24,7 +24,7 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 _UNSAFE = re.compile(r"[\x1c-\x1f]")
 
 #: Characters of the pieces that a worker keeps, and of the longest one worth keeping.
-CACHED_CHARACTERS = 16 << 20
+CACHED_CHARACTERS = 6 << 20
 LONGEST_CACHED = 64
 
 
