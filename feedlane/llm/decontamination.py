@@ -31,6 +31,8 @@ SEED_WORDS = 5
 COVERAGE = 0.6
 #: Bytes of benchmark text sent to the tasks at a time.
 BLOCK_BYTES = 32 << 20
+#: Places of shared seeds that are held at a time.
+PLACES = 1 << 20
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -55,17 +57,14 @@ def _free_windows(free: np.ndarray, width: int) -> np.ndarray:
     return taken[width:] == taken[:-width]
 
 
-def _common_windows(a: np.ndarray, free_a: np.ndarray, b: np.ndarray, free_b: np.ndarray, width: int) -> list[tuple[int, int]]:
-    """Starts of the free windows of this width that ``a`` and ``b`` share."""
+def _common_windows(a: np.ndarray, free_a: np.ndarray, b: np.ndarray, free_b: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Free windows of this width that both have: start and hash of those in ``a``, then of those in ``b``."""
     if width > min(len(a), len(b)):
-        return []
+        return (np.zeros(0, np.int64),) * 4
     at_a, at_b = np.flatnonzero(_free_windows(free_a, width)), np.flatnonzero(_free_windows(free_b, width))
     hashes_a, hashes_b = window_hashes(a, width)[at_a], window_hashes(b, width)[at_b]
-    shared = np.isin(hashes_a, hashes_b)
-    where = defaultdict(list)
-    for h, j in zip(hashes_b.tolist(), at_b.tolist(), strict=True):
-        where[h].append(j)
-    return [(i, j) for h, i in zip(hashes_a[shared].tolist(), at_a[shared].tolist(), strict=True) for j in where[h]]
+    in_a, in_b = np.isin(hashes_a, hashes_b), np.isin(hashes_b, hashes_a)
+    return at_a[in_a], hashes_a[in_a], at_b[in_b], hashes_b[in_b]
 
 
 def tile(a: np.ndarray, b: np.ndarray, shortest: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -77,16 +76,23 @@ def tile(a: np.ndarray, b: np.ndarray, shortest: int = SEED_WORDS) -> list[tuple
         low, high = shortest - 1, longest
         while low < high:
             middle = (low + high + 1) // 2
-            if _common_windows(a, free_a, b, free_b, middle):
+            if len(_common_windows(a, free_a, b, free_b, middle)[0]):
                 low = middle
             else:
                 high = middle - 1
         if low < shortest:
             break
-        for i, j in _common_windows(a, free_a, b, free_b, low):
-            if free_a[i : i + low].all() and free_b[j : j + low].all():
-                free_a[i : i + low] = free_b[j : j + low] = False
-                tiles.append((i, j, low))
+        at_a, hashes_a, at_b, hashes_b = _common_windows(a, free_a, b, free_b, low)
+        where = defaultdict(list)
+        for h, j in zip(hashes_b[::-1].tolist(), at_b[::-1].tolist(), strict=True):
+            where[h].append(j)
+        for i, h in zip(at_a.tolist(), hashes_a.tolist(), strict=True):
+            # what a tile has taken never becomes free again, so each window of b is looked at once
+            while where[h] and free_a[i : i + low].all():
+                j = where[h].pop()
+                if free_b[j : j + low].all():
+                    free_a[i : i + low] = free_b[j : j + low] = False
+                    tiles.append((i, j, low))
         longest = low
     return tiles
 
@@ -99,12 +105,40 @@ class BenchmarkBlock:
         bounds = np.searchsorted(rows, np.arange(len(ids) + 1))
         self.ids = ids
         self.items = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        seeds, owners, _ = shingle_hashes(hashes, rows, SEED_WORDS)
+        self.lengths = np.diff(bounds)
+        seeds, owners, starts = shingle_hashes(hashes, rows, SEED_WORDS)
         order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owners = seeds[order], owners[order]
+        self.seeds, self.owners, self.starts = seeds[order], owners[order], (starts - bounds[owners])[order]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[seeds >> np.uint64(42)] = True
 
+    def candidates(self, rows: np.ndarray, groups: np.ndarray, sizes: np.ndarray, coverage: float) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Texts and items whose shared seeds could reach the coverage, with those seeds.
+
+        ``rows`` says which texts have a seed that begins at ``groups`` in the
+        index and has ``sizes`` places there.  Tiles consist of seeds, so they
+        cover no more of an item than its shared seeds do.
+        """
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        ends = np.flatnonzero(np.append(np.diff(rows) > 0, True)) + 1
+        begin = 0
+        while begin < len(rows):
+            # whole texts, as many as have about PLACES places together
+            end = int(ends[max(np.searchsorted(total[ends], total[begin] + PLACES, side="right") - 1, np.searchsorted(ends, begin, side="right"))])
+            size = sizes[begin:end]
+            seed = np.repeat(np.arange(begin, end), size)
+            place = groups[seed] + np.arange(len(seed)) - np.repeat(total[begin:end] - total[begin], size)
+            owner, start = self.owners[place], self.starts[place]
+            order = np.lexsort((start, owner, rows[seed]))
+            seed, owner, start = seed[order], owner[order], start[order]
+            new = np.append(True, (np.diff(owner) != 0) | (np.diff(rows[seed]) != 0))
+            first = np.flatnonzero(new)
+            covers = np.append(np.where(new[1:], SEED_WORDS, np.minimum(np.diff(start), SEED_WORDS)), SEED_WORDS)
+            enough = np.minimum(np.add.reduceat(covers, first), self.lengths[owner[first]]) >= coverage * self.lengths[owner[first]]
+            for a, b in zip(first[enough].tolist(), np.append(first[1:], len(seed))[enough].tolist(), strict=True):
+                yield int(rows[seed[a]]), int(owner[a]), groups[seed[a:b]]
+            begin = end
+
     def matches(self, data: np.ndarray, offsets: np.ndarray, coverage: float) -> Iterator[tuple[int, int, float, list]]:
         """``(row, item, coverage, tiles)`` for each text and item over the threshold."""
         hashes, rows = word_hashes(data, offsets, NOT_ALNUM)
@@ -112,15 +146,15 @@ class BenchmarkBlock:
         likely = np.flatnonzero(self.maybe[seeds >> np.uint64(42)])
         first, last = (np.searchsorted(self.seeds, seeds[likely], side=s) for s in ("left", "right"))
         found = last > first
-        touched = defaultdict(list)
-        for at, a, b in zip(likely[found].tolist(), first[found].tolist(), last[found].tolist(), strict=True):
-            for item in set(self.owners[a:b].tolist()):
-                touched[seed_rows[at], item].append(starts[at])
-        bounds = np.searchsorted(rows, np.arange(len(offsets)))
-        for (row, item), at in sorted(touched.items()):
+        at, first, last = likely[found], first[found], last[found]
+        _, once = np.unique(seed_rows[at] * np.int64(len(self.seeds) + 1) + first, return_index=True)
+        bounds, places = np.searchsorted(rows, np.arange(len(offsets))), np.searchsorted(seed_rows[at], np.arange(len(offsets)))
+        for row, item, groups in self.candidates(seed_rows[at[once]], first[once], (last - first)[once], coverage):
             words, begin, end = self.items[item], bounds[row], bounds[row + 1]
-            # tiles consist of seeds: only the words that seeds cover take part, with a break between stretches
-            covered = np.unique((np.array(at)[:, None] + np.arange(SEED_WORDS)).ravel())
+            here = slice(places[row], places[row + 1])
+            shared = starts[at[here]][np.isin(first[here], groups)]
+            # only the words that seeds cover take part, with a break between stretches
+            covered = np.unique((shared[:, None] + np.arange(SEED_WORDS)).ravel())
             covered = covered[covered < end]
             breaks = np.flatnonzero(np.diff(covered) > 1) + 1
             positions = np.insert(covered, breaks, -1)
@@ -129,7 +163,7 @@ class BenchmarkBlock:
             tiles = [(int(positions[i] - begin), j, n) for i, j, n in tile(part, words, shortest)]
             share = sum(n for *_, n in tiles) / len(words)
             if share >= coverage:
-                yield int(row), item, share, tiles
+                yield row, item, share, tiles
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[BenchmarkBlock]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlane.llm import chat, decontamination, fingerprints, packing, quality, toxicity
+from feedlane.llm.arrays import text_bytes
 from feedlane.llm.storage import read_documents
 from feedlane.llm.token_counts import count_tokens
 from feedlane.llm.tokenizing import LONGEST_CACHED, PieceEncoder
@@ -127,6 +128,47 @@ def test_tiles_find_reordered_passages(spark, docs, no_docs):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def _tiled_words(a, b, shortest):
+    """Words of ``b`` that greedy tiles cover, by trying all pairs of places."""
+    free_a, free_b, total = [True] * len(a), [True] * len(b), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] and free_a[i + n] and free_b[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < shortest:
+            return total
+        free_a[i : i + n] = free_b[j : j + n] = [False] * n
+        total += n
+
+
+def test_contamination_matches_brute_force():
+    rng = random.Random(12)
+    words = [f"w{k}" for k in range(12)]
+    text = lambda n: [rng.choice(words[: rng.choice((2, 12))]) for _ in range(n)]
+    docs = [text(rng.randint(5, 40)) for _ in range(12)]
+    items = [text(rng.randint(5, 20)) for _ in range(8)] + [docs[k][9:20] + docs[k][:9] for k in range(4)]
+    block = decontamination.BenchmarkBlock(list(range(len(items))), pa.array([" ".join(i) for i in items]))
+    found = block.matches(*text_bytes(pa.array([" ".join(d) for d in docs])), 0.6)
+    shares = {(r, k): _tiled_words(d, i, 5) / len(i) for r, d in enumerate(docs) for k, i in enumerate(items)}
+    assert {(r, k): share for r, k, share, _ in found} == {at: share for at, share in shares.items() if share >= 0.6}
+
+
+def test_items_that_share_only_a_phrase_are_not_tiled(monkeypatch):
+    phrase = "which of the following is the best answer"
+    items = [f"{phrase} {' '.join(f'x{k}y{n}' for n in range(20))}" for k in range(300)]
+    block = decontamination.BenchmarkBlock(list(range(300)), pa.array(items))
+    tiled, tile = [], decontamination.tile
+    monkeypatch.setattr(decontamination, "tile", lambda *a: tiled.append(a) or tile(*a))
+    docs = pa.array([f"{phrase} and so on", None, "", items[7]])
+    assert [(row, item) for row, item, *_ in block.matches(*text_bytes(docs), 0.6)] == [(3, 7)]
+    assert len(tiled) == 1
+
+
 def _held_out(spark, root):
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
