@@ -25,11 +25,10 @@ from feedlane.llm.storage import read_documents
 #: Lengths in bytes of the n-grams; the edges of a word count as one byte each.
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 17
-#: Only the buckets that tell the two labels apart best get an embedding; the
-#: others count in the average with the zero vector.
-EMBEDDED = 4096
 DIMENSIONS = 8
 STEPS = 200
+#: Steps that together see each training text once.
+BATCHES = 4
 #: Documents of each label that training reads at most.
 SAMPLE_PER_LABEL = 2000
 #: A text's toxic words are few among many, so averages are small; the softmax sees them this many times larger.
@@ -74,35 +73,33 @@ def train(labels: np.ndarray, bags: Sparse, prior: float, seed: int = 7) -> tupl
     buckets, counts, bounds = bags
     if len(np.unique(labels)) < 2:
         return np.zeros(BUCKETS, np.float32), -6.0 if not len(labels) or labels[0] == 0 else 6.0
-    rows = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    size = np.bincount(labels, minlength=2)
-    having = [np.bincount(buckets[labels[rows] == k], minlength=BUCKETS) for k in (0, 1)]
-    rate = (having[0] + having[1] + 1) / (size.sum() + 2)
-    apart = np.abs(having[1] / size[1] - having[0] / size[0]) / np.sqrt(rate * (1 - rate) * (1 / size[0] + 1 / size[1]))
-    ids = np.sort(np.argsort(-apart, kind="stable")[:EMBEDDED])
-    column = np.full(BUCKETS, -1)
-    column[ids] = np.arange(len(ids))
-    used = column[buckets] >= 0
-    share = np.zeros((len(labels), len(ids)), np.float32)
-    share[rows[used], column[buckets[used]]] = (counts / np.maximum(1, row_sums(counts, bounds))[rows])[used]
+    share = SCALE * counts / np.repeat(np.maximum(1, row_sums(counts, bounds)), np.diff(bounds))
+    weight = (np.array([1 - prior, prior]) / np.bincount(labels, minlength=2))[labels]
 
     draw = np.random.default_rng(seed)
-    embedding = (draw.normal(size=(len(ids), DIMENSIONS)) * 0.01).astype(np.float32)
+    batches = []
+    for texts in np.array_split(draw.permutation(len(labels)), min(BATCHES, len(labels))):
+        sizes = np.diff(bounds)[texts]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        entries = np.arange(ends[-1]) + np.repeat(bounds[texts] - ends[:-1], sizes)
+        batches.append((buckets[entries], share[entries].astype(np.float32), ends, labels[texts], weight[texts] / weight[texts].sum()))
+
+    embedding = (draw.normal(size=(BUCKETS, DIMENSIONS)) * 0.01).astype(np.float32)
+    embedding[np.bincount(buckets, minlength=BUCKETS) == 0] = 0  # never seen, so never trained
     softmax = draw.normal(size=(DIMENSIONS, 2)).astype(np.float32) * 0.5
     bias = np.log(np.array([1 - prior, prior], np.float32))
-    target = np.eye(2, dtype=np.float32)[labels]
-    weight = (np.array([1 - prior, prior]) / size)[labels]
-    weight /= weight.sum()
     adam = Adam([embedding, softmax, bias], 0.02)
-    for _ in range(STEPS):
-        mean = SCALE * share @ embedding
-        output = mean @ softmax + bias
-        output = np.exp(output - output.max(1, keepdims=True))
-        error = ((output / output.sum(1, keepdims=True) - target) * weight[:, None]).astype(np.float32)
-        adam.update([SCALE * share.T @ (error @ softmax.T) + 1e-5 * embedding, mean.T @ error + 1e-4 * softmax, error.sum(0)])
-    out = np.zeros(BUCKETS, np.float32)
-    out[ids] = SCALE * embedding @ (softmax[:, 1] - softmax[:, 0])
-    return out, float(bias[1] - bias[0])
+    for step in range(STEPS):
+        ids, shares, ends, target, weights = batches[step % len(batches)]
+        # with two classes only the difference of their outputs counts, and their errors are opposite:
+        # one number for each bucket leads through both layers, and one leads back
+        apart = softmax[:, 1] - softmax[:, 0]
+        output = row_sums(shares * (embedding @ apart)[ids], ends) + bias[1] - bias[0]
+        error = (sigmoid(output) - target) * weights
+        back = np.bincount(ids, shares * np.repeat(error, np.diff(ends)), BUCKETS).astype(np.float32)
+        both = np.array([-1, 1], np.float32)
+        adam.update([np.outer(back, apart) + 1e-4 * embedding, np.outer(back @ embedding, both) + 1e-4 * softmax, error.sum() * both])
+    return SCALE * embedding @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
