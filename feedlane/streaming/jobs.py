@@ -76,7 +76,7 @@ def run_append_job(spark: SparkSession, name: str, root: str, stream: DataFrame,
 def run_latest_job(spark: SparkSession, name: str, root: str, stream: DataFrame, keys, mode="update") -> DataFrame:
     """Keep the job's versioned table of ``stream`` until caught up; return the newest row per key."""
     folder = job_folder(spark, name, root)
-    maintain_latest(stream, f"{folder}/table", f"{folder}/checkpoint", output_mode=mode)
+    maintain_latest(stream, f"{folder}/table", f"{folder}/checkpoint", output_mode=mode, keys=keys)
     try:
         return read_latest(spark, f"{folder}/table", keys)
     except FileNotFoundError:

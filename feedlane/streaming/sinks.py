@@ -11,13 +11,15 @@ micro-batch's changed rows are written to their own folder
 (``batch_id=<n>``), overwriting it when a failed batch is retried, so a retry
 never duplicates rows.  ``read_latest`` resolves the table to the newest
 version of each key (merge on read), one partial aggregation with no sort.
+After a number of micro-batches a new era of the table begins with the newest
+row of every key, so a read lists and scans one era however long the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -96,13 +98,23 @@ def maintain_latest(
     output_mode: str = "update",
     once: bool = True,
     interval: str | None = None,
+    keys: Sequence[str] = (),
+    compact_after: int = 64,
 ) -> StreamingQuery:
-    """Write each micro-batch's changed rows as a new version of their keys."""
+    """Write each micro-batch's changed rows as a new version of their keys.
+
+    With ``keys``, the table is compacted after every ``compact_after``
+    micro-batches; without, all versions stay in one era.
+    """
     spark = df.sparkSession
     refuse_new_checkpoint_on_full_table(spark, table, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        era, place = divmod(batch_id, compact_after) if keys else (0, batch_id)
+        if era and not place:
+            newest = _newest_rows(batch.sparkSession.read.parquet(f"{table}/era={era - 1}"), keys)
+            newest.write.mode("overwrite").parquet(f"{table}/era={era}/batch_id=-1")
+        batch.write.mode("overwrite").parquet(f"{table}/era={era}/batch_id={batch_id}")
 
     writer = (
         df.writeStream.outputMode(output_mode)
@@ -197,35 +209,30 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(table)
 
 
-def _newest_rows(versions: DataFrame, keys: Sequence[str], order) -> DataFrame:
+def _newest_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_latest(
-    spark: SparkSession,
-    table: str,
-    keys: Sequence[str],
-    version: Column | str = "batch_id",
-    snapshot: str | None = None,
-) -> DataFrame:
-    """The newest row of each key in a table kept by ``maintain_latest``.
-
-    ``version`` orders the versions of a key (the micro-batch by default).
-    With a ``snapshot`` written by ``compact_latest``, only the batch folders
-    after the snapshot are read (the filter prunes the older folders) and
-    merged with it.
-    """
-    if not readable(lambda: spark.read.parquet(table).schema):
+def _newest_era(spark: SparkSession, table: str) -> int:
+    """The last era that holds a micro-batch of its own, and so is complete; -1 if none does."""
+    begun = lambda era: readable(lambda: spark.read.parquet(f"{table}/era={era}/batch_id=[0-9]*").schema)
+    low, high = -1, 0
+    while begun(high):
+        low, high = high, 2 * high + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if begun(middle) else (low, middle)
+    return low
+
+
+def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table kept by ``maintain_latest``."""
+    era = _newest_era(spark, table)
+    if era < 0:
         raise FileNotFoundError(f"no versions written to {table} yet")
-    versions = spark.read.parquet(table)
-    order = F.col(version) if isinstance(version, str) else version
-    if snapshot is not None and readable(lambda: spark.read.parquet(snapshot).schema):
-        base = spark.read.parquet(snapshot)
-        upto = base.agg(F.max("batch_id")).first()[0]
-        versions = versions.filter(F.col("batch_id") > F.lit(upto)).unionByName(base)
-    return _newest_rows(versions, keys, order)
+    return _newest_rows(spark.read.parquet(f"{table}/era={era}"), keys)
 
 
 def _current_buckets(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
@@ -271,21 +278,3 @@ def read_merged(spark: SparkSession, table: str, schema: StructType) -> DataFram
     """The rows of a table kept by ``merge_latest``, one per key."""
     rows = _current_buckets(spark, table)
     return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
-
-
-def compact_latest(
-    spark: SparkSession, table: str, keys: Sequence[str], snapshot: str, version: Column | str = "batch_id"
-) -> str:
-    """Write the newest row per key, up to the last batch, as a snapshot table.
-
-    Later reads with ``snapshot`` skip every batch folder the snapshot
-    covers, so read cost stops growing with the number of micro-batches.
-    The batch folders themselves are left in place.  Returns the snapshot
-    path.
-    """
-    versions = spark.read.parquet(table)
-    upto = versions.agg(F.max("batch_id")).first()[0]
-    order = F.col(version) if isinstance(version, str) else version
-    newest = _newest_rows(versions.filter(F.col("batch_id") <= F.lit(upto)), keys, order)
-    newest.withColumn("batch_id", F.lit(upto)).write.mode("overwrite").parquet(snapshot)
-    return snapshot

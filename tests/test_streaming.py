@@ -346,16 +346,25 @@ def test_stream_queries_never_pair_all_rows(spark, scratch):
             assert bad not in plan, (build.__name__, bad)
 
 
-def test_compacted_snapshot_reads_like_all_versions(spark, scratch):
-    from feedlane.streaming.sinks import compact_latest
-
+def test_a_long_running_table_is_read_from_its_last_era(spark, scratch):
     root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
-    s.land(root, "1", [s.record(1, "pin", s.pin(1, "u1"), 1), s.record(2, "pin", s.pin(2, "u2", category="art"), 2)])
-    s.land(root, "2", [s.record(3, "pin", s.pin(3, "u3"), 3)])
-    maintain_latest(metrics.category_counts_query(read_records(spark, root, max_files_per_trigger=1)), f"{out}/table", f"{out}/checkpoint")
-    compact_latest(spark, f"{out}/table", ["category"], f"{out}/snapshot")
-    s.land(root, "3", [s.record(4, "pin", s.pin(4, "u4", category="art"), 4)])
-    maintain_latest(metrics.category_counts_query(read_records(spark, root, max_files_per_trigger=1)), f"{out}/table", f"{out}/checkpoint")
-    full = _rows(read_latest(spark, f"{out}/table", ["category"]), "category", "posts")
-    compacted = _rows(read_latest(spark, f"{out}/table", ["category"], snapshot=f"{out}/snapshot"), "category", "posts")
-    assert full == compacted == [("art", 2), ("cooking", 2)]
+    keep = lambda: maintain_latest(
+        metrics.category_counts_query(read_records(spark, root, max_files_per_trigger=1)), f"{out}/table", f"{out}/checkpoint", keys=["category"], compact_after=2
+    )
+    read = lambda: read_latest(spark, f"{out}/table", ["category"])
+    land = lambda n, category: s.land(root, str(n), [s.record(n, "pin", s.pin(n, f"u{n}", category=category), n)])
+    with pytest.raises(FileNotFoundError):
+        read()
+    land(1, "art")
+    land(2, None)
+    land(3, "cooking")
+    land(4, "art")
+    keep()
+    assert _rows(read(), "category", "posts") == [("art", 2), ("cooking", 1), (None, 1)]
+    # a job that failed while it began the next era has left a part of it
+    spark.createDataFrame([("art", 9)], "category string, posts long").write.parquet(f"{out}/table/era=2/batch_id=-1")
+    assert _rows(read(), "category", "posts") == [("art", 2), ("cooking", 1), (None, 1)]
+    land(5, "cooking")
+    keep()
+    assert _rows(read(), "category", "posts") == [("art", 2), ("cooking", 2), (None, 1)]
+    assert all("/era=2/" in f for f in read().inputFiles())
