@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,10 @@ WINDOW = 50
 SAMPLE = 16
 #: Bytes of passages whose suffixes are ranked at a time.
 SLICE_BYTES = 3 << 20
+#: Each block sends a row to each bucket, so larger blocks make fewer rows; their texts are hashed part by part.
+SENDER_BYTES = 8 << 20
 
-PASSAGES = "bucket int, block long, hashes binary, places binary, owners binary, ids binary, starts binary, counts binary, text binary"
+PASSAGES = "bucket int, block long, hashes binary, contents binary, places binary, owners binary, ids binary, starts binary, counts binary, text binary"
 REPEATS = "block long, owners binary, starts binary, counts binary"
 _NO_ID = np.iinfo(np.int64).max
 
@@ -49,8 +52,20 @@ def words8(data: np.ndarray) -> np.ndarray:
     return out[: len(data)]
 
 
-def _passages(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one smallest hash: the hash, first window, number of windows, and document."""
+def _passages(block: Block, contents: bool = False) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one smallest hash: the hash, first window, number of windows, and document.
+
+    With ``contents``, also a hash of all bytes of the run.
+    """
+    found = []
+    for first, part in block.parts():
+        hashes, starts, counts, rows = _passages_of_part(part)
+        more = [_contents(part.data, starts, counts)] if contents else []
+        found.append((hashes, starts + block.offsets[first], counts, rows + first, *more))
+    return tuple(np.concatenate(f) for f in zip(*found, strict=True))
+
+
+def _passages_of_part(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, n = block.data, len(block.data)
     none = np.zeros(0, np.int64)
     if n < WINDOW:
@@ -129,7 +144,7 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, more in Block.read(batch):
-                hashes, starts, counts, rows = _passages(block)
+                hashes, starts, counts, rows, contents = _passages(block, contents=True)
                 if not len(hashes):
                     continue
                 order = _order(block.ids)[rows]
@@ -140,51 +155,57 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
                 keep = np.flatnonzero((shared | (lowest < highest))[number])
                 if not len(keep):
                     continue
-                hashes, starts, counts, rows, order = (x[keep] for x in (hashes, starts, counts, rows, order))
-                group, first = _first_of_groups((_contents(block.data, starts, counts), hashes), order)
+                hashes, starts, counts, rows, contents, order = (x[keep] for x in (hashes, starts, counts, rows, contents, order))
+                group, first = _first_of_groups((contents, hashes), order)
                 repeated = order > order[first][group]
+                offsets = starts - block.offsets[rows]
                 local = np.flatnonzero(repeated)
                 if len(local):
-                    yield _row(bucket=-1 - block.number % buckets, block=block.number, owners=rows[local], starts=starts[local] - block.offsets[rows[local]], counts=counts[local])
+                    yield _rows(_PASSAGES, [0, len(local)], bucket=[-1 - block.number % buckets], block=[block.number], owners=rows[local], starts=offsets[local], counts=counts[local])
                 # what is found for a sent passage holds for each place where its document has it
                 same = np.flatnonzero(~repeated)
                 same = same[np.argsort(group[same], kind="stable")]
                 places = np.bincount(group[same], minlength=len(first))
                 places_before = np.cumsum(places) - places
-                first = first[np.argsort(hashes[first], kind="stable")]
                 to = (hashes[first] >> np.uint64(40)) % np.uint64(buckets)
-                by_bucket = first[np.argsort(to, kind="stable")]
-                edges = np.searchsorted(np.sort(to), np.arange(buckets + 1, dtype=np.uint64))
-                for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    at = by_bucket[a:b]
-                    if b > a:
-                        text = block.data[_ranges(starts[at], counts[at] + WINDOW - 1)].tobytes()
-                        every = same[_ranges(places_before[group[at]], places[group[at]])]
-                        yield _row(
-                            bucket=bucket,
-                            block=block.number,
-                            hashes=hashes[at],
-                            places=places[group[at]],
-                            owners=rows[every],
-                            ids=order[at],
-                            starts=starts[every] - block.offsets[rows[every]],
-                            counts=counts[at],
-                            text=pa.compress(text, "zstd", asbytes=True),
-                        )
+                sort = np.lexsort((hashes[first], to))
+                at, to = first[sort], to[sort]
+                edges = np.append(np.flatnonzero(np.r_[True, to[1:] != to[:-1]]), len(at))
+                places, places_before = places[sort], places_before[sort]
+                every = same[_ranges(places_before, places)]
+                text = [
+                    pa.compress(block.data[_ranges(starts[at[a:b]], counts[at[a:b]] + WINDOW - 1)].tobytes(), "zstd", asbytes=True)
+                    for a, b in zip(edges[:-1], edges[1:], strict=True)
+                ]
+                yield _rows(
+                    _PASSAGES,
+                    edges,
+                    np.append(0, np.cumsum(places))[edges],
+                    bucket=to[edges[:-1]],
+                    block=np.full(len(text), block.number),
+                    hashes=hashes[at],
+                    contents=contents[at],
+                    places=places,
+                    owners=rows[every],
+                    ids=order[at],
+                    starts=offsets[every],
+                    counts=counts[at],
+                    text=text,
+                )
 
     def find(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table.select(["block", "owners", "starts", "counts"])
-        column = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table[name]])
-        hashes, ids, counts = column("hashes", np.uint64), column("ids", np.int64), column("counts", np.int32).astype(np.int64)
-        owners, starts, places = column("owners", np.int32), column("starts", np.int32), column("places", np.int32)
-        source = np.repeat(np.arange(table.num_rows), [len(v.as_buffer()) // 8 for v in table["hashes"]])
+        column = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), _PACKED[name])
+        hashes, contents, ids, counts = column("hashes"), column("contents"), column("ids"), column("counts").astype(np.int64)
+        owners, starts, places = column("owners"), column("starts"), column("places")
+        source = np.repeat(np.arange(table.num_rows), pc.binary_length(table["ids"]).to_numpy() // 8)
         lengths = counts + WINDOW - 1
         sizes = np.bincount(source, lengths, table.num_rows).astype(int).tolist()
         text = np.concatenate([np.frombuffer(pa.decompress(v.as_buffer(), n, "zstd"), np.uint8) for v, n in zip(table["text"], sizes, strict=True)])
         begins = np.cumsum(lengths) - lengths
         # a passage that a smaller id has as a whole is repeated from end to end
-        group, first = _first_of_groups((_contents(text, begins, counts), hashes), ids)
+        group, first = _first_of_groups((contents, hashes), ids)
         later = ids > ids[first][group]
         whole = np.flatnonzero(later)
         # equal passages of the smallest id share what is found for one of them
@@ -210,12 +231,12 @@ def find_repeats(blocks: DataFrame) -> DataFrame:
         of_judged = np.bincount(judged[passage], minlength=len(ids))
         place = by_judged[_ranges((np.cumsum(of_judged) - of_judged)[at], of_judged[at])]
         offset, count = np.repeat(offset, of_judged[at]), np.repeat(count, of_judged[at])
-        rows = []
-        for k in np.unique(source[passage[place]]):
-            where = source[passage[place]] == k
-            own = place[where]
-            rows.append({"block": table["block"][int(k)].as_py(), "owners": owners[own].tobytes(), "starts": (starts[own] + offset[where]).astype(np.int32).tobytes(), "counts": count[where].astype(np.int32).tobytes()})
-        return pa.Table.from_pylist(rows, _REPEATS)
+        # back to the blocks, one row for each
+        sort = np.argsort(source[passage[place]], kind="stable")
+        place, offset, count = place[sort], offset[sort], count[sort]
+        to = source[passage[place]]
+        edges = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
+        return pa.Table.from_batches([_rows(_REPEATS, edges, block=table["block"].to_numpy()[to[edges[:-1]]], owners=owners[place], starts=starts[place] + offset, counts=count)])
 
     passages = with_shared_keys(blocks, lambda b: _passages(b)[0], bits).mapInArrow(send, PASSAGES)
     return passages.groupBy("bucket").applyInArrow(find, REPEATS)
@@ -239,14 +260,24 @@ def _repeats_in(text, begins, lengths, counts, ids, numbers, found) -> None:
     found[2].append(np.diff(np.append(np.flatnonzero(new), len(repeated))))
 
 
-def _row(**values) -> pa.RecordBatch:
-    kinds = {"hashes": np.uint64, "ids": np.int64}
-    packed = {k: v.astype(kinds.get(k, np.int32)).tobytes() if isinstance(v, np.ndarray) else v for k, v in values.items()}
-    return pa.RecordBatch.from_pylist([packed], _PASSAGES)
+_PACKED = {"hashes": np.uint32, "contents": np.uint64, "places": np.int32, "owners": np.int32, "ids": np.int64, "starts": np.int32, "counts": np.int32}
+_PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in (*_PACKED, "text"))])
+_REPEATS = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("owners", "starts", "counts"))])
 
 
-_PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("hashes", "places", "owners", "ids", "starts", "counts", "text"))])
-_REPEATS = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("owners", "starts", "counts"))])
+def _rows(schema: pa.Schema, edges: np.ndarray, place_edges: np.ndarray | None = None, **values) -> pa.RecordBatch:
+    """Rows whose packed columns hold the values between two edges; owners and starts have edges of their own if given."""
+
+    def column(name: str, kind: pa.DataType) -> pa.Array:
+        if name not in values:
+            return pa.nulls(len(edges) - 1, kind)
+        if name not in _PACKED:
+            return pa.array(values[name], kind)
+        data = np.ascontiguousarray(values[name].astype(_PACKED[name]))
+        cuts = place_edges if place_edges is not None and name in ("owners", "starts") else edges
+        return pa.Array.from_buffers(kind, len(cuts) - 1, [None, pa.py_buffer((np.asarray(cuts) * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
+
+    return pa.RecordBatch.from_arrays([column(f.name, f.type) for f in schema], schema=schema)
 
 
 def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
@@ -261,7 +292,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     id are one document, so neither is earlier; rows with a NULL id come last.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    blocks = store_blocks(docs.select("doc_id", "text", F.struct(*others).alias("rest")) if others else docs, "searched")
+    blocks = store_blocks(docs.select("doc_id", "text", F.struct(*others).alias("rest")) if others else docs, "searched", SENDER_BYTES)
     has_rest = bool(others)
     kept_type = pa.string() if as_text else pa.binary()
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {kept_type}"
@@ -278,18 +309,19 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
                 depth = np.zeros(len(block.data) + 1, np.int32)
                 np.add.at(depth, begins, 1)
                 np.add.at(depth, begins + counts + WINDOW - 1, -1)
-                removed = np.cumsum(depth)[:-1] > 0
-                out = []
-                for doc_id, a, b in zip(block.ids, block.offsets[:-1], block.offsets[1:], strict=True):
-                    gone = removed[a:b]
-                    n_gone = int(gone.sum())
-                    spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()) if n_gone else 0
-                    kept = (block.data[a:b][~gone] if n_gone else block.data[a:b]).tobytes()
-                    out.append((doc_id, int(b - a), n_gone, spans, kept.decode("utf-8", "ignore") if as_text else kept))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [*[pa.int64()] * 4, kept_type], strict=True)]
-                if has_rest:
-                    columns.append(more["rest"].values)
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"][: len(columns)])
+                removed = np.cumsum(depth, dtype=np.int32)[:-1] > 0
+                for first, part in block.parts():
+                    out = []
+                    for doc_id, a, b in zip(part.ids, part.offsets[:-1] + block.offsets[first], part.offsets[1:] + block.offsets[first], strict=True):
+                        gone = removed[a:b]
+                        n_gone = int(gone.sum())
+                        spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()) if n_gone else 0
+                        kept = (block.data[a:b][~gone] if n_gone else block.data[a:b]).tobytes()
+                        out.append((doc_id, int(b - a), n_gone, spans, kept.decode("utf-8", "ignore") if as_text else kept))
+                    columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [*[pa.int64()] * 4, kept_type], strict=True)]
+                    if has_rest:
+                        columns.append(more["rest"].values[first : first + len(out)])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"][: len(columns)])
 
     return blocks.join(repeats, "block", "left").mapInArrow(run, schema)
 

@@ -8,10 +8,11 @@ import re
 
 import numpy as np
 
+from feedlane.llm.blocks import BLOCK_BYTES, store_blocks
 from feedlane.llm.compact_windows import compact_windows, passages, similar_passages
 from feedlane.llm.components import components
 from feedlane.llm.ngram_join import near_duplicates
-from feedlane.llm.suffix_dedup import remove_repeats
+from feedlane.llm.suffix_dedup import SENDER_BYTES, remove_repeats
 from tests.llm.conftest import sentence
 
 
@@ -93,6 +94,18 @@ def test_strings_repeated_inside_a_document_are_removed_at_every_place(spark):
     assert got == _without_repeats(texts)
 
 
+def test_few_rows_are_sent_for_many_documents(spark):
+    rng = random.Random(9)
+    lines = [sentence(rng, 60) for _ in range(300)]
+    texts = [(k, f"{sentence(rng, 30)} {lines[k % 300]} {sentence(rng, 20)} " * 4) for k in range(2400)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 1), "doc_id long, text string")
+    assert sum(len(t) for _, t in texts) > 3 * BLOCK_BYTES
+    # each block sends a row to every bucket, so the rows would grow with the square of the input if blocks were small
+    assert store_blocks(docs, "searched", SENDER_BYTES).count() == 1
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
+    assert got == _without_repeats(texts)
+
+
 def test_passages_that_documents_share_are_found(docs, no_docs):
     found = similar_passages(docs).collect()
     assert set(range(60, 65)) | set(range(40, 44)) | set(range(50, 56)) <= {r.doc_id for r in found}
