@@ -18,6 +18,6 @@ Sub-packages:
 * ``streaming``  -- the streaming jobs: decoders, cleaners, sinks, metrics
 """
 
-__version__ = "0.3.1"
+__version__ = "0.3.2"
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane import functions as fx
@@ -85,16 +85,20 @@ def pin_fields(df: DataFrame, profile: Profile = BATCH, keep: tuple[str, ...] =
     return df.select(*keep, *[values[n].alias(n) for n in PIN_DEDUPE_COLUMNS])
 
 
+def record_digest(df: DataFrame, columns: tuple[str, ...]) -> Column:
+    """A digest that is equal for records that are equal in ``columns``."""
+    # adding 0.0 makes -0.0 equal to 0.0, as DISTINCT does
+    same = {f.name: F.col(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in df.schema.fields}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[same[c].alias(c) for c in columns])), 256))
+
+
 def distinct_records(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Rows that differ in ``columns``, one of each, told apart by a digest.
 
     A shuffle carries the digest and only those columns that later steps use,
     not every text of a record; a stream's state keeps the digest alone.
     """
-    # adding 0.0 makes -0.0 equal to 0.0, as DISTINCT does
-    same = {f.name: F.col(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in df.schema.fields}
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*[same[c].alias(c) for c in columns])), 256))
-    return df.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    return df.withColumn("_digest", record_digest(df, columns)).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def clean_pin(df: DataFrame, profile: Profile = BATCH) -> DataFrame:

@@ -3,7 +3,8 @@
 State, all in the job folder:
 
 * ``pin/inc=<n>``, ``geo/inc=<n>`` -- clean records with a key first seen in
-  increment n (whole-record deduplicated against all earlier increments);
+  increment n (whole-record deduplicated against all earlier increments); of
+  a post, its key, its category and a digest of the whole record;
 * ``counts/inc=<n>`` -- joined rows with a category per (country, category)
   after increment n, a small table;
 * ``report`` -- the top category per country, overwritten after each
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.operators import top_per_group
-from feedlane.plans.cleaning import BATCH, clean_geo, pin_fields, store
+from feedlane.plans.cleaning import BATCH, PIN_DEDUPE_COLUMNS, clean_geo, pin_fields, record_digest, store
 from feedlane.plans.reports import posts_geo_weights
 from feedlane.session import job_folder, use_utc
 from feedlane.sources import read_feed
@@ -61,14 +62,16 @@ def apply_increment(spark: SparkSession, folder: str, inc: int, pin_rows: DataFr
     history is semi-joined with the increment's keys before the
     deduplicating anti-join and before the delta joins, so an increment
     shuffles rows of its own keys, not the whole history.  Records without a
-    key never join and are not kept.
+    key never join and are not kept.  Posts are told apart by their digests, so
+    that their texts are neither shuffled nor stored.
     """
     old_pin = _before(spark, f"{folder}/pin", inc)
     old_geo = _before(spark, f"{folder}/geo", inc)
-    new_pin = pin_fields(pin_rows, BATCH).filter(F.col("ind").isNotNull()).distinct()
+    posts = pin_fields(pin_rows, BATCH).filter(F.col("ind").isNotNull())
+    new_pin = posts.select("ind", "category", record_digest(posts, PIN_DEDUPE_COLUMNS).alias("digest")).distinct()
     new_geo = clean_geo(geo_rows, BATCH).filter(F.col("ind").isNotNull())
     if old_pin is not None:
-        new_pin = new_pin.subtract(old_pin.join(_keys(new_pin), "ind", "left_semi"))
+        new_pin = new_pin.join(old_pin.select("ind", "digest"), ["ind", "digest"], "left_anti")
     if old_geo is not None:
         new_geo = new_geo.subtract(old_geo.join(_keys(new_geo), "ind", "left_semi"))
     new_pin = store(new_pin, f"{folder}/pin/inc={inc}")

@@ -39,7 +39,10 @@ def test_incremental_report_ignores_repeats_and_matches_full_run(spark, scratch)
     inc = incremental.incremental_category_report(spark, scratch).collect()
     full = report_jobs.top_category_by_country(spark, source).collect()
     assert as_bag(inc) == as_bag(full)
-    assert incremental.processed_increments(spark, job_folder(spark, "incremental_category_report", scratch)) == {0, 1, 2, 3, 4}
+    folder = job_folder(spark, "incremental_category_report", scratch)
+    assert incremental.processed_increments(spark, folder) == {0, 1, 2, 3, 4}
+    # every increment reads the earlier posts again, so their long texts are left out
+    assert set(spark.read.parquet(f"{folder}/pin").columns) == {"ind", "category", "digest", "inc"}
 
 
 def test_incremental_report_takes_new_files_and_recovers(spark, scratch, monkeypatch):
