@@ -68,16 +68,17 @@ class CorpusStatistics:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             holding, documents, tokens = np.zeros(1 << 16, np.int64), 0, 0
-            seen = np.zeros(1 << 16, np.int64)
+            last = np.zeros(1 << 16, np.int64)
             for batch in batches:
                 for ids in batch.column("ids"):
                     ids = np.frombuffer(ids.as_buffer(), "<u4")
                     if ids.max() >= len(holding):
                         holding = np.concatenate([holding, np.zeros(ids.max() + 1, np.int64)])
-                        seen = np.zeros_like(holding)
-                    seen[ids] = 1
-                    holding += seen
-                    seen[ids] = 0
+                        last = np.zeros_like(holding)
+                    # an id counts once, where it stands last
+                    places = np.arange(len(ids))
+                    last[ids] = places
+                    holding[ids[last[ids] == places]] += 1
                     documents, tokens = documents + 1, tokens + len(ids)
             used = np.flatnonzero(holding)
             yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *used]), pa.array([documents, tokens, *holding[used]])], ["id", "n"])
