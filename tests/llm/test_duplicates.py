@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from feedlane.llm.blocks import BLOCK_BYTES, store_blocks
-from feedlane.llm.compact_windows import compact_windows, passages, similar_passages
+from feedlane.llm.compact_windows import compact_windows, different_stretches, find_windows, passages, shared_stretches, similar_passages
 from feedlane.llm.components import components
 from feedlane.llm.ngram_join import near_duplicates
 from feedlane.llm.suffix_dedup import SENDER_BYTES, remove_repeats
@@ -125,6 +125,24 @@ def test_documents_between_the_first_and_last_of_a_template_are_paired(spark):
     assert all(r.n_words >= 50 and r.similarity >= 0.75 for r in rows)
 
 
+def test_few_windows_are_compared_for_copies_and_for_phrases_said_over_and_over(spark):
+    rng = random.Random(7)
+    line, copied = sentence(rng, 8), sentence(rng, 100)
+    texts = [(k, f"{sentence(rng, 80)} {line} {sentence(rng, 80)}") for k in range(20)]
+    texts += [(k, f"{sentence(rng, 80)} before{k} {copied} after{k} {sentence(rng, 80)}") for k in range(20, 40)]
+    texts += [(k, f"{sentence(rng, 40)} " + "over and " * (400 + k)) for k in range(40, 60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    stretches = shared_stretches(docs, 46, 0.75)
+    # a common line alone makes no passage
+    assert {r.doc_id for r in stretches.select("doc_id").collect()} == set(range(20, 60))
+    different = different_stretches(stretches)
+    assert different.count() == 21
+    assert find_windows(different, 46, 8).count() < 400
+    rows = similar_passages(docs).collect()
+    assert {r.doc_id for r in rows} == set(range(20, 60)) and len(rows) < 200
+    assert all(r.n_words >= 50 and r.similarity >= 0.75 and (r.doc_id < 40) == (r.other_id < 40) for r in rows)
+
+
 def _shingles_with_changes(changes, n):
     """Numbers for the five-word shingles of n words, and of the same words with some changed."""
     a = np.arange(n - 4)
