@@ -11,7 +11,6 @@ token is counts over the whole corpus, not the shard.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +22,12 @@ from pyspark.sql import functions as F
 
 from feedlane.llm.arrays import slices
 from feedlane.llm.storage import read_documents, stored
-from feedlane.llm.tokenizing import piece_encoder
+from feedlane.llm.tokenizing import column_encoder
 
 WINDOW = 4096
 END_ID = 2
+#: Bytes of text encoded at once: more of it repeats more words.
+ENCODED_BYTES = 4 << 20
 #: Tokens in a shard of the index.
 SHARD_TOKENS = 2_000_000
 #: A seed is searched by its tokens of most weight.
@@ -36,20 +37,15 @@ K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _id_bytes(encoding) -> bytes:
-    return array("I", encoding.ids).tobytes()
-
-
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id, ids``: each text's token ids as little-endian 32-bit integers, then ``end_id``."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer, _id_bytes)
-        for part in slices(batches, "text"):
+        encoder = column_encoder(tokenizer)
+        for part in slices(batches, "text", ENCODED_BYTES):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            ids = [b"".join(pieces) + end for pieces in encoder.encode(texts)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), encoder.encode_column(texts, end)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
 

@@ -12,10 +12,15 @@ import os
 import re
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from feedlane.llm.arrays import text_bytes
+
 #: White space followed by the word it leads, or white space at the end.
 _PIECE = re.compile(r"\s*\S+|\s+")
 
@@ -27,6 +32,12 @@ _UNSAFE = re.compile(r"[\x1c-\x1f]")
 CACHED_CHARACTERS = 6 << 20
 LONGEST_CACHED = 64
 
+#: Words that are encoded as one text.
+JOINED_WORDS = 200
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+
 
 @cache
 def load(path: str) -> Tokenizer:
@@ -45,13 +56,17 @@ class PieceEncoder:
         self.drops_space = ids(" a\n b ") == ids("a b")
         self.lowers = ids("Ab CDÉ") == ids("ab cdé")
 
+    def lowered(self, text: str) -> str:
+        if not self.lowers or "Σ" in text:  # how Python lowers a sigma depends on where it stands
+            return text
+        lowered = text.lower()
+        # an added token counts only as it is written, so no other text may turn into one
+        return text if any(token in lowered for token in self.added) else lowered
+
     def cut(self, text: str) -> list[str]:
         if _UNSAFE.search(text):
             return [text]
-        if self.lowers and "Σ" not in text:  # how Python lowers a sigma depends on where it stands
-            lowered = text.lower()
-            # an added token counts only as it is written, so no other text may turn into one
-            text = text if any(token in lowered for token in self.added) else lowered
+        text = self.lowered(text)
         return text.split() if self.drops_space else _PIECE.findall(text)
 
     def encode(self, texts: list[str]) -> list[list]:
@@ -78,3 +93,78 @@ class PieceEncoder:
 def piece_encoder(path: str, keep: Callable) -> PieceEncoder:
     """One encoder for each Python worker, so that later tasks find its pieces."""
     return PieceEncoder(path, keep)
+
+
+class ColumnEncoder(PieceEncoder):
+    """Encodes columns of texts to 32-bit ids.
+
+    What pieces encode to is kept in Arrow arrays: they take a fraction of a
+    dictionary's memory, and are searched and put together without a Python
+    object for each piece.
+    """
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path, None)
+        self.clear()
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: [text]
+        #: Marks that the tokenizer parts from a letter before them.
+        self.marks = [m for m in ".," if self.drops_space and len(split(f"ab{m}")) == 2 and not any(m in token for token in self.added)]
+
+    def clear(self) -> None:
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def part_marks(self, texts: pa.Array) -> pa.Array:
+        """Put a space between a letter and a mark, so that a word is the same piece with and without one."""
+        data, offsets = text_bytes(texts)
+        at = np.flatnonzero(np.isin(data[1:], [ord(m) for m in self.marks]) & _LETTER[data[:-1]]) + 1
+        offsets = offsets + np.searchsorted(at, offsets)
+        return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, at, 32))])
+
+    def cut_column(self, texts: list[str]) -> pa.Array:
+        if self.drops_space:
+            return pc.ascii_split_whitespace(self.part_marks(pa.array(map(self.lowered, texts), pa.large_string())))
+        return pa.array(map(self.cut, texts), pa.list_(pa.large_string()))
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces; plain words are encoded as running text, which takes the library half the time."""
+        words = [p for p in pieces if p.isalpha()] if self.drops_space else []
+        found = {}
+        for begin in range(0, len(words), 100 * JOINED_WORDS):
+            parts = [words[i : i + JOINED_WORDS] for i in range(begin, min(len(words), begin + 100 * JOINED_WORDS), JOINED_WORDS)]
+            for part, encoding in zip(parts, self.tokenizer.encode_batch(list(map(" ".join, parts)), add_special_tokens=False), strict=True):
+                bounds = (4 * np.flatnonzero(np.diff(encoding.word_ids, prepend=-1, append=-1))).tolist()
+                if len(bounds) == len(part) + 1:  # otherwise the tokenizer splits one of the words
+                    ids = np.array(encoding.ids, "<u4").tobytes()
+                    found.update(zip(part, (ids[a:b] for a, b in pairwise(bounds)), strict=True))
+        alone = [p for p in pieces if p not in found]
+        for begin in range(0, len(alone), 20_000):
+            part = alone[begin : begin + 20_000]
+            encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            found.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, encodings, strict=True))
+        return [found[p] for p in pieces]
+
+    def encode_column(self, texts: list[str], end: bytes) -> pa.Array:
+        """The ids of each text as bytes, followed by ``end``."""
+        cut = self.cut_column(texts)
+        coded, bounds = cut.flatten().cast(pa.string()).dictionary_encode(), cut.offsets.to_numpy()
+        if self.pieces.nbytes > 2 * CACHED_CHARACTERS:
+            self.clear()
+        place = pc.index_in(coded.dictionary, value_set=self.pieces)
+        new = coded.dictionary.filter(place.is_null())
+        new_ids = pa.array(self.encode_pieces(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        known = pa.concat_arrays([self.ids, new_ids, pa.array([end], pa.large_binary())])
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = np.arange(len(self.ids), len(known) - 1)
+        short = pc.less_equal(pc.utf8_length(new), LONGEST_CACHED)
+        self.pieces = pa.concat_arrays([self.pieces, new.filter(short)])
+        self.ids = pa.concat_arrays([self.ids, new_ids.filter(short)])
+        found = known.take(pa.array(np.insert(place[coded.indices.to_numpy()], bounds[1:], len(known) - 1)))
+        _, offsets, data = found.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[bounds + np.arange(len(bounds))]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
+
+
+@cache
+def column_encoder(path: str) -> ColumnEncoder:
+    """One encoder for each Python worker, so that later tasks find its pieces."""
+    return ColumnEncoder(path)

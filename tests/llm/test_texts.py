@@ -14,7 +14,7 @@ from feedlane.llm import chat, decontamination, fingerprints, packing, quality,
 from feedlane.llm.arrays import text_bytes
 from feedlane.llm.storage import read_documents
 from feedlane.llm.token_counts import count_tokens
-from feedlane.llm.tokenizing import LONGEST_CACHED, PieceEncoder
+from feedlane.llm.tokenizing import LONGEST_CACHED, ColumnEncoder, PieceEncoder
 from tests.llm.conftest import data_dir, tokenizer
 
 
@@ -40,6 +40,25 @@ def test_pieces_encode_as_whole_texts_do():
         assert max(map(len, encoder.known)) <= LONGEST_CACHED and encoder.held == sum(map(len, encoder.known))
 
 
+def test_columns_encode_as_whole_texts_do():
+    rng = random.Random(5)
+    # made-up mixtures of control strings, marks, white space and letters that the tokenizers normalize or split
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "Ab", "word", "é", "İ", "Σ", "\u0958", "'S", "12", " ", " ", "\n", "\x1c", "\u2003", "x" * 70, ".", ",", "...", "!?"]
+    texts = ["", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(3000))]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library, encoder = Tokenizer.from_file(tokenizer(name)), ColumnEncoder(tokenizer(name))
+        for part in (texts[:1000], texts[1000:], [], [""]):
+            for text, ids in zip(part, encoder.encode_column(part, b"\2\0\0\0").to_pylist(), strict=True):
+                assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], (name, text)
+        assert max(map(len, encoder.pieces.to_pylist())) <= LONGEST_CACHED and len(encoder.pieces) == len(encoder.ids)
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = ColumnEncoder(tokenizer("word_bpe_49k.json"))
+    encoder.encode_column(["word Word. word, word"], b"")
+    assert sorted(encoder.pieces.to_pylist()) == [",", ".", "word"]
+
+
 def test_packing_holds_every_token_once(docs, texts, no_docs):
     path = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
