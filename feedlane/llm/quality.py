@@ -12,6 +12,7 @@ other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from feedlane.llm.storage import read_documents
 
 BUCKETS = 1 << 16
 STEPS = 150
+#: Bytes of text whose features are found at once, which takes about a hundred times as much memory.
+PART_BYTES = 1 << 18
 #: Rated documents of each grade that fitting reads at most.
 SAMPLE_PER_GRADE = 3000
 #: A text is selected if it reaches this grade at least as likely as this.
@@ -43,14 +46,25 @@ KINDS = _kinds()
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> Sparse:
     """Square roots of the shares of words and of patterns, by bucket."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // PART_BYTES)) + 1
+    parts = [_part_features(data, offsets[a : b + 1]) for a, b in pairwise([0, *cuts.tolist(), len(offsets) - 1])]
+    buckets, values, bounds = zip(*parts, strict=True)
+    sizes = np.concatenate([np.diff(b) for b in bounds])
+    return np.concatenate(buckets), np.concatenate(values), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _part_features(data: np.ndarray, offsets: np.ndarray) -> Sparse:
+    """Features of the texts between ``offsets``; patterns reach into the bytes that follow."""
     n_rows = len(offsets) - 1
+    begin, end = offsets[0], offsets[-1]
+    m = max(0, min(end, len(data) - 3) - begin)
+    kinds = KINDS[data[begin : begin + m + 2]]
+    data, offsets = data[begin:end], offsets - begin
     hashes, rows = word_hashes(data, offsets)
     repeated = [np.zeros(len(hashes), np.uint64) for _ in range(2)]
     for gap, out in enumerate(repeated, 1):
         out[gap:] = (hashes[gap:] == hashes[:-gap]) & (rows[gap:] == rows[:-gap])
     relation = repeated[0] + np.uint64(2) * repeated[1] + np.uint64(7)
-    kinds = KINDS[data]
-    m = max(0, len(data) - 3)
     pattern = kinds[:m] + (kinds[1 : m + 1] << np.uint64(8)) + (kinds[2 : m + 2] << np.uint64(16))
     pattern_rows = np.repeat(np.arange(n_rows), np.diff(np.minimum(offsets, m)))
     parts = []

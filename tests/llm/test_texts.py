@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,21 @@ def test_columns_encode_as_whole_texts_do():
         assert max(map(len, encoder.pieces.to_pylist())) <= LONGEST_CACHED and len(encoder.pieces) == len(encoder.ids)
 
 
+def test_features_of_many_texts_take_bounded_memory():
+    rng = random.Random(6)
+    # made-up words
+    texts = pa.array([" ".join(rng.choice(["Ab", "cd,", "12", "é"]) for _ in range(rng.choice([0, 3, 900]))) for _ in range(1500)])
+    data, offsets = text_bytes(texts)
+    quality.text_features(data, offsets)
+    tracemalloc.start()
+    parted = quality.text_features(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(data) > 4 * quality.PART_BYTES and peak < 40 * len(data)
+    for a, b in zip(parted, quality._part_features(data, offsets), strict=True):
+        assert np.array_equal(a, b)
+
+
 def test_a_word_is_encoded_once_whatever_mark_follows():
     encoder = ColumnEncoder(tokenizer("word_bpe_49k.json"))
     encoder.encode_column(["word Word. word, word"], b"")
