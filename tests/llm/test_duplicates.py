@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 
@@ -13,6 +14,7 @@ from feedlane.llm.compact_windows import compact_windows, different_stretches, f
 from feedlane.llm.components import components
 from feedlane.llm.ngram_join import near_duplicates
 from feedlane.llm.suffix_dedup import SENDER_BYTES, remove_repeats
+from feedlane.session import state_root
 from tests.llm.conftest import sentence
 
 
@@ -143,6 +145,14 @@ def test_few_windows_are_compared_for_copies_and_for_phrases_said_over_and_over(
     assert all(r.n_words >= 50 and r.similarity >= 0.75 and (r.doc_id < 40) == (r.other_id < 40) for r in rows)
 
 
+def test_steps_that_are_done_leave_no_files(spark, docs):
+    folder = Path(state_root(spark), "feedlane/llm")
+    before = set(folder.glob("*"))
+    assert similar_passages(docs).count() > 0
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before}
+    assert "texts" in left and not left & {"passages", "stretches", "windows", "headed", "open"}
+
+
 def _shingles_with_changes(changes, n):
     """Numbers for the five-word shingles of n words, and of the same words with some changed."""
     a = np.arange(n - 4)
