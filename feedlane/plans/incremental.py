incremental_category_report: read the archive once per run

Symptom: every increment of a run scanned both feeds again, long texts included, to pick out its own rows; on 0.07 GB the job read 13.4 million rows for 0.8 million rows of input.
Evidence: a file may hold rows of every partition, so the join with the files of one partition read all rows; the list of landed files was also computed anew for each increment. CPU was 400 seconds a GB.
Fix: the list is stored once, and what the report needs of the new rows (key, category and digest of a post, the raw location) is stored by partition in one pass; an increment reads only its own folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 477 s, shuffle 1.42 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 118 -> 185 MB; at 6 GB of input CPU 1612 -> 1311 s, shuffle 9.32 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 22.62 -> 11.11 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 387 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 512 s, shuffle 1.44 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.96 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 118 -> 180 MB.

@@ -9,13 +9,16 @@ State, all in the job folder:
   after increment n, a small table;
 * ``report`` -- the top category per country, overwritten after each
   increment;
-* ``done/inc=<n>`` -- the archive files and partitions of increment n.
+* ``done/inc=<n>`` -- the archive files and partitions of increment n;
+* ``landed`` -- of the latest run, the files and partitions not yet processed
+  and what the report needs of their rows, by partition.
 
 An increment is the rows of one archive partition in files not yet processed.
 It is processed once: it counts as done when its ``done`` folder exists, which
 is written last, after the report.  A retried increment rewrites its own
 folders and compares only with increments before it, so a crash midway repeats
-nothing.  The join grows by new x all plus old x new, never old x old:
+nothing.  A file may hold rows of every partition, so a run reads the archive's
+rows once for all its increments.  The join grows by new x all plus old x new, never old x old:
 with P, G the earlier records and dP, dG the new ones,
 (P + dP)(G + dG) - PG = dP (G + dG) + P dG.
 """
@@ -55,8 +58,14 @@ def _keys(df: DataFrame) -> DataFrame:
     return df.select("ind").distinct()
 
 
-def apply_increment(spark: SparkSession, folder: str, inc: int, pin_rows: DataFrame, geo_rows: DataFrame) -> None:
-    """Fold one increment of raw post and location rows into the state.
+def post_digests(pin_rows: DataFrame) -> DataFrame:
+    """Of each raw post row with a key: its partition, key, category and a digest of the whole cleaned record."""
+    posts = pin_fields(pin_rows, BATCH, keep=("partition",)).filter(F.col("ind").isNotNull())
+    return posts.select("partition", "ind", "category", record_digest(posts, PIN_DEDUPE_COLUMNS).alias("digest"))
+
+
+def apply_increment(spark: SparkSession, folder: str, inc: int, posts: DataFrame, geo_rows: DataFrame) -> None:
+    """Fold one increment, ``post_digests`` and raw location rows, into the state.
 
     Earlier state is touched only for the event keys of the increment: the
     history is semi-joined with the increment's keys before the
@@ -67,8 +76,7 @@ def apply_increment(spark: SparkSession, folder: str, inc: int, pin_rows: DataFr
     """
     old_pin = _before(spark, f"{folder}/pin", inc)
     old_geo = _before(spark, f"{folder}/geo", inc)
-    posts = pin_fields(pin_rows, BATCH).filter(F.col("ind").isNotNull())
-    new_pin = posts.select("ind", "category", record_digest(posts, PIN_DEDUPE_COLUMNS).alias("digest")).distinct()
+    new_pin = posts.select("ind", "category", "digest").distinct()
     new_geo = clean_geo(geo_rows, BATCH).filter(F.col("ind").isNotNull())
     if old_pin is not None:
         new_pin = new_pin.join(old_pin.select("ind", "digest"), ["ind", "digest"], "left_anti")
@@ -108,6 +116,12 @@ def _with_file(feed: DataFrame) -> DataFrame:
     return feed.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
 
 
+def _store_by_partition(df: DataFrame, path: str) -> DataFrame:
+    """Like ``store``, with a folder for each archive partition, so that one is read without the others."""
+    df.write.mode("overwrite").partitionBy("partition").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 REPORT_SCHEMA = "country STRING, category STRING, category_count BIGINT"
 
 
@@ -124,13 +138,17 @@ def incremental_category_report(spark: SparkSession, root: str) -> DataFrame:
     done = processed_increments(spark, folder)
     if done:
         landed = landed.subtract(spark.read.parquet(f"{folder}/done").select(*FILE))
+    # Stored first, so that what is processed and what is marked as done are the same.
+    landed = store(landed, f"{folder}/landed/files")
     partitions = sorted(r[0] for r in landed.select("partition").distinct().collect())
+    if partitions:
+        pin, geo = (feed.join(landed, FILE, "left_semi").drop("file", "modified") for feed in (pin, geo))
+        posts = _store_by_partition(post_digests(pin), f"{folder}/landed/pin")
+        places = _store_by_partition(geo, f"{folder}/landed/geo")
     for inc, partition in enumerate(partitions, max(done, default=-1) + 1):
-        # Stored first, so that what is processed and what is marked as done are the same.
-        files = store(landed.filter(F.col("partition") == partition), f"{folder}/taken/inc={inc}")
-        rows = [feed.join(files.select(*FILE), FILE, "left_semi").drop("file", "modified") for feed in (pin, geo)]
-        apply_increment(spark, folder, inc, *rows)
-        store(files, f"{folder}/done/inc={inc}")
+        own = F.col("partition") == partition
+        apply_increment(spark, folder, inc, posts.filter(own), places.filter(own))
+        store(landed.filter(own), f"{folder}/done/inc={inc}")
     report = f"{folder}/report"
     if not _exists(spark, report):
         return spark.createDataFrame([], REPORT_SCHEMA)

@@ -72,6 +72,50 @@ def test_incremental_report_takes_new_files_and_recovers(spark, scratch, monkeyp
     assert as_bag(got) == as_bag(report_jobs.top_category_by_country(spark, source).collect())
 
 
+def _land(spark, folder, name, posts, places):
+    """One file in each feed, of (ind, index, title, category, partition) and (ind, country, partition)."""
+    pins = spark.createDataFrame(posts, "ind long, index long, title string, category string, partition int")
+    texts = ["unique_id", "description", "poster_name", "follower_count", "tag_list", "is_image_or_video", "image_src", "save_location"]
+    pins = pins.select("*", *[F.lit(None).cast("string").alias(c) for c in texts], F.lit(1).cast("long").alias("downloaded"))
+    geos = spark.createDataFrame(places, "ind long, country string, partition int")
+    geos = geos.select("*", F.lit("2020-01-01 00:00:00").alias("timestamp"), F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"))
+    for feed, rows in (("pin_feed", pins), ("geo_feed", geos)):
+        os.makedirs(os.path.join(folder, f"{feed}.parquet"), exist_ok=True)
+        pq.write_table(rows.toArrow(), os.path.join(folder, f"{feed}.parquet", f"{name}.parquet"))
+
+
+def test_incremental_report_after_each_increment(spark, scratch):
+    posts = [
+        (1, None, "a", "art", 0), (1, None, "a", "art", 0), (1, None, "a", "art", 1),  # repeats count once
+        (None, 2, "b", None, 0), (None, None, "c", "art", 0), (None, 2, "d", "food", 1), (1, None, None, "food", 2),
+    ]
+    places = [(1, "Peru", 0), (2, None, 0), (1, "Peru", 2), (None, "Peru", 0), (2, "Peru", 1), (3, "Chad", 1)]
+    _land(spark, scratch, "first", posts, places)
+    incremental.incremental_category_report(spark, scratch).collect()
+    _land(spark, scratch, "second", [(3, None, "e", "art", 0), (1, None, "a", "art", 0)], [(1, "Chad", 1)])
+    report = incremental.incremental_category_report(spark, scratch)
+    folder = job_folder(spark, "incremental_category_report", scratch)
+    counts = {n: {tuple(r) for r in spark.read.parquet(f"{folder}/counts/inc={n}").collect()} for n in range(5)}
+    assert counts[0] == {("Peru", "art", 1), (None, None, 0)}
+    assert counts[1] == counts[0] | {(None, "food", 1), ("Peru", "food", 1), ("Peru", None, 0)}
+    assert counts[2] == counts[1] - {("Peru", "food", 1)} | {("Peru", "food", 2)}
+    assert counts[3] == counts[2] | {("Chad", "art", 1)}
+    assert counts[4] == counts[3] - {("Chad", "art", 1)} | {("Chad", "art", 2), ("Chad", "food", 1)}
+    assert {tuple(r) for r in report.collect()} == {("Peru", "food", 2), (None, "food", 1), ("Chad", "art", 2)}
+
+
+def test_incremental_report_reads_the_archive_once_for_all_increments(spark, monkeypatch):
+    read, apply = [], incremental.apply_increment
+
+    def noted(spark, folder, inc, *rows):
+        read.append([file for df in rows for file in df.inputFiles()])
+        apply(spark, folder, inc, *rows)
+
+    monkeypatch.setattr(incremental, "apply_increment", noted)
+    incremental.incremental_category_report(spark, data_dir("sf0.001")).collect()
+    assert len(read) > 1 and not any("_feed.parquet" in file for files in read for file in files)
+
+
 def test_heavy_hitters_bounds(spark):
     values = ["hot"] * 400 + ["warm"] * 30 + [f"v{i}" for i in range(800)] + [None] * 20
     df = spark.createDataFrame([(v,) for v in values], "name string").repartition(6)
