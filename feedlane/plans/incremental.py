incremental_category_report: read history once per increment

Symptom: each increment read the stored posts and locations of all earlier ones twice each, and shuffled whole tables of them to find repeats, however few keys it brought.
Evidence: on 0.07 GB the job read 7.3 million rows and shuffled 142 MB for 0.8 million rows of input.
Fix: the increment's keys are stored first, so that their size is known and a small set is broadcast; the earlier records with these keys are stored once and serve both the removal of repeats and the joins. A large set of keys is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 477 s, shuffle 1.42 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 118 -> 185 MB; at 6 GB of input CPU 1612 -> 1311 s, shuffle 9.32 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 22.62 -> 11.11 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 387 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 512 s, shuffle 1.44 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.96 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 118 -> 180 MB.

@@ -11,7 +11,9 @@ State, all in the job folder:
   increment;
 * ``done/inc=<n>`` -- the archive files and partitions of increment n;
 * ``landed`` -- of the latest run, the files and partitions not yet processed
-  and what the report needs of their rows, by partition.
+  and what the report needs of their rows, by partition;
+* ``touched`` -- of the latest increment, its keys and the earlier records
+  with these keys.
 
 An increment is the rows of one archive partition in files not yet processed.
 It is processed once: it counts as done when its ``done`` folder exists, which
@@ -67,29 +69,30 @@ def post_digests(pin_rows: DataFrame) -> DataFrame:
 def apply_increment(spark: SparkSession, folder: str, inc: int, posts: DataFrame, geo_rows: DataFrame) -> None:
     """Fold one increment, ``post_digests`` and raw location rows, into the state.
 
-    Earlier state is touched only for the event keys of the increment: the
-    history is semi-joined with the increment's keys before the
-    deduplicating anti-join and before the delta joins, so an increment
-    shuffles rows of its own keys, not the whole history.  Records without a
-    key never join and are not kept.  Posts are told apart by their digests, so
-    that their texts are neither shuffled nor stored.
+    Earlier state is read once, for the event keys of the increment: what it
+    holds of them is stored, and both the deduplication and the delta joins use
+    that.  The keys are stored first, so that Spark knows their size and, if
+    they are few, shuffles no history.  Records without a key never join and
+    are not kept.  Posts are told apart by their digests, so that their texts
+    are neither shuffled nor stored.
     """
     old_pin = _before(spark, f"{folder}/pin", inc)
     old_geo = _before(spark, f"{folder}/geo", inc)
     new_pin = posts.select("ind", "category", "digest").distinct()
     new_geo = clean_geo(geo_rows, BATCH).filter(F.col("ind").isNotNull())
+    if old_pin is not None or old_geo is not None:
+        keys = store(_keys(new_pin).union(_keys(new_geo)).distinct(), f"{folder}/touched/keys")
     if old_pin is not None:
+        old_pin = store(old_pin.join(keys, "ind", "left_semi"), f"{folder}/touched/pin")
         new_pin = new_pin.join(old_pin.select("ind", "digest"), ["ind", "digest"], "left_anti")
     if old_geo is not None:
-        new_geo = new_geo.subtract(old_geo.join(_keys(new_geo), "ind", "left_semi"))
+        old_geo = store(old_geo.join(keys, "ind", "left_semi"), f"{folder}/touched/geo")
+        new_geo = new_geo.subtract(old_geo)
     new_pin = store(new_pin, f"{folder}/pin/inc={inc}")
     new_geo = store(new_geo, f"{folder}/geo/inc={inc}")
-    touched_geo = new_geo
-    if old_geo is not None:
-        touched_geo = old_geo.join(_keys(new_pin), "ind", "left_semi").unionByName(new_geo)
-    delta = _counts(new_pin, touched_geo)
+    delta = _counts(new_pin, new_geo if old_geo is None else old_geo.unionByName(new_geo))
     if old_pin is not None:
-        delta = delta.unionByName(_counts(old_pin.join(_keys(new_geo), "ind", "left_semi"), new_geo))
+        delta = delta.unionByName(_counts(old_pin, new_geo))
     done = sorted(i for i in processed_increments(spark, folder) if i < inc)
     if done:
         previous = spark.read.parquet(f"{folder}/counts/inc={done[-1]}")

@@ -96,6 +96,9 @@ def test_incremental_report_after_each_increment(spark, scratch):
     report = incremental.incremental_category_report(spark, scratch)
     folder = job_folder(spark, "incremental_category_report", scratch)
     counts = {n: {tuple(r) for r in spark.read.parquet(f"{folder}/counts/inc={n}").collect()} for n in range(5)}
+    # of earlier records, an increment joins only those with its own keys
+    assert {r[0] for r in spark.read.parquet(f"{folder}/pin").collect()} == {1, 2, 3}
+    assert {r[0] for r in spark.read.parquet(f"{folder}/touched/pin").collect()} == {1}
     assert counts[0] == {("Peru", "art", 1), (None, None, 0)}
     assert counts[1] == counts[0] | {(None, "food", 1), ("Peru", "food", 1), ("Peru", None, 0)}
     assert counts[2] == counts[1] - {("Peru", "food", 1)} | {("Peru", "food", 2)}
